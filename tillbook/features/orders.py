@@ -85,18 +85,23 @@ def with_place(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orders, customers.select("customer_id", "city", "state"), "customer_id")
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Complete priced and fulfilled orders with place and position in the customer's history.
-
-    One account may place a large share of all orders, so there is no window per customer. All
-    orders are numbered in one range sort, and a customer's sequence is that number less the
-    number of their first order. Orders of unknown customers are left out.
-    """
+def order_timeline(orders: DataFrame) -> DataFrame:
+    """Every order's `position` when all are sorted by customer, date (nulls last) and id."""
     timeline, _ = number_rows(
         orders.select("order_id", "customer_id", "order_date"),
         ["customer_id", F.asc_nulls_last("order_date"), "order_id"],
         "position",
     )
+    return timeline
+
+
+def enrich_orders(orders: DataFrame, timeline: DataFrame, customers: DataFrame) -> DataFrame:
+    """Complete priced and fulfilled orders with place and position in the customer's history.
+
+    One account may place a large share of all orders, so there is no window per customer: an
+    order's sequence number is its distance from the customer's first order on the timeline.
+    Orders of unknown customers are left out.
+    """
     histories = timeline.groupBy("customer_id").agg(
         F.count("*").alias("customer_order_count"), F.min("position").alias("first_position")
     )

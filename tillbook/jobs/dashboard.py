@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import DELIVERY_BANDS
 from tillbook.functions.numbers import total
 from tillbook.operators.joins import stack
-from tillbook.plans.shop import Shop, StoredShop
+from tillbook.plans.shop import StoredShop
 from tillbook.reports import delivery, payments, places, products, revenue
 from tillbook.schemas import DOUBLE, MONEY_TOTAL
 from tillbook.segments.lifetime_value import estimate_lifetime_value
@@ -18,7 +18,7 @@ from tillbook.sources.warehouse import Warehouse
 
 REVENUE_COLUMNS = ("revenue", "total_revenue", "monetary")
 
-EXTRACTS: dict[str, Callable[[Shop], DataFrame]] = {
+EXTRACTS: dict[str, Callable[[StoredShop], DataFrame]] = {
     "kpi_summary": lambda shop: revenue.kpi_summary(shop.customer_features),
     "monthly_trends": lambda shop: revenue.monthly_trends(shop.orders).orderBy("year_month"),
     "category_performance": lambda shop: _by_revenue(
@@ -45,7 +45,9 @@ EXTRACTS: dict[str, Callable[[Shop], DataFrame]] = {
     "rating_vs_delivery_time": lambda shop: delivery.rating_vs_delivery_time(
         shop.clean_reviews, shop.clean_orders
     ).orderBy(DELIVERY_BANDS.place(F.col("delivery_bucket"))),
-    "customer_lifetime_value": lambda shop: shop.customer_lifetime_value,
+    "customer_lifetime_value": lambda shop: shop.warehouse.write(
+        "customer_lifetime_value", estimate_lifetime_value(shop.buyers, shop.clean_customers)
+    ),
     "rfm_customer_segments": lambda shop: shop.rfm_segments,
     "rfm_segment_summary": lambda shop: shop.rfm_segment_summary.orderBy("segment_order").drop(
         "segment_order"
@@ -59,8 +61,6 @@ def export_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     An extract is a folder of CSV files whose names are in the order of its rows.
     """
     shop = StoredShop(warehouse)
-    valued = estimate_lifetime_value(shop.buyers, shop.clean_customers)
-    warehouse.write("customer_lifetime_value", valued)
 
     def export(name: str) -> DataFrame:
         rows = _with_plain_numbers(EXTRACTS[name](shop))

@@ -5,24 +5,35 @@ from pyspark.sql import functions as F
 
 from tillbook.features.customers import build_customer_features
 from tillbook.features.lines import enrich_lines
-from tillbook.features.orders import enrich_orders, is_sale, price_orders, with_fulfilment
+from tillbook.features.orders import (
+    enrich_orders,
+    is_sale,
+    order_timeline,
+    price_orders,
+    with_fulfilment,
+)
 from tillbook.functions.numbers import percent, percent_of_rows, total_if
 from tillbook.operators.joins import side_by_side
+from tillbook.session import run_all
 from tillbook.sources.warehouse import Warehouse
 
 
 def store_features(warehouse: Warehouse) -> None:
     """Write the three feature tables, each from the stored one before it."""
     read = warehouse.read
-    customers = read("clean_customers")
-    lines = enrich_lines(read("clean_order_items"), read("clean_products"))
-    lines = warehouse.write("order_items_enriched", lines)
-
-    orders = price_orders(read("clean_orders"), lines)
-    orders = with_fulfilment(orders, read("clean_payments"), read("clean_shipping"))
-    orders = warehouse.write("orders_enriched", enrich_orders(orders, customers))
-
-    warehouse.write("customer_features", build_customer_features(customers, orders))
+    customers, orders = read("clean_customers"), read("clean_orders")
+    lines, timeline = run_all(
+        warehouse.spark,
+        lambda: warehouse.write(
+            "order_items_enriched", enrich_lines(read("clean_order_items"), read("clean_products"))
+        ),
+        lambda: order_timeline(orders),
+    )
+    fulfilled = with_fulfilment(
+        price_orders(orders, lines), read("clean_payments"), read("clean_shipping")
+    )
+    enriched = warehouse.write("orders_enriched", enrich_orders(fulfilled, timeline, customers))
+    warehouse.write("customer_features", build_customer_features(customers, enriched))
 
 
 def feature_summary(warehouse: Warehouse) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.features.customers import PURCHASE_HISTORY, purchase_totals
 from tillbook.segments import rfm
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, run_all
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -14,11 +15,22 @@ log = logging.getLogger(__name__)
 
 def store_segments(warehouse: Warehouse) -> None:
     """Write the segments, their summary, and the day that recency counts from."""
-    buyers = checkpoint(purchase_totals(warehouse.read("orders_enriched")).select(*PURCHASE_HISTORY))
+    totals = purchase_totals(warehouse.read("orders_enriched"))
+    buyers = checkpoint(totals.select(*PURCHASE_HISTORY))
+    run_all(
+        warehouse.spark,
+        lambda: _store_scores(warehouse, buyers),
+        lambda: _report_reference_day(warehouse, buyers),
+    )
 
-    day = warehouse.write("rfm_reference_day", rfm.reference_day(buyers))
-    log.info("recency counts from %s", day.select(F.col("reference_day").cast("string")).first()[0])
 
+def _store_scores(warehouse: Warehouse, buyers: DataFrame) -> None:
     segments = rfm.segment_customers(rfm.score_customers(buyers), warehouse.read("clean_customers"))
-    segments = warehouse.write("rfm_segments", segments)
-    warehouse.write("rfm_segment_summary", rfm.summarise_segments(segments))
+    stored = warehouse.write("rfm_segments", segments)
+    warehouse.write("rfm_segment_summary", rfm.summarise_segments(stored))
+
+
+def _report_reference_day(warehouse: Warehouse, buyers: DataFrame) -> None:
+    stored = warehouse.write("rfm_reference_day", rfm.reference_day(buyers))
+    (day,) = stored.select(F.col("reference_day").cast("string")).first()
+    log.info("recency counts from %s", day)

@@ -5,11 +5,9 @@ values are counted in logarithmic bands first. The bands' sizes say which band h
 position, and only the distinct values of that band are sorted.
 """
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -23,6 +21,36 @@ SKETCH_ACCURACY = 10_000
 FIXED_POINT_BANDS = 16
 FLOATING_POINT_BANDS = 4096
 
+# `before` counts a group's rows in lower bands, `through` those up to and including a value.
+QUANTILES = """
+    WITH counts AS (
+        SELECT /*+ REPARTITION(grp, band) */
+            `{by}` AS grp, `{value}` AS value, {band} AS band, count(*) AS copies
+        FROM {{rows}}
+        WHERE `{by}` IS NOT NULL AND `{value}` IS NOT NULL
+        GROUP BY `{by}`, `{value}`
+    ),
+    bands AS (
+        SELECT
+            grp,
+            band,
+            size,
+            sum(size) OVER (PARTITION BY grp ORDER BY band ROWS UNBOUNDED PRECEDING) - size AS before,
+            sum(size) OVER (
+                PARTITION BY grp ORDER BY band
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+            ) AS n
+        FROM (SELECT grp, band, sum(copies) AS size FROM counts GROUP BY grp, band)
+    ),
+    candidates AS (
+        SELECT grp, value, n, before + sum(copies) OVER in_band AS through
+        FROM counts JOIN bands USING (grp, band)
+        WHERE {band_is_wanted}
+        WINDOW in_band AS (PARTITION BY grp, band ORDER BY value ROWS UNBOUNDED PRECEDING)
+    )
+    SELECT grp AS `{by}`, {results} FROM candidates GROUP BY grp
+"""
+
 
 def quantiles(
     rows: DataFrame, value: str, percentiles: Mapping[str, int], by: str | None = None
@@ -36,49 +64,27 @@ def quantiles(
         single_group = rows.withColumn("_all", F.lit(0))
         return quantiles(single_group, value, percentiles, "_all").drop("_all")
 
-    counts = (
-        rows.where(F.isnotnull(value) & F.isnotnull(by))
-        .groupBy(by, value)
-        .agg(F.count("*").alias("_count"), _band(rows, value).alias("_band"))
-        .repartition(by, "_band")
-    )
+    floating = isinstance(rows.schema[value].dataType, (DoubleType, FloatType))
+    bands = FLOATING_POINT_BANDS if floating else FIXED_POINT_BANDS
     # Positions count from 0 and are kept in hundredths, so that they are whole numbers.
-    positions = {name: (F.col("_n") - 1) * percentile for name, percentile in percentiles.items()}
-    so_far = Window.partitionBy(by, "_band").orderBy(value)
-    return (
-        counts.join(_bands_holding(counts, by, list(positions.values())), [by, "_band"])
-        .withColumn("_through", F.col("_before") + F.sum("_count").over(so_far))
-        .groupBy(by)
-        .agg(*(_value_at(value, position).alias(name) for name, position in positions.items()))
+    positions = {name: f"((n - 1) * {percentile:d})" for name, percentile in percentiles.items()}
+    statement = QUANTILES.format(
+        by=by,
+        value=value,
+        band=f"coalesce(floor(signum(`{value}`) * log1p(abs(double(`{value}`))) * {bands}), 0)",
+        band_is_wanted=" OR ".join(map(_band_adjoins, positions.values())),
+        results=", ".join(f"{_value_at(at)} AS `{name}`" for name, at in positions.items()),
     )
+    return rows.sparkSession.sql(statement, rows=rows.select(by, value))
 
 
-def _band(rows: DataFrame, value: str) -> Column:
-    """A whole number that never falls as the value rises."""
-    floating = isinstance(rows.schema[value].dataType, (DoubleType, FloatType))
-    number = F.col(value).cast("double")
-    scale = FLOATING_POINT_BANDS if floating else FIXED_POINT_BANDS
-    return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * scale), F.lit(0))
-
-
-def _bands_holding(counts: DataFrame, by: str, positions: list[Column]) -> DataFrame:
-    """The bands next to the positions, with the group's size and its rows before each band."""
-    so_far = Window.partitionBy(by).orderBy("_band")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before, size = F.col("_before"), F.col("_size")
-    holds = [((before - 1) * 100 < at) & (at < (before + size) * 100) for at in positions]
-    return (
-        counts.groupBy(by, "_band")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns({"_before": F.sum(size).over(so_far) - size, "_n": F.sum(size).over(whole)})
-        .where(reduce(operator.or_, holds))
-    )
+def _band_adjoins(position: str) -> str:
+    """Whether a band holds the row at a position, or one of the two that it lies between."""
+    return f"((before - 1) * 100 < {position} AND {position} < (before + size) * 100)"
 
 
-def _value_at(value: str, position: Column) -> Column:
-    """Aggregate: the value at a position that may lie between two rows."""
-    through = F.col("_through") * 100
-    below = F.min(F.when(through > position, F.col(value)))
-    above = F.min(F.when(through - 100 >= position, F.col(value)))
-    weight = (F.max(position) % 100 / 100).cast("decimal(2,2)")
-    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+def _value_at(position: str) -> str:
+    below = f"min(if(through * 100 > {position}, value, NULL))"
+    above = f"min(if((through - 1) * 100 >= {position}, value, NULL))"
+    weight = f"CAST(max({position} % 100) / 100 AS DECIMAL(2, 2))"
+    return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"

@@ -145,7 +145,8 @@ class DerivedShop(Shop):
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return order_features.enrich_orders(self._fulfilled_orders, self.clean_customers)
+        timeline = order_features.order_timeline(self._priced_orders)
+        return order_features.enrich_orders(self._fulfilled_orders, timeline, self.clean_customers)
 
     @cached_property
     def customer_features(self) -> DataFrame:

@@ -24,8 +24,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The jobs share most of their generated code; the default cache is too small to hold it.
+    # The jobs share most of their generated code; these two let it be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -78,3 +79,8 @@ def run_together(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`run_together` for different actions."""
+    return run_together(spark, lambda action: action(), actions)
