@@ -36,7 +36,7 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace `rows` by key; those that meet `delete_where` delete their key."""
-        deleted = F.lit(False) if delete_where is None else delete_where
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         write_parquet(
             rows.select(*columns, deleted.alias("_deleted")), self._path("changes", version)
