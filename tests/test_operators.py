@@ -73,7 +73,7 @@ def test_group_medians_fill_gaps_and_null_is_a_group(spark):
     amounts += [(None, None), ("b", None)]
     rows = [(at, group, amount and Decimal(amount)) for at, (group, amount) in enumerate(amounts)]
     table = frame(spark, "at int, g string, v decimal(18,2)", rows)
-    filled = values(fill_with_group_median(table, "v", "g"), "at", "v")
+    filled = values(fill_with_group_median(table, "v", "g", "at"), "at", "v")
     assert (filled[2], filled[5], filled[6]) == (Decimal("1.02"), Decimal("-0.03"), None)
 
 

@@ -79,7 +79,7 @@ def clean_products(raw: DataFrame) -> Cleaning:
     products = _earliest(standard, "product_id").withColumn("no_cost", F.isnull("cost_price"))
     marked_up = cents(F.col("cost_price") * REPAIR_MARKUP)
     repaired = (
-        fill_with_group_median(products, "cost_price", by="category")
+        fill_with_group_median(products, "cost_price", by="category", key="product_id")
         .withColumn("no_margin", F.col("selling_price") <= F.col("cost_price"))
         .withColumn(
             "selling_price", F.when(F.col("no_margin"), marked_up).otherwise(F.col("selling_price"))
@@ -211,7 +211,7 @@ def clean_shipping(raw: DataFrame, orders: DataFrame) -> Cleaning:
     shipments = _earliest_per_order(standardise_shipping(raw), "shipping_id")
     shipments = shipments.withColumn("no_cost", F.isnull("shipping_cost"))
     flagged = flag_known(shipments, orders, "order_id", "known_order")
-    filled = fill_with_group_median(flagged, "shipping_cost", by="shipping_method")
+    filled = fill_with_group_median(flagged, "shipping_cost", by="shipping_method", key="order_id")
     rules = {
         "duplicates": F.col("copies") - 1,
         "missing_shipping_cost": F.col("no_cost"),

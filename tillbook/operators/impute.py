@@ -19,12 +19,21 @@ def median_amounts(rows: DataFrame, amount: str, by: str) -> DataFrame:
     return medians.withColumn("median_amount", cents("median_amount"))
 
 
-def fill_with_group_median(rows: DataFrame, amount: str, by: str) -> DataFrame:
-    """Replace null amounts by their group's median, if it has one. Null is a group of its own."""
-    # Structs are equal when both hold null, which makes the null group an ordinary one.
-    grouped = rows.withColumn("_peers", F.struct(by))
+def fill_with_group_median(rows: DataFrame, amount: str, by: str, key: str) -> DataFrame:
+    """Replace null amounts by their group's median, if it has one. Null is a group of its own.
+
+    A join on a handful of labels would push the table through a handful of tasks. Rows that need
+    no median are therefore salted with their `key`, which spreads them and matches nothing.
+    """
+
+    def peers(salt: Column) -> Column:
+        # Structs are equal when both hold null, which makes the null group an ordinary one.
+        return F.struct(by, salt.cast("long").alias("salt"))
+
+    medians = median_amounts(rows.withColumn("_peers", peers(F.lit(None))), amount, "_peers")
+    salted = rows.withColumn("_peers", peers(F.when(F.isnotnull(amount), F.xxhash64(key))))
     return (
-        lookup(grouped, median_amounts(grouped, amount, "_peers"), "_peers", "left")
+        lookup(salted, medians, "_peers", "left")
         .withColumn(amount, F.coalesce(amount, "median_amount"))
         .drop("_peers", "median_amount")
     )

@@ -13,11 +13,10 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     """Join `rows` to `parents`, which hold each key once, however often a key occurs in `rows`.
 
     Spark broadcasts `parents` if it finds them small. Otherwise adaptive execution spreads a hot
-    key over many tasks, but only if both sides come straight from a shuffle. Parents that were
-    just aggregated by the key don't, and would pin the hot key to one task. Coalescing to no
-    fewer partitions moves no data and makes Spark forget that layout.
+    key over many tasks, but only if the join shares its partitioning with neither the step before
+    nor the step after. An aggregate by the same key on either side would pin it to one task.
     """
-    return rows.join(parents.coalesce(ALL_PARTITIONS), key, how)
+    return _forget_partitioning(rows.join(_forget_partitioning(parents), key, how))
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
@@ -35,3 +34,8 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Coalescing to no fewer partitions moves no data, but Spark no longer relies on the layout."""
+    return rows.coalesce(ALL_PARTITIONS)
