@@ -15,7 +15,7 @@ from tillbook.errors import MissingColumnsError, MissingTableError, StageFailedE
 from tillbook.expected import expected_sql
 from tillbook.jobs import audits, refresh
 from tillbook.jobs.cleaning import cleaning_summary
-from tillbook.jobs.dashboard import EXTRACTS, extract_summary
+from tillbook.jobs.dashboard import extract_summary
 from tillbook.jobs.features import feature_summary
 from tillbook.jobs.signups import ingest_signup_csv
 from tillbook.sources.catalog import PUBLISHED
@@ -81,13 +81,15 @@ def test_the_reference_day_follows_the_latest_sale(refreshed, odd_dir):
     assert warehouse.read("rfm_reference_day").collect() == [(latest + timedelta(1),)]
 
 
-@pytest.mark.parametrize("name", EXTRACTS)
-def test_extract_files_hold_the_rows_of_their_report(spark, refreshed, odd_dir, name):
+def test_extract_files_hold_the_rows_of_their_reports(spark, refreshed, odd_dir):
     source = {"rfm_customer_segments": "rfm_segments", "rfm_segment_summary": "rfm_job"}
-    report = spark.createDataFrame(expected(odd_dir, source.get(name, name))).drop("segment_order")
-    written = refreshed(odd_dir).extracts[name]
-    assert written.columns == report.columns
-    assert_same_rows(written.to(report.schema), report)
+    extracts = refreshed(odd_dir).extracts
+    assert len(extracts) == 13
+    for name, written in extracts.items():
+        report = spark.createDataFrame(expected(odd_dir, source.get(name, name)))
+        report = report.drop("segment_order")
+        assert written.columns == report.columns
+        assert_same_rows(written.to(report.schema), report)
 
 
 def test_extracts_are_in_reading_order_and_in_plain_numbers(refreshed, sample_dir):

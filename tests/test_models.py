@@ -76,6 +76,14 @@ def test_clusters_are_stable_and_nearly_as_tight_as_brute_force(spark, request,
     assert_good_clusters(clustered.toPandas())
 
 
+def test_one_dominant_account_does_not_spoil_the_other_clusters(spark):
+    chance = np.random.default_rng(4)
+    orders = np.append(chance.geometric(0.4, 20_000), [60_000, 3_000])
+    measures = zip(chance.integers(1, 1000, len(orders)).tolist(), orders.tolist(), orders * 50.0)
+    customers = frame(spark, "recency int, frequency long, monetary double", list(measures))
+    assert_good_clusters(cluster_customers(customers).toPandas())
+
+
 @pytest.mark.parametrize(
     "spends, clusters",
     [

@@ -171,9 +171,9 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     return Cleaning("order_items", lines, keep, rules)
 
 
-def standardise_payments(raw: DataFrame) -> DataFrame:
-    """Tidy each payment record's labels and lift its amount to 0; also fit for streams."""
-    return raw.withColumns(
+def distinct_payments(raw: DataFrame) -> DataFrame:
+    """One row per payment with tidy labels and an amount of at least 0, whatever its order."""
+    standard = raw.withColumns(
         {
             "no_amount": F.isnull("payment_amount"),
             "payment_method": standard_label("payment_method"),
@@ -181,12 +181,12 @@ def standardise_payments(raw: DataFrame) -> DataFrame:
             "payment_amount": F.greatest("payment_amount", F.lit(0)).cast(MONEY),
         }
     )
+    return _earliest(standard, "payment_id")
 
 
 def clean_payments(raw: DataFrame, orders: DataFrame) -> Cleaning:
     """One row per payment of a known order; an order may have several."""
-    payments = _earliest(standardise_payments(raw), "payment_id")
-    flagged = flag_known(payments, orders, "order_id", "known_order")
+    flagged = flag_known(distinct_payments(raw), orders, "order_id", "known_order")
     rules = {
         "duplicates": F.col("copies") - 1,
         "missing_payment_amount": F.col("no_amount"),
@@ -206,12 +206,23 @@ def standardise_shipping(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_shipments(raw: DataFrame) -> DataFrame:
+    """One standardised shipment per order, whether or not the order is known."""
+    shipments = _earliest_per_order(standardise_shipping(raw), "shipping_id")
+    return shipments.withColumn("no_cost", F.isnull("shipping_cost"))
+
+
+def fill_shipping_costs(shipments: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Give each shipment without a cost the median cost of its method."""
+    return fill_with_group_median(shipments, "shipping_cost", "shipping_method", "order_id", among)
+
+
 def clean_shipping(raw: DataFrame, orders: DataFrame) -> Cleaning:
     """One shipment per known order, with a missing cost filled by shipping method."""
-    shipments = _earliest_per_order(standardise_shipping(raw), "shipping_id")
-    shipments = shipments.withColumn("no_cost", F.isnull("shipping_cost"))
+    shipments = distinct_shipments(raw)
+    # Orders are checked first, while the shipments are still partitioned by order.
     flagged = flag_known(shipments, orders, "order_id", "known_order")
-    filled = fill_with_group_median(flagged, "shipping_cost", by="shipping_method", key="order_id")
+    filled = fill_shipping_costs(flagged, among=shipments)
     rules = {
         "duplicates": F.col("copies") - 1,
         "missing_shipping_cost": F.col("no_cost"),

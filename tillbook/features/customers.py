@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.features.orders import sales
-from tillbook.functions.numbers import cents, quotient
+from tillbook.functions.numbers import cents, quotient, sum_amounts
 
 ZERO_WITHOUT_ORDERS = (
     "order_count",
@@ -33,7 +33,7 @@ def purchase_totals(orders: DataFrame, *extra: Column) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.sum("revenue").cast(schemas.MONEY).alias("total_revenue"),
+            sum_amounts("revenue").alias("total_revenue"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             *extra,
@@ -52,7 +52,7 @@ def build_customer_features(customers: DataFrame, orders: DataFrame) -> DataFram
     """Every registered customer with the rollup of their priced orders, zeros if there are none."""
     totals = purchase_totals(
         orders,
-        F.sum("profit").cast(schemas.MONEY).alias("total_profit"),
+        sum_amounts("profit").alias("total_profit"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
     return (

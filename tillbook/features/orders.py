@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.features.lines import profit_margin
 from tillbook.functions.dates import weekday_name, year_month
+from tillbook.functions.numbers import sum_amounts
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_rows
@@ -43,7 +44,7 @@ def delivery_days() -> Column:
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order that has lines: its amounts, units and number of different products."""
     return lines.groupBy("order_id").agg(
-        *(F.sum(amount).cast(schemas.MONEY).alias(amount) for amount in AMOUNTS),
+        *(sum_amounts(amount).alias(amount) for amount in AMOUNTS),
         F.sum("quantity").alias("item_count"),
         F.count_distinct("product_id").alias("distinct_products"),
     )

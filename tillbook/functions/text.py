@@ -23,7 +23,10 @@ WHITE_SPACE = "".join(
     )
 )
 CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-TIDY_LABEL = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
+
+# Shortcuts for the common cases: nothing to do, and nothing but ASCII words between spaces.
+TIDY_LABEL = r"\A[A-Z][a-z]*+(?:[ &'-]++[A-Z][a-z]*+)*+\z"
+PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -41,9 +44,13 @@ def title_case(text: Column | str) -> Column:
 
 
 def standard_label(name: str) -> Column:
-    """Trim and title-case a label. Most labels are tidy already and skip the case mapping."""
+    """Trim and title-case a label."""
     label = F.col(name)
-    return F.when(label.rlike(TIDY_LABEL), label).otherwise(title_case(trimmed(label)))
+    return (
+        F.when(label.rlike(TIDY_LABEL), label)
+        .when(label.rlike(PLAIN_WORDS), F.initcap(label))
+        .otherwise(title_case(trimmed(label)))
+    )
 
 
 def nth_label(labels: Sequence[str], number: Column) -> Column:

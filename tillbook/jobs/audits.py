@@ -42,8 +42,8 @@ def warehouse_quality_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish, then list the records that shouldn't reach a report unnoticed."""
-    Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
-    return check_published_tables(spark, namespace)
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
+    return check_published_tables(spark, refresh.namespace)

@@ -1,6 +1,6 @@
 """Stage 4 of a refresh: lifetime value, and the CSV extracts that feed the dashboard."""
 
-from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,64 +12,32 @@ from tillbook.plans.shop import StoredShop
 from tillbook.reports import delivery, payments, places, products, revenue
 from tillbook.schemas import DOUBLE, MONEY_TOTAL
 from tillbook.segments.lifetime_value import estimate_lifetime_value
-from tillbook.session import run_together
+from tillbook.session import checkpoint, run_together
 from tillbook.sources.csv_files import write_csv
 from tillbook.sources.warehouse import Warehouse
 
 REVENUE_COLUMNS = ("revenue", "total_revenue", "monetary")
 
-EXTRACTS: dict[str, Callable[[StoredShop], DataFrame]] = {
-    "kpi_summary": lambda shop: revenue.kpi_summary(shop.customer_features),
-    "monthly_trends": lambda shop: revenue.monthly_trends(shop.orders).orderBy("year_month"),
-    "category_performance": lambda shop: _by_revenue(
-        products.category_performance(shop.sold_lines), "category", "sub_category"
-    ),
-    "product_performance": lambda shop: _by_revenue(
-        products.product_performance(shop.sold_lines, shop.clean_products), "product_id"
-    ),
-    "geographic_performance": lambda shop: _by_revenue(
-        places.geographic_performance(shop.customer_features), "state", "city"
-    ),
-    "payment_method_performance": lambda shop: _by_revenue(
-        payments.payment_method_performance(shop.fulfilled_orders), "payment_method"
-    ),
-    "payment_status_breakdown": lambda shop: payments.payment_status_breakdown(
-        shop.fulfilled_orders
-    ),
-    "shipping_performance": lambda shop: delivery.shipping_performance(
-        shop.clean_shipping, shop.clean_orders
-    ),
-    "rating_by_category": lambda shop: delivery.rating_by_category(
-        shop.clean_reviews, shop.clean_products
-    ).orderBy(F.desc("avg_rating"), "category"),
-    "rating_vs_delivery_time": lambda shop: delivery.rating_vs_delivery_time(
-        shop.clean_reviews, shop.clean_orders
-    ).orderBy(DELIVERY_BANDS.place(F.col("delivery_bucket"))),
-    "customer_lifetime_value": lambda shop: shop.warehouse.write(
-        "customer_lifetime_value", estimate_lifetime_value(shop.buyers, shop.clean_customers)
-    ),
-    "rfm_customer_segments": lambda shop: shop.rfm_segments,
-    "rfm_segment_summary": lambda shop: shop.rfm_segment_summary.orderBy("segment_order").drop(
-        "segment_order"
-    ),
-}
-
-
-def export_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+Extracts = dict[str, DataFrame]
+
+
+def export_dashboard(warehouse: Warehouse) -> Extracts:
     """Store lifetime value and write every extract to `dashboard/<name>`; return them as written.
 
     An extract is a folder of CSV files whose names are in the order of its rows.
     """
-    shop = StoredShop(warehouse)
+    spark, shop = warehouse.spark, StoredShop(warehouse)
 
-    def export(name: str) -> DataFrame:
-        rows = _with_plain_numbers(EXTRACTS[name](shop))
-        return write_csv(rows, warehouse.path(f"dashboard/{name}"))
+    def write(extract: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, rows = extract
+        return name, write_csv(_with_plain_numbers(rows), warehouse.path(f"dashboard/{name}"))
 
-    return dict(zip(EXTRACTS, run_together(warehouse.spark, export, EXTRACTS)))
+    pages = (_overview_page, _product_page, _operations_page, _customer_page)
+    written = run_together(spark, lambda page: run_together(spark, write, page(shop).items()), pages)
+    return dict(chain.from_iterable(written))
 
 
-def extract_summary(extracts: Mapping[str, DataFrame]) -> DataFrame:
+def extract_summary(extracts: Extracts) -> DataFrame:
     """Rows and revenue of each extract, for checking them against each other."""
     return stack(
         rows.agg(
@@ -85,6 +53,51 @@ def revenue_total(rows: DataFrame) -> Column:
     return amount.cast("double").alias("revenue_total")
 
 
+def _overview_page(shop: StoredShop) -> Extracts:
+    customers = shop.customer_features
+    cities = places.geographic_performance(customers)
+    return {
+        "kpi_summary": revenue.kpi_summary(customers),
+        "monthly_trends": revenue.monthly_trends(shop.orders).orderBy("year_month"),
+        "geographic_performance": _by_revenue(cities, "state", "city"),
+    }
+
+
+def _product_page(shop: StoredShop) -> Extracts:
+    # Both extracts only add lines up, so they share one pass over the largest table.
+    sold = checkpoint(products.lines_per_product(shop.sold_lines))
+    categories = products.category_performance(sold)
+    catalogue = products.product_performance(sold, shop.clean_products)
+    return {
+        "category_performance": _by_revenue(categories, "category", "sub_category"),
+        "product_performance": _by_revenue(catalogue, "product_id"),
+    }
+
+
+def _operations_page(shop: StoredShop) -> Extracts:
+    orders, reviews = shop.orders_enriched, shop.clean_reviews
+    methods = payments.payment_method_performance(orders)
+    by_category = delivery.rating_by_category(reviews, shop.clean_products)
+    by_speed = delivery.rating_vs_delivery_time(reviews, orders)
+    return {
+        "payment_method_performance": _by_revenue(methods, "payment_method"),
+        "payment_status_breakdown": payments.payment_status_breakdown(orders),
+        "shipping_performance": delivery.shipping_performance(shop.clean_shipping, orders),
+        "rating_by_category": by_category.orderBy(F.desc("avg_rating"), "category"),
+        "rating_vs_delivery_time": by_speed.orderBy(DELIVERY_BANDS.place(F.col("delivery_bucket"))),
+    }
+
+
+def _customer_page(shop: StoredShop) -> Extracts:
+    valued = estimate_lifetime_value(shop.buyers, shop.clean_customers)
+    summary = shop.warehouse.read("rfm_segment_summary")
+    return {
+        "customer_lifetime_value": shop.warehouse.write("customer_lifetime_value", valued),
+        "rfm_customer_segments": shop.rfm_segments,
+        "rfm_segment_summary": summary.orderBy("segment_order").drop("segment_order"),
+    }
+
+
 def _by_revenue(rows: DataFrame, *ties: str) -> DataFrame:
     return rows.orderBy(F.desc("revenue"), *ties)
 

@@ -2,7 +2,8 @@
 
 Every stage reads only what earlier stages stored and replaces its own tables whole, so a refresh
 can be repeated, or started again after a stop, without leaving doubled or stale rows. A job that
-is given no `output_dir` writes to a new folder inside `spark.checkpoint.dir`.
+is given no `output_dir` is a trial run: it writes to a new folder inside `spark.checkpoint.dir`
+and publishes in a namespace named after that folder, so it leaves the analysts' tables alone.
 """
 
 import logging
@@ -42,19 +43,17 @@ class Refresh:
 
     exports: Exports
     warehouse: Warehouse
-    namespace: str = DEFAULT_NAMESPACE
+    namespace: str
     extracts: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
     def of(
-        cls,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str | None,
-        namespace: str = DEFAULT_NAMESPACE,
+        cls, spark: SparkSession, input_dir: str, output_dir: str | None, namespace: str | None = None
     ) -> "Refresh":
         """A refresh between two locations."""
-        return cls(Exports(spark, input_dir), Warehouse.at(spark, output_dir), namespace)
+        warehouse = Warehouse.at(spark, output_dir)
+        default = DEFAULT_NAMESPACE if output_dir else warehouse.folder.rpartition("/")[2]
+        return cls(Exports(spark, input_dir), warehouse, namespace or default)
 
     def run(self, *stages: str) -> "Refresh":
         """Run the stages in turn. The first that fails ends the run with `StageFailedError`."""
@@ -104,18 +103,18 @@ def publish_sql_tables(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish the eight SQL tables; return their sizes as read under their names."""
-    Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
-    return table_shapes(published_tables(spark, namespace))
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
+    return table_shapes(published_tables(spark, refresh.namespace))
 
 
 def full_refresh_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Run every stage; return the rows and revenue of each stored table."""
     warehouse = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES).warehouse

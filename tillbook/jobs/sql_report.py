@@ -40,8 +40,8 @@ def sql_report_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish the tables, then run all 52 statements against them."""
     refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
-    return deliver_answers(refresh.warehouse, namespace)
+    return deliver_answers(refresh.warehouse, refresh.namespace)

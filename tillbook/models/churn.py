@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.features.orders import dated_sales
-from tillbook.functions.numbers import fraction
+from tillbook.functions.numbers import fraction, sum_amounts
 from tillbook.operators.joins import side_by_side
-from tillbook.schemas import MONEY
 from tillbook.session import checkpoint
 
 HORIZON_DAYS = 180
@@ -38,7 +37,7 @@ def churn_examples(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataF
         .agg(
             (F.min(F.datediff("cutoff", known_day)) + 1).alias("recency"),
             F.count_if(known).alias("frequency"),
-            F.sum(F.when(known, F.col("revenue"))).cast(MONEY).alias("monetary"),
+            sum_amounts(F.when(known, F.col("revenue"))).alias("monetary"),
             F.datediff(F.max(known_day), F.min(known_day)).alias("tenure_days"),
             F.bool_and(known).alias("churned"),
         )

@@ -1,48 +1,56 @@
-"""K-means clusters of customers, as a cross-check of the rule-based segments."""
+"""K-means clusters of customers, as a cross-check of the rule-based segments.
+
+Ten starts of dozens of iterations would read every customer hundreds of times. So customers are
+first summed up in the cells of a fine grid, and k-means runs on the cells' centroids, weighted by
+their customers. The number of cells depends on the spread of the points, not on their number.
+"""
 
 import re
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import mean
+from tillbook.operators.kmeans import assign_clusters, fit_kmeans
 from tillbook.segments.rfm import MEASURES, SEGMENTS
-from tillbook.session import checkpoint, run_together
+from tillbook.session import checkpoint
 
 CLUSTERS = 4
-STARTS = 10
-FIRST_SEED = 42
+SEEDS = range(42, 52)
 
-# A start has converged once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.002
-MAX_ITERATIONS = 300
+# Lengths in standard deviations. Clusters with less than the least radius are too tight for the
+# grid to tell apart, and are fitted again on the exact points.
+CELL_WIDTH = 0.005
+LEAST_RADIUS = 20 * CELL_WIDTH
+GRID_TOLERANCE = 0.01
+EXACT_TOLERANCE = 1e-5
 
 
 def cluster_customers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add `cluster` to rows with the three RFM measures, which are standardised for the purpose.
 
-    The best of several starts on all rows is kept. Clusters are numbered from 0 by mean recency,
-    then mean spend. There are fewer of them only if there are fewer distinct points.
+    Clusters are numbered from 0 by mean recency, then mean spend. There are fewer of them only if
+    there are fewer distinct points. `customers` is read more than once, so pass rows that are
+    stored or checkpointed.
     """
-    moments = customers.agg(
-        *(
-            F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread")).alias(name)
-            for name, value in ((name, F.col(name).cast("double")) for name in MEASURES)
-        )
-    ).first()
-    if not any(moments[name].spread for name in MEASURES):
+    summary = customers.agg(F.count("*").alias("size"), *map(_moments, MEASURES)).first()
+    axes = [_standardised(name, summary[name]) for name in MEASURES if summary[name].spread]
+    if not axes:
         return customers.withColumn("cluster", F.lit(0))
 
-    features = F.array(*(_standardised(name, moments[name]) for name in MEASURES))
-    points = checkpoint(customers.withColumn("features", array_to_vector(features)))
-    assigned = _best_model(points, clusters).transform(points)
+    points = customers.withColumns({"point": F.array(*axes), "weight": F.lit(1)})
+    cells = customers.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in axes)).agg(
+        F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight")
+    )
+    fit = fit_kmeans(checkpoint(cells.select("point", "weight")), clusters, SEEDS, GRID_TOLERANCE)
+    if fit.cost < summary.size * LEAST_RADIUS**2:
+        fit = fit_kmeans(points, clusters, SEEDS, EXACT_TOLERANCE)
 
-    centres = assigned.groupBy("prediction").agg(F.avg("recency"), F.avg("monetary")).collect()
-    ordered = [label for label, *_ in sorted(centres, key=lambda centre: centre[1:])]
-    cluster = F.array_position(F.lit(ordered), F.col("prediction")) - 1
-    return assigned.select(*customers.columns, cluster.cast("int").alias("cluster"))
+    assigned = assign_clusters(points, fit.centres)
+    means = assigned.groupBy("cluster").agg(F.avg("recency"), F.avg("monetary")).collect()
+    ordered = [row.cluster for row in sorted(means, key=lambda row: row[1:])]
+    number = F.array_position(F.lit(ordered), F.col("cluster")) - 1
+    return assigned.select(*customers.columns, number.cast("int").alias("cluster"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -59,21 +67,13 @@ def cluster_segment_crosstab(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(*counts)
 
 
-def _standardised(name: str, moments: Row) -> Column:
-    if not moments.spread:
-        return F.lit(0.0)
-    return (F.col(name).cast("double") - moments.mean) / moments.spread
-
+def _moments(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread")).alias(name)
 
-def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
-    def fit(seed: int) -> KMeansModel:
-        # A far outlier can use up a whole seeding step, so there is one for every further centre.
-        return KMeans(
-            k=clusters, seed=seed, initSteps=clusters - 1, tol=TOLERANCE, maxIter=MAX_ITERATIONS
-        ).fit(points)
 
-    models = run_together(points.sparkSession, fit, range(FIRST_SEED, FIRST_SEED + STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _standardised(name: str, moments: Row) -> Column:
+    return (F.col(name).cast("double") - moments.mean) / moments.spread
 
 
 def _column_name(segment: str) -> str:

@@ -19,9 +19,13 @@ def median_amounts(rows: DataFrame, amount: str, by: str) -> DataFrame:
     return medians.withColumn("median_amount", cents("median_amount"))
 
 
-def fill_with_group_median(rows: DataFrame, amount: str, by: str, key: str) -> DataFrame:
+def fill_with_group_median(
+    rows: DataFrame, amount: str, by: str, key: str, among: DataFrame | None = None
+) -> DataFrame:
     """Replace null amounts by their group's median, if it has one. Null is a group of its own.
 
+    Medians are taken `among` other rows if given, such as the same rows before a costly join.
+
     A join on a handful of labels would push the table through a handful of tasks. Rows that need
     no median are therefore salted with their `key`, which spreads them and matches nothing.
     """
@@ -30,10 +34,10 @@ def fill_with_group_median(rows: DataFrame, amount: str, by: str, key: str) -> D
         # Structs are equal when both hold null, which makes the null group an ordinary one.
         return F.struct(by, salt.cast("long").alias("salt"))
 
-    medians = median_amounts(rows.withColumn("_peers", peers(F.lit(None))), amount, "_peers")
+    groups = (rows if among is None else among).withColumn("_peers", peers(F.lit(None)))
     salted = rows.withColumn("_peers", peers(F.when(F.isnotnull(amount), F.xxhash64(key))))
     return (
-        lookup(salted, medians, "_peers", "left")
+        lookup(salted, median_amounts(groups, amount, "_peers"), "_peers", "left")
         .withColumn(amount, F.coalesce(amount, "median_amount"))
         .drop("_peers", "median_amount")
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, run_together
 
 # `monotonically_increasing_id` keeps a row's index within its partition in this many low bits.
 INDEX_BITS = 33
@@ -95,21 +95,17 @@ def find_tilings(
 ) -> dict[str, Tiling]:
     """Exact tile ends of several non-null measures, each sorted by value and then unique `key`.
 
-    All measures share one sort, and only `tiles - 1` rows per measure are collected.
+    Only the `tiles - 1` rows at the ends are collected.
     """
-    places = range(len(measures))
-    values = rows.select(
-        F.col(key).alias("key"), F.posexplode(F.array(*measures)).alias("place", "value")
-    )
-    numbered, size = number_rows(values, ["place", "value", "key"], "position")
-    count = size // len(measures)
-    ranks = tile_ends(count, tiles) if count else []
-    wanted = [place * count + rank for place in places for rank in ranks]
-    found = {row.position: row for row in numbered.where(F.col("position").isin(wanted)).collect()}
-    return {
-        measure: Tiling(measure, key, [found[place * count + rank] for rank in ranks])
-        for place, measure in zip(places, measures)
-    }
+
+    def find(measure: str) -> Tiling:
+        values = rows.select(F.col(measure).alias("value"), F.col(key).alias("key"))
+        ranked, count = number_rows(values, ["value", "key"], "rank")
+        ranks = tile_ends(count, tiles) if count else []
+        found = {row.rank: row for row in ranked.where(F.col("rank").isin(ranks)).collect()}
+        return Tiling(measure, key, [found[rank] for rank in ranks])
+
+    return dict(zip(measures, run_together(rows.sparkSession, find, measures)))
 
 
 def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:

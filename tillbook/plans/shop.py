@@ -38,8 +38,13 @@ class Shop:
     rfm_segments: DataFrame
     customer_lifetime_value: DataFrame
 
-    # Enriched lines, possibly with those of unknown orders: for reports that join orders anyway.
+    # Enriched lines and clean payments, shipments and reviews, possibly with those of unknown
+    # orders: for reports that join them to orders anyway.
     lines: DataFrame
+    payments: DataFrame
+    shipments: DataFrame
+    reviews: DataFrame
+
     # Clean orders with at least their totals, calendar fields and place.
     orders: DataFrame
     # The same with payment and shipping: all but the customer's history, which needs a sort.
@@ -56,25 +61,23 @@ class Shop:
 class StoredShop(Shop):
     """The tables as a refresh left them in a warehouse."""
 
+    ALIASES = {
+        "lines": "order_items_enriched",
+        "payments": "clean_payments",
+        "shipments": "clean_shipping",
+        "reviews": "clean_reviews",
+        "orders": "orders_enriched",
+        "fulfilled_orders": "orders_enriched",
+    }
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in schemas.STORED:
+        table = self.ALIASES.get(name, name)
+        if table not in schemas.STORED:
             raise AttributeError(name)
-        return self.warehouse.read(name)
-
-    @property
-    def lines(self) -> DataFrame:
-        return self.order_items_enriched
-
-    @property
-    def orders(self) -> DataFrame:
-        return self.orders_enriched
-
-    @property
-    def fulfilled_orders(self) -> DataFrame:
-        return self.orders_enriched
+        return self.warehouse.read(table)
 
     @property
     def buyers(self) -> DataFrame:
@@ -130,6 +133,18 @@ class DerivedShop(Shop):
         repaired = cleaning.repair_order_items(self._raw("order_items"), self.clean_products)
         return price_lines(repaired.where("usable")).select(*schemas.ORDER_ITEMS_ENRICHED.names)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return cleaning.distinct_payments(self._raw("payments"))
+
+    @cached_property
+    def shipments(self) -> DataFrame:
+        return cleaning.fill_shipping_costs(cleaning.distinct_shipments(self._raw("shipping")))
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self.cleaning("reviews").candidates.where("known_customer AND known_product")
+
     @cached_property
     def order_items_enriched(self) -> DataFrame:
         known = lookup(self.lines, self.clean_orders.select("order_id"), "order_id")
@@ -173,11 +188,7 @@ class DerivedShop(Shop):
 
     @cached_property
     def _fulfilled_orders(self) -> DataFrame:
-        """The same with payment and shipping; those of unknown orders simply find no partner."""
-        payments, shipping = self.cleaning("payments"), self.cleaning("shipping")
-        return order_features.with_fulfilment(
-            self._priced_orders, payments.candidates, shipping.candidates
-        )
+        return order_features.with_fulfilment(self._priced_orders, self.payments, self.shipments)
 
     def _raw(self, table: str) -> DataFrame:
         return self.exports.read(f"raw_{table}")

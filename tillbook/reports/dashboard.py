@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.features.customers import active
 from tillbook.features.orders import LATE_AFTER_DAYS, sales
 from tillbook.functions.bands import DASHBOARD_SPEND_BANDS
-from tillbook.functions.numbers import as_doubles, fraction, total_if
+from tillbook.functions.numbers import as_doubles, fraction, sum_amounts, total_if
 from tillbook.operators.joins import lookup, side_by_side
 from tillbook.operators.slices import add_up, every_setting, set_and_open
 from tillbook.reports.payments import FAILED
@@ -46,12 +46,15 @@ def dashboard_slices(
     rolled up to orders, then to customers, then to filter settings, and each level is counted
     as it is passed. State and segment belong to the customer, so the counts add up across them.
     """
-    amounts = lines.select("order_id", "category", "revenue", "profit")
-    per_order = add_up(set_and_open(amounts, "category"), "order_id", "category")
+    amounts = [sum_amounts(name).alias(name) for name in ("revenue", "profit")]
+    per_order = set_and_open(lines, "category").groupBy("order_id", "category").agg(*amounts)
 
     placed = sales(orders).select("order_id", "customer_id", "year_month")
-    sold = lookup(per_order, placed, "order_id").drop("order_id").withColumn("orders", F.lit(1))
-    per_customer = add_up(set_and_open(sold, "year_month"), "customer_id", "year_month", "category")
+    per_customer = (
+        set_and_open(lookup(per_order, placed, "order_id"), "year_month")
+        .groupBy("customer_id", "year_month", "category")
+        .agg(*amounts, F.count("*").alias("orders"))
+    )
 
     profiles = customers.select("customer_id", "state").join(
         segments.select("customer_id", "segment"), "customer_id", "left"

@@ -36,12 +36,15 @@ WORST_MARGIN_MIN_UNITS = 10
 DEEP_DISCOUNT = Decimal("0.20")
 
 
+def lines_per_product(sold: DataFrame) -> DataFrame:
+    """Each product's lines as one; it can stand in for `sold` in the next three reports."""
+    return _totals(sold, "product_id", "category", "sub_category")
+
+
 def category_performance(sold: DataFrame) -> DataFrame:
     """Revenue, profit, units, discounts and margin per category and sub-category."""
-    amounts = ("revenue", "profit", "quantity", "discount_amount")
     return (
-        sold.groupBy("category", "sub_category")
-        .agg(*(total(name).alias(name) for name in amounts))
+        _totals(sold, "category", "sub_category")
         .withColumn("profit_margin_pct", percent("profit", "revenue"))
         .withColumns(as_doubles("revenue", "profit", "discount_amount"))
     )
@@ -49,7 +52,7 @@ def category_performance(sold: DataFrame) -> DataFrame:
 
 def product_performance(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit, units and margin of every product sold."""
-    totals = _sums(sold, "product_id").fillna(0, ["revenue", "profit", "units_sold"])
+    totals = _totals(sold, "product_id")
     return totals.join(products, "product_id").select(
         "product_id",
         "product_name",
@@ -57,7 +60,7 @@ def product_performance(sold: DataFrame, products: DataFrame) -> DataFrame:
         "brand",
         F.col("revenue").cast("double"),
         F.col("profit").cast("double"),
-        F.col("units_sold").alias("quantity_sold"),
+        F.col("quantity").alias("quantity_sold"),
         percent("profit", "revenue").alias("profit_margin_pct"),
     )
 
@@ -204,6 +207,11 @@ def cancellation_rate_by_category(lines: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
+def _totals(sold: DataFrame, *keys: str) -> DataFrame:
+    amounts = ("revenue", "profit", "quantity", "discount_amount")
+    return sold.groupBy(*keys).agg(*(total(name).alias(name) for name in amounts))
+
+
 def _sums(sold: DataFrame, *keys: str) -> DataFrame:
     return sold.groupBy(*keys).agg(
         F.sum("revenue").alias("revenue"),

@@ -251,19 +251,19 @@ def payment_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which orders were charged the wrong amount, or not at all?"""
     shop = open_shop(spark, data_dir)
-    return payments.payment_reconciliation(shop.orders, shop.clean_payments)
+    return payments.payment_reconciliation(shop.orders, shop.payments)
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does each shipping method cost, and how often is it late?"""
     shop = open_shop(spark, data_dir)
-    return delivery.shipping_performance(shop.clean_shipping, shop.clean_orders)
+    return delivery.shipping_performance(shop.shipments, shop.clean_orders)
 
 
 def shipping_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """What delivery time can the shop promise for each shipping method?"""
     shop = open_shop(spark, data_dir)
-    return delivery.shipping_speed_bands(shop.clean_shipping, shop.clean_orders)
+    return delivery.shipping_speed_bands(shop.shipments, shop.clean_orders)
 
 
 def transit_time_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ def transit_time_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_days_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dependable is the delivery time of each shipping method?"""
     shop = open_shop(spark, data_dir)
-    return delivery.delivery_days_box_stats(shop.clean_shipping, shop.clean_orders)
+    return delivery.delivery_days_box_stats(shop.shipments, shop.clean_orders)
 
 
 def state_delivery_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,13 +291,13 @@ def rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_vs_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do ratings fall with delivery time, for deliveries within 100 days?"""
     shop = open_shop(spark, data_dir)
-    return delivery.rating_vs_delivery_time(shop.clean_reviews, shop.clean_orders)
+    return delivery.rating_vs_delivery_time(shop.reviews, shop.clean_orders)
 
 
 def rating_by_delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do ratings fall with delivery time, over all deliveries?"""
     shop = open_shop(spark, data_dir)
-    return delivery.rating_by_delivery_speed(shop.clean_reviews, shop.clean_orders)
+    return delivery.rating_by_delivery_speed(shop.reviews, shop.clean_orders)
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,5 +341,5 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_measures(
         revenue.kpi_summary(shop.customer_features),
         shop.rfm_segments,
-        delivery.shipping_performance(shop.clean_shipping, shop.clean_orders),
+        delivery.shipping_performance(shop.shipments, shop.clean_orders),
     )

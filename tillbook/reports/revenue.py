@@ -14,6 +14,7 @@ from tillbook.functions.numbers import (
     percent_change,
     percent_of_rows,
     ratio,
+    sum_amounts,
     total,
     total_if,
 )
@@ -134,7 +135,7 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
         orders.where(F.isnotnull("order_date"))
         .groupBy("customer_id", "year_month")
         .agg(
-            F.sum(sold).alias("sold"),
+            sum_amounts(sold).alias("sold"),
             F.min_by(sold, F.struct("order_date", "order_id")).alias("opening_order"),
         )
         .withColumns(

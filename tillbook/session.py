@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Checkpoints go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state is never dropped, so it must live on disk rather than on the heap.
@@ -65,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession) -> str:
     """An unused location in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/tillbook_{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.tables import standardise_payments
+from tillbook.cleaning.tables import distinct_payments
 from tillbook.functions.numbers import as_doubles, percent
 from tillbook.incremental.changes import signed, totals_after, with_replaced
-from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.joins import lookup
 from tillbook.plans.shop import DerivedShop
 from tillbook.reports.payments import FAILED
@@ -62,8 +61,8 @@ def stream_payment_failures(
     (weeks,) = fixed_lookups(table, order_weeks=shop.clean_orders.select("order_id", monday))
 
     def add_payments(batch: DataFrame, version: int) -> None:
-        earliest = first_per_key(standardise_payments(batch), "payment_id", "export_row")
-        changes = keep_earliest(payments, version, lookup(earliest, weeks, "order_id", "left"))
+        dated = lookup(distinct_payments(batch), weeks, "order_id", "left")
+        changes = keep_earliest(payments, version, dated)
         rates = totals_after(table, version, payment_increments(signed(changes))).withColumn(
             "failed_rate_pct", percent("failed_transactions", "total_transactions")
         )
