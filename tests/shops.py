@@ -17,7 +17,8 @@ BIG_ID = 2**40
 
 NAMES = ["Ada Quill", ' "Bo", Jr. ', "Cy\nNext", "back\\slash", "Éowyn", " ", ""]
 BAD_DATES = ["", "soon", "2023-02-29", "0000-01-01", "2024-1-5", " 2024-01-05", "2024-01-05\n"]
-STATUSES = ["Delivered"] * 6 + ["Cancelled"] * 2 + ["Returned", "Shipped", "Canceled", "on-hold", ""]
+STATUSES = ["Delivered"] * 6 + ["Cancelled"] * 2 + ["Returned", "Shipped"]
+STRAY_STATUSES = ["Canceled", "on-hold", ""]
 
 
 def frame(spark, schema, rows):
@@ -53,7 +54,7 @@ def add_file(folder, name, rows):
 
 
 def odd_exports(seed, customers=150, orders=700):
-    """Exports full of nulls, ties, conflicting repeats and gaps, with a third of rows on one key."""
+    """Exports full of nulls, ties and conflicting repeats; one key has a third of the rows."""
     chance = random.Random(seed)
     products = max(customers // 4, 1)
 
@@ -112,7 +113,7 @@ def odd_exports(seed, customers=150, orders=700):
         return dates_from(day) | {
             "customer_id": link(customers),
             "order_date": text(day),
-            "order_status": label(*STATUSES),
+            "order_status": label(*STATUSES, *STRAY_STATUSES),
             "payment_id": maybe(7),
         }
 

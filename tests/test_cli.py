@@ -32,3 +32,12 @@ def test_validate_fails_only_if_a_check_does(spark, refreshed, odd_dir, empty_di
     assert main(["validate", "--warehouse", refreshed(empty_dir).warehouse.folder]) == 0
     assert main(["validate", "--warehouse", refreshed(odd_dir).warehouse.folder]) == 1
     assert "order_date" in caplog.text
+
+
+def test_sql_runs_a_query_or_a_question_on_the_published_tables(spark, refreshed, odd_dir, capsys):
+    run = refreshed(odd_dir)
+    arguments = ["sql", "--warehouse", run.warehouse.folder, "--namespace", run.namespace]
+    assert main([*arguments, "SELECT count(*) AS placed FROM orders"]) == 0
+    assert f"|{run.warehouse.read('clean_orders').count()} " in capsys.readouterr().out
+    assert main([*arguments, "revenue/best_profit_month"]) == 0
+    assert "monthly_profit" in capsys.readouterr().out

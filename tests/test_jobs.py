@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.shops import values
 from tillbook import schemas
-from tillbook.errors import MissingColumnsError, MissingTableError, StageFailedError
+from tillbook.errors import MissingColumnsError, MissingTableError, StageFailedError, TillbookError
 from tillbook.expected import expected_sql
 from tillbook.jobs import audits, refresh
 from tillbook.jobs.cleaning import cleaning_summary
 from tillbook.jobs.dashboard import extract_summary
 from tillbook.jobs.features import feature_summary
 from tillbook.jobs.signups import ingest_signup_csv
-from tillbook.sources.catalog import PUBLISHED
+from tillbook.sources.catalog import PUBLISHED, publish_tables
 from tillbook.sources.csv_files import write_csv
 from tillbook.sources.exports import Exports
 from tillbook.sources.warehouse import Warehouse
@@ -133,6 +133,14 @@ def test_a_refresh_after_a_stop_leaves_no_stale_or_doubled_rows(
         assert_same_rows(spark.sql(f"SELECT * FROM restarted.{name}"), expected(odd_dir, stored))
 
 
+def test_publishing_never_drops_a_managed_table(spark, refreshed, odd_dir):
+    spark.sql("CREATE NAMESPACE occupied")
+    spark.range(3).write.saveAsTable("occupied.orders")
+    with pytest.raises(TillbookError, match="occupied.orders"):
+        publish_tables(refreshed(odd_dir).warehouse, "occupied")
+    assert spark.table("occupied.orders").count() == 3
+
+
 def test_csv_exports_clean_to_the_same_tables(spark, odd_dir, tmp_path):
     for table in schemas.SHOP_TABLES:
         write_csv(Exports(spark, odd_dir).read(f"raw_{table}"), f"{tmp_path}/in/raw_{table}.csv")

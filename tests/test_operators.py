@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import frame, values
-from tillbook.operators import ranking
+from tillbook.operators import joins, ranking
 from tillbook.operators.dedupe import first_per_key, last_per_key
 from tillbook.operators.histogram import histogram
 from tillbook.operators.impute import fill_with_group_median
-from tillbook.operators.joins import flag_known
 from tillbook.operators.quantiles import quantiles
 from tillbook.operators.slices import every_setting
 
@@ -39,10 +38,19 @@ def test_the_chosen_row_keeps_its_own_nulls(spark):
 
 def test_null_and_dangling_keys_are_unknown(spark):
     rows, parents = frame(spark, "k int", [(1,), (2,), (None,)]), frame(spark, "k int", [(1,)])
-    flags = values(flag_known(rows, parents, "k", "known"), "k", "known")
+    flags = values(joins.flag_known(rows, parents, "k", "known"), "k", "known")
     assert flags == {1: True, 2: False, None: False}
 
 
+@pytest.mark.parametrize(
+    "keys, limit, kept", [([2, 5, 5, None], 9, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 9, [])]
+)
+def test_key_filter_keeps_at_least_the_batch_keys(spark, monkeypatch, keys, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    narrow = joins.key_filter(frame(spark, "id long", [(key,) for key in keys]), "id")
+    assert sorted(row.id for row in narrow(spark.range(9)).collect()) == kept
+
+
 def test_quantiles_of_amounts_are_exact(spark, many_partitions):
     chance = random.Random(7)
     groups = {

@@ -106,7 +106,7 @@ def test_there_are_52_questions_each_with_its_wording():
 @pytest.mark.parametrize("question", load_questions(), ids=lambda question: question.name)
 def test_answer(delivery, odd_dir, question):
     warehouse, listing = delivery
-    answer = warehouse.read(f"answers/{question.topic}/{question.name}")
+    answer = warehouse.read(f"answers/{question.title}")
     amounts = [name for name, kind in answer.dtypes if kind.startswith("decimal")]
     actual = answer.withColumns({name: F.col(name).cast("double") for name in amounts}).toArrow()
     expected = ask_duckdb(odd_dir, with_inputs(f"SELECT {ANSWERS[question.name]}"))

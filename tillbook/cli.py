@@ -16,7 +16,7 @@ from tillbook.jobs.sql_report import deliver_answers
 from tillbook.models import queries as models
 from tillbook.plans import queries as tables
 from tillbook.quality import queries as quality
-from tillbook.questions.library import load_questions
+from tillbook.questions.library import load_questions, prepare_tables
 from tillbook.reports import queries as reports
 from tillbook.session import build_session
 from tillbook.sources.catalog import DEFAULT_NAMESPACE, publish_tables
@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _list()
         return 0
     try:
-        result = options.run(build_session(), options)
+        result = options.run(build_session(settings=dict(options.conf)), options)
     except TillbookError as error:
         log.error("%s", error)
         return 1
@@ -76,7 +76,7 @@ def _list() -> None:
     for name, report in REPORTS.items():
         print(f"report {name}: {_summary(report)}")
     for question in load_questions():
-        print(f"question {question.topic}/{question.name}: {question.wording}")
+        print(f"question {question.title}: {question.wording}")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -113,6 +113,16 @@ def _questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return deliver_answers(warehouse, options.namespace)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run one query or one of the SQL questions on a warehouse's published tables."""
+    publish_tables(Warehouse(spark, options.warehouse), options.namespace)
+    for question in load_questions():
+        if question.title == options.statement:
+            return question.answer(spark, prepare_tables(spark, options.namespace))
+    spark.catalog.setCurrentDatabase(options.namespace)
+    return spark.sql(options.statement)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run one report on raw exports or on a warehouse."""
     rows = REPORTS[options.name](spark, options.input)
@@ -144,6 +154,14 @@ def _parser() -> argparse.ArgumentParser:
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=lambda setting: setting.partition("=")[::2],
+            metavar="KEY=VALUE",
+            help="a Spark setting that overrides the library's own",
+        )
         return command
 
     full = add("refresh", _refresh, "input", "output")
@@ -151,7 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "warehouse")
     findings = add("findings", _findings, "warehouse")
     questions = add("questions", _questions, "warehouse")
-    for command in (full, findings, questions):
+    sql = add("sql", _sql, "warehouse")
+    sql.add_argument("statement", help="a Spark SQL query, or a question as TOPIC/NAME")
+    for command in (full, findings, questions, sql):
         command.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="of the SQL tables")
 
     report = add("report", _report, "input")

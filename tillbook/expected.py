@@ -60,7 +60,8 @@ def with_inputs(sql: str) -> str:
                 inputs[name] = statement
 
     gather(sql)
-    tables = [f"{name} AS (\n{_expand(text)}\n)" for name, text in {**inputs, "result": sql}.items()]
+    inputs["result"] = sql
+    tables = [f"{name} AS (\n{_expand(text)}\n)" for name, text in inputs.items()]
     return "WITH " + ",\n".join(tables) + "\nSELECT * FROM result"
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillbook.operators.joins import key_filter
 from tillbook.operators.slices import add_up
+from tillbook.session import checkpoint
 from tillbook.sources.keyed_table import KeyedTable
 
 
@@ -22,13 +24,16 @@ def replace_rows(table: KeyedTable, version: int, offers: DataFrame, wins: Colum
 
     `wins` sees the offer's columns and the stored row as `replaced`.
     """
-    key = list(table.key)
-    stored = table.read(before=version).drop("replaced")
-    # The semi join lets a small batch filter the stored rows where they lie, without a shuffle.
-    rivals = stored.join(offers.select(*key), key, "left_semi").select(
-        *key, F.struct(*stored.columns).alias("replaced")
-    )
-    table.upsert(version, offers.join(rivals, key, "left").where(F.isnull("replaced") | wins))
+    (key,) = table.key
+    columns = table.schema["replaced"].dataType.names
+    if any(earlier < version for earlier in table.versions()):
+        offers = checkpoint(offers.select(*columns))
+        stored = table.read(before=version, only=key_filter(offers, key))
+        rivals = stored.select(key, F.struct(*columns).alias("replaced"))
+        winners = offers.join(rivals, key, "left").where(F.isnull("replaced") | wins)
+    else:
+        winners = offers.withColumn("replaced", F.lit(None))
+    table.upsert(version, winners)
     return table.changes(version)
 
 

@@ -10,7 +10,7 @@ from tillbook.functions.dates import year_month
 from tillbook.functions.numbers import as_doubles
 from tillbook.incremental.changes import replace_rows, signed, totals_after, with_replaced
 from tillbook.operators.dedupe import last_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_filter, lookup
 from tillbook.plans.shop import DerivedShop
 from tillbook.schemas import LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
 from tillbook.sources.exports import Exports
@@ -23,7 +23,8 @@ CURRENT_ORDERS = with_replaced(
 )
 MONTHLY_TOTALS = schema_of(year_month=TEXT, revenue=MONEY_TOTAL, profit=MONEY_TOTAL, orders=LONG)
 
-# The version of both tables that holds the exports before any update.
+# The version of both tables that holds the exports before any update. Results are compared with
+# it, so it must be kept even after a snapshot.
 AS_EXPORTED = 0
 
 
@@ -57,8 +58,9 @@ def refresh_monthly_totals(
     applied = max(months.versions(), default=-1)
     for version in orders.versions():
         if version > applied:
-            increments = _monthly_increments(signed(orders.changes(version)), amounts)
-            totals = totals_after(months, version, increments)
+            changes = orders.changes(version)
+            changed_amounts = key_filter(changes, "order_id")(amounts)
+            totals = totals_after(months, version, _monthly_increments(changes, changed_amounts))
             months.upsert(version, totals, delete_where=F.col("orders") == 0)
     return _restatement(months.changes(AS_EXPORTED), months.read())
 
@@ -66,7 +68,8 @@ def refresh_monthly_totals(
 def winning_versions(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order's latest version, cleaned. If its customer is unknown, no older one steps in."""
     latest = last_per_key(standardise_orders(updates), "order_id", version_order())
-    return lookup(latest, customers.select("customer_id"), "customer_id")
+    buyers = key_filter(updates, "customer_id")(customers.select("customer_id"))
+    return lookup(latest, buyers, "customer_id")
 
 
 def version_order(prefix: str = "") -> Column:
@@ -82,8 +85,9 @@ def _merge(shop: DerivedShop, warehouse: Warehouse) -> KeyedTable:
         exported = shop.clean_orders.withColumn("change_type", F.lit("unchanged"))
         orders.upsert(AS_EXPORTED, exported.to(CURRENT_ORDERS))
 
-    winners = winning_versions(shop.exports.read_checked("order_updates"), shop.clean_customers)
-    offers = _compared(winners, orders.changes(AS_EXPORTED))
+    updates = shop.exports.read_checked("order_updates")
+    originals = key_filter(updates, "order_id")(orders.changes(AS_EXPORTED))
+    offers = _compared(winning_versions(updates, shop.clean_customers), originals)
     newer = F.isnull("replaced.update_id") | (version_order() > version_order("replaced."))
     replace_rows(orders, orders.versions()[-1] + 1, offers, newer)
     return orders
@@ -100,10 +104,10 @@ def _compared(winners: DataFrame, exported: DataFrame) -> DataFrame:
     return winners.join(originals, "order_id", "left").withColumn("change_type", change_type)
 
 
-def _monthly_increments(signed_orders: DataFrame, amounts: DataFrame) -> DataFrame:
+def _monthly_increments(changes: DataFrame, amounts: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
-        dated_sales(signed_orders)
+        dated_sales(signed(changes))
         .join(amounts, "order_id", "left")
         .select(
             year_month(F.col("order_date")).alias("year_month"),

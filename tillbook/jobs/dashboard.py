@@ -1,6 +1,7 @@
 """Stage 4 of a refresh: lifetime value, and the CSV extracts that feed the dashboard."""
 
-from itertools import chain
+from collections import ChainMap
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,16 @@ def export_dashboard(warehouse: Warehouse) -> Extracts:
     """
     spark, shop = warehouse.spark, StoredShop(warehouse)
 
-    def write(extract: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+    def write(extract: tuple[str, DataFrame]) -> DataFrame:
         name, rows = extract
-        return name, write_csv(_with_plain_numbers(rows), warehouse.path(f"dashboard/{name}"))
+        return write_csv(_with_plain_numbers(rows), warehouse.path(f"dashboard/{name}"))
+
+    def export(page: Callable[[StoredShop], Extracts]) -> Extracts:
+        extracts = page(shop)
+        return dict(zip(extracts, run_together(spark, write, extracts.items())))
 
     pages = (_overview_page, _product_page, _operations_page, _customer_page)
-    written = run_together(spark, lambda page: run_together(spark, write, page(shop).items()), pages)
-    return dict(chain.from_iterable(written))
+    return dict(ChainMap(*run_together(spark, export, pages)))
 
 
 def extract_summary(extracts: Extracts) -> DataFrame:
@@ -49,7 +53,8 @@ def extract_summary(extracts: Extracts) -> DataFrame:
 
 def revenue_total(rows: DataFrame) -> Column:
     """Aggregate: the total of a table's revenue column, or null if it has none."""
-    amount = next((total(name) for name in REVENUE_COLUMNS if name in rows.columns), F.lit(None))
+    name = next((name for name in REVENUE_COLUMNS if name in rows.columns), None)
+    amount = total(F.col(name).cast(MONEY_TOTAL)) if name else F.lit(None)
     return amount.cast("double").alias("revenue_total")
 
 

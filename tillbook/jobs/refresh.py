@@ -48,7 +48,11 @@ class Refresh:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, input_dir: str, output_dir: str | None, namespace: str | None = None
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        namespace: str | None = None,
     ) -> "Refresh":
         """A refresh between two locations."""
         warehouse = Warehouse.at(spark, output_dir)

@@ -23,7 +23,7 @@ def deliver_answers(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) ->
     def deliver(question: Question) -> DataFrame:
         size = Observation()
         answer = question.answer(spark, tables).observe(size, F.count("*").alias("rows"))
-        stored = warehouse.write(f"answers/{question.topic}/{question.name}", answer)
+        stored = warehouse.write(f"answers/{question.title}", answer)
         row_count = size.get["rows"]
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         return (stored if row_count else spark.range(1, numPartitions=1)).select(

@@ -1,6 +1,6 @@
 """Many-to-one joins whose hot keys Spark can split, and stacking of results."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 ALL_PARTITIONS = 2**31 - 1
 
+# This many 64-bit keys take less than 100 MB as a broadcast hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to `parents`, which hold each key once, however often a key occurs in `rows`.
@@ -25,6 +28,24 @@ def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Data
     return lookup(rows, marked, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a large table the shuffle before it is joined to a small `batch`.
+
+    It keeps at least the rows whose `key` occurs in the batch. The batch's range of keys lets
+    Parquet skip row groups, and the keys themselves are broadcast if they are counted to be few.
+    """
+    keys = batch.select(key)
+    count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(key).between(lowest, highest))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
+
+    return narrow
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row summaries."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)

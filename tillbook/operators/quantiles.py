@@ -35,7 +35,8 @@ QUANTILES = """
             grp,
             band,
             size,
-            sum(size) OVER (PARTITION BY grp ORDER BY band ROWS UNBOUNDED PRECEDING) - size AS before,
+            sum(size) OVER (PARTITION BY grp ORDER BY band ROWS UNBOUNDED PRECEDING) - size
+                AS before,
             sum(size) OVER (
                 PARTITION BY grp ORDER BY band
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING

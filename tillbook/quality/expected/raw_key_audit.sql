@@ -17,7 +17,10 @@ referred (table_name, column_name, key_value) AS (
     UNION ALL SELECT 'raw_shipping', 'order_id', order_id FROM raw_shipping
     UNION ALL SELECT 'raw_reviews', 'order_id', order_id FROM raw_reviews
 )
-SELECT *, 'duplicate' AS problem, count(*) AS occurrences FROM owned GROUP BY ALL HAVING count(*) > 1
+SELECT *, 'duplicate' AS problem, count(*) AS occurrences
+FROM owned
+GROUP BY ALL
+HAVING count(*) > 1
 UNION ALL
 SELECT *, 'orphan', count(*)
 FROM referred ANTI JOIN owned USING (column_name, key_value)

@@ -33,7 +33,7 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count_distinct(rows.columns[0])).alias("duplicate_keys"),
-            total(sum(F.isnull(column).cast("int") for column in rows.columns)).alias("total_nulls"),
+            sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("total_nulls"),
         )
         for name, rows in tables.items()
     )

@@ -30,6 +30,11 @@ class Question:
     name: str
     sql: str
 
+    @property
+    def title(self) -> str:
+        """The statement's full name, `<topic>/<name>`."""
+        return f"{self.topic}/{self.name}"
+
     @property
     def wording(self) -> str:
         """The question in plain words."""

@@ -1,5 +1,5 @@
 -- How has revenue added up, and what is its mean over the last three months with sales?
-SELECT year_month, monthly_revenue, running_revenue, ratio_of(recent, months) AS rolling_3mo_avg_revenue
+SELECT * EXCEPT (recent, months), ratio_of(recent, months) AS rolling_3mo_avg_revenue
 FROM (
     SELECT
         year_month,

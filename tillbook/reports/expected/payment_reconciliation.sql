@@ -10,7 +10,8 @@ WITH charges AS (
 )
 SELECT
     order_id,
-    if(payment_count = 0, 'no_payment', if(difference > 0, 'overcharged', 'undercharged')) AS finding,
+    if(payment_count = 0, 'no_payment', if(difference > 0, 'overcharged', 'undercharged'))
+        AS finding,
     * EXCLUDE (order_id)
 FROM charges
 WHERE payment_count = 0 OR abs(difference) > 0.05

@@ -6,8 +6,9 @@ WITH last_orders AS (
 largest_lines AS (
     SELECT order_id, category
     FROM order_items_enriched
-    QUALIFY
-        row_number() OVER (PARTITION BY order_id ORDER BY revenue DESC NULLS LAST, order_item_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY revenue DESC NULLS LAST, order_item_id
+    ) = 1
 )
 SELECT
     customer_id,

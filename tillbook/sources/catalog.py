@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.errors import TillbookError
 from tillbook.sources.files import matching_paths
 from tillbook.sources.warehouse import Warehouse
 
@@ -24,7 +25,8 @@ def publish_tables(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) ->
     """Register the stored tables in the session's catalog, in place of earlier versions.
 
     The tables are external: no data is copied, and dropping one leaves its files alone. Other
-    sessions see them if the cluster has a shared metastore.
+    sessions see them if the cluster has a shared metastore. A managed table of the same name is
+    never replaced, because its data would go with it.
     """
     spark = warehouse.spark
     schemas = {name: warehouse.read(stored).schema for name, stored in PUBLISHED.items()}
@@ -35,7 +37,10 @@ def publish_tables(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) ->
     )
     for name, stored in PUBLISHED.items():
         table = f"{namespace}.{name}"
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise TillbookError(f"{table} wasn't published by a refresh; use another namespace")
+            spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
         spark.catalog.createTable(table, f"{root}/{stored}", "parquet", schemas[name])
 
 

@@ -29,11 +29,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A missing column fails at once. A malformed record fails the read instead of being dropped.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(file_layout(spark, path, schema))
+    reader = spark.read.options(**READ_OPTIONS).schema(_file_layout(spark, path, schema))
     return reader.csv(path).select(*schema.names)
 
 
-def file_layout(spark: SparkSession, path: str, schema: StructType) -> StructType:
+def _file_layout(spark: SparkSession, path: str, schema: StructType) -> StructType:
     """The columns in the files' order, typed by `schema`; undeclared ones are text."""
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
     require_columns(path, header, schema.names)

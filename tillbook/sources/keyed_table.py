@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,21 +45,28 @@ class KeyedTable:
             snapshot = self.read().withColumn("_deleted", F.lit(False))
             write_parquet(snapshot, self._path("snapshots", version))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        A row filter given as `only` is applied to the snapshot before it meets the changes.
+        """
         parts = [self._scan(path) for path in self._parts(before)]
         if not parts:
+            # Unlike an empty list, an empty limit is something the optimiser can prune.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows, *later = parts
-        if later:
-            changes = stack(part.withColumn("_at", F.lit(at)) for at, part in enumerate(later))
-            values = [name for name in rows.columns if name not in self.key]
-            newest = changes.groupBy(*self.key).agg(
-                *(F.max_by(name, "_at").alias(name) for name in values)
-            )
-            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
-            rows = rows.join(newest, same_key, "left_anti").unionByName(newest)
-        return _present(rows)
+        snapshot, *later = parts
+        rows = only(_present(snapshot))
+        if not later:
+            return rows
+        changes = stack(part.withColumn("_at", F.lit(at)) for at, part in enumerate(later))
+        values = [name for name in snapshot.columns if name not in self.key]
+        newest = changes.groupBy(*self.key).agg(
+            *(F.max_by(name, "_at").alias(name) for name in values)
+        )
+        same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+        return rows.join(newest, same_key, "left_anti").unionByName(only(_present(newest)))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""

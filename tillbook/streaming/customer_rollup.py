@@ -7,7 +7,7 @@ from tillbook.cleaning.tables import distinct_orders
 from tillbook.features.customers import purchase_totals
 from tillbook.features.orders import order_totals
 from tillbook.incremental.changes import signed, with_replaced
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_filter
 from tillbook.plans.shop import DerivedShop
 from tillbook.schemas import DATE, LONG, MONEY, TEXT, schema_of
 from tillbook.sources.exports import Exports
@@ -53,10 +53,13 @@ def stream_customer_rollup(
     )
 
     def add_orders(batch: DataFrame, version: int) -> None:
-        priced = distinct_orders(batch).join(revenues, "order_id", "left").fillna({"revenue": 0})
+        amounts = key_filter(batch, "order_id")(revenues)
+        priced = distinct_orders(batch).join(amounts, "order_id", "left").fillna({"revenue": 0})
         changes = signed(keep_earliest(orders, version, priced))
-        touched = changes.select("customer_id").distinct().join(customers, "customer_id", "semi")
-        totals = purchase_totals(lookup(orders.read(), touched, "customer_id"))
+
+        narrow = key_filter(changes, "customer_id")
+        touched = changes.select("customer_id").distinct().join(narrow(customers), "customer_id")
+        totals = purchase_totals(orders.read(only=narrow))
         rollup = touched.join(totals, "customer_id", "left")
         table.upsert(version, rollup, delete_where=F.isnull("order_count"))
 

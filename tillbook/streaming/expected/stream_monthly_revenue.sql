@@ -1,7 +1,8 @@
 WITH priced AS (
     SELECT
         *,
-        round(quantity * unit_price * (1 - least(greatest(coalesce(discount, 0), 0), 0.9)), 2) AS sold
+        round(quantity * unit_price * (1 - least(greatest(coalesce(discount, 0), 0), 0.9)), 2)
+            AS sold
     FROM raw_order_items JOIN clean_products USING (product_id) JOIN clean_orders USING (order_id)
     WHERE (quantity IS NULL OR quantity BETWEEN 1 AND 50)
         AND order_date IS NOT NULL

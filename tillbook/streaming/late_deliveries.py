@@ -7,26 +7,27 @@ from tillbook.cleaning.tables import distinct_orders, standardise_shipping
 from tillbook.features.orders import LATE_AFTER_DAYS, delivery_days
 from tillbook.incremental.changes import signed, with_replaced
 from tillbook.operators.dedupe import first_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import flag_known, key_filter, stack
 from tillbook.plans.shop import DerivedShop
-from tillbook.schemas import DATE, INT, LONG, TEXT, schema_of
+from tillbook.schemas import BOOLEAN, DATE, INT, LONG, TEXT, schema_of
+from tillbook.session import run_together
 from tillbook.sources.exports import Exports
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, fixed_lookups, keep_earliest, run_stream
 
 ORDER = schema_of(order_id=LONG, customer_id=LONG, order_date=DATE, delivery_date=DATE)
-ORDERS = with_replaced(schema_of(*ORDER, export_row=LONG))
+ORDERS = with_replaced(schema_of(*ORDER, known=BOOLEAN, export_row=LONG))
 SHIPMENTS = with_replaced(
     schema_of(shipping_id=LONG, order_id=LONG, shipping_method=TEXT, export_row=LONG)
 )
 LATE_DELIVERIES = schema_of(*ORDER, delivery_days=INT, shipping_id=LONG, shipping_method=TEXT)
 
 
-def late_deliveries(orders: DataFrame, shipments: DataFrame, customers: DataFrame) -> DataFrame:
+def late_deliveries(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """The late orders of known customers, each with its earliest exported shipment."""
-    late = orders.withColumn("delivery_days", delivery_days())
-    late = lookup(late.where(F.col("delivery_days") > LATE_AFTER_DAYS), customers, "customer_id")
+    timed = orders.withColumn("delivery_days", delivery_days())
+    late = timed.where(F.col("known") & (F.col("delivery_days") > LATE_AFTER_DAYS))
     shipped = first_per_key(shipments, "order_id", "export_row")
     return late.join(shipped, "order_id").select(*LATE_DELIVERIES.names)
 
@@ -46,25 +47,24 @@ def stream_late_deliveries(
     shipments = KeyedTable(spark, f"{folder}/shipments", ["shipping_id"], SHIPMENTS)
     (customers,) = fixed_lookups(table, customers=shop.clean_customers.select("customer_id"))
 
+    def store_orders(batch: DataFrame, version: int) -> DataFrame:
+        arrived = _records(batch, "raw_orders")
+        buyers = key_filter(arrived, "customer_id")(customers)
+        checked = flag_known(distinct_orders(arrived), buyers, "customer_id", "known")
+        return keep_earliest(orders, version, checked).select("order_id")
+
+    def store_shipments(batch: DataFrame, version: int) -> DataFrame:
+        arrived = standardise_shipping(_records(batch, "raw_shipping"))
+        earliest = first_per_key(arrived, "shipping_id", "export_row")
+        return signed(keep_earliest(shipments, version, earliest)).select("order_id")
+
     def match(batch: DataFrame, version: int) -> None:
-        new_orders = distinct_orders(_records(batch, "raw_orders"))
-        new_shipments = first_per_key(
-            standardise_shipping(_records(batch, "raw_shipping")), "shipping_id", "export_row"
-        )
-        touched = (
-            keep_earliest(orders, version, new_orders)
-            .select("order_id")
-            .union(signed(keep_earliest(shipments, version, new_shipments)).select("order_id"))
-            .dropna()
-            .distinct()
-        )
-        late = late_deliveries(
-            orders.read().join(touched, "order_id"),
-            lookup(shipments.read(), touched, "order_id"),
-            customers,
-        )
-        listed = table.read(before=version).select("order_id").join(touched, "order_id")
-        entries = listed.join(late, "order_id", "full")
+        sides = store_orders, store_shipments
+        touched = stack(run_together(spark, lambda store: store(batch, version), sides))
+        narrow = key_filter(touched, "order_id")
+        late = late_deliveries(orders.read(only=narrow), shipments.read(only=narrow))
+        listed = table.read(before=version, only=narrow).select("order_id")
+        entries = listed.join(late, "order_id", "full").join(touched.distinct(), "order_id")
         table.upsert(version, entries, delete_where=F.isnull("shipping_id"))
 
     order_stream, shipping_stream = (

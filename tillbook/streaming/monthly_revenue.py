@@ -9,7 +9,7 @@ from tillbook.features.orders import dated_sales
 from tillbook.functions.dates import year_month
 from tillbook.functions.numbers import as_doubles
 from tillbook.incremental.changes import totals_after
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_filter, lookup
 from tillbook.plans.shop import DerivedShop
 from tillbook.schemas import LONG, MONEY_TOTAL, TEXT, schema_of
 from tillbook.sources.exports import Exports
@@ -61,7 +61,9 @@ def stream_monthly_revenue(
     )
 
     def add_lines(batch: DataFrame, version: int) -> None:
-        increments = line_increments(batch, months, products)
+        increments = line_increments(
+            batch, key_filter(batch, "order_id")(months), key_filter(batch, "product_id")(products)
+        )
         table.upsert(version, totals_after(table, version, increments))
 
     lines = shop.exports.stream("raw_order_items", pace.files_per_batch)

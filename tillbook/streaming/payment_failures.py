@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.cleaning.tables import distinct_payments
 from tillbook.functions.numbers import as_doubles, percent
 from tillbook.incremental.changes import signed, totals_after, with_replaced
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_filter, lookup
 from tillbook.plans.shop import DerivedShop
 from tillbook.reports.payments import FAILED
 from tillbook.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, schema_of
@@ -61,7 +61,8 @@ def stream_payment_failures(
     (weeks,) = fixed_lookups(table, order_weeks=shop.clean_orders.select("order_id", monday))
 
     def add_payments(batch: DataFrame, version: int) -> None:
-        dated = lookup(distinct_payments(batch), weeks, "order_id", "left")
+        paid_weeks = key_filter(batch, "order_id")(weeks)
+        dated = lookup(distinct_payments(batch), paid_weeks, "order_id", "left")
         changes = keep_earliest(payments, version, dated)
         rates = totals_after(table, version, payment_increments(signed(changes))).withColumn(
             "failed_rate_pct", percent("failed_transactions", "total_transactions")
