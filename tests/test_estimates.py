@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.compare import ask_duckdb, assert_same_rows
-from tillbook.expected import expected_sql, with_inputs
+from tillbook.expected import expected_sql
 from tillbook.plans.queries import approx_rfm_scores
 from tillbook.reports.queries import approx_active_customers, approx_customer_value_percentiles
 
@@ -40,18 +40,14 @@ def test_percentiles_are_values_near_their_positions(spark, shop):
 
 def test_active_customers_are_within_five_percent(spark, shop):
     data_dir, warehouse = shop
-    exact = """
-        SELECT coalesce(year_month, '(all)') AS m, coalesce(place, '(all)') AS s,
-            count(*) AS orders, count(DISTINCT customer_id) AS buyers
-        FROM (SELECT *, coalesce(state, '(none)') AS place FROM dated_sales)
-        GROUP BY CUBE (year_month, place) HAVING count(*) > 0"""
-    truth = {(c["m"], c["s"]): c for c in ask_duckdb(data_dir, with_inputs(exact)).to_pylist()}
+    exact = ask_duckdb(data_dir, expected_sql("exact_active_customers")).to_pylist()
+    truth = {(cell["year_month"], cell["state"]): cell for cell in exact}
     estimates = approx_active_customers(spark, warehouse).collect()
     assert sorted(row[:2] for row in estimates) == sorted(truth)
     for row in estimates:
         cell = truth[row[:2]]
         assert row.orders == cell["orders"]
-        assert abs(row.customers_estimate - cell["buyers"]) <= 0.05 * cell["buyers"]
+        assert abs(row.customers_estimate - cell["customers"]) <= 0.05 * cell["customers"]
 
 
 def test_sketched_scores_cut_near_the_quintiles_and_treat_equals_alike(spark, shop):

@@ -6,29 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.shops import frame, values
-from tillbook.expected import expected_sql, with_inputs
+from tillbook.expected import expected_sql
 from tillbook.models import churn, queries
 from tillbook.models.clusters import cluster_customers
 from tillbook.plans.shop import open_shop
 from tillbook.segments.rfm import MEASURES, SEGMENTS
 
-CHURN_EXAMPLES = """
-    SELECT
-        customer_id,
-        (cutoff + 1 - max(order_date))::INT AS recency,
-        count(*) AS frequency,
-        sum(revenue)::DECIMAL(18, 2) AS monetary,
-        (max(order_date) - min(order_date))::INT AS tenure_days,
-        max(latest) <= cutoff AS churned,
-        customer_id % 5 = 0 AS holdout
-    FROM (
-        SELECT *, max(order_date) OVER () - 180 AS cutoff,
-            max(order_date) OVER (PARTITION BY customer_id) AS latest
-        FROM dated_sales
-    )
-    WHERE order_date <= cutoff
-    GROUP BY customer_id, cutoff"""
-
 
 @pytest.fixture(scope="module")
 def warehouse(refreshed, sample_dir):
@@ -119,7 +102,7 @@ def test_crosstab_columns_add_up_to_the_segments(spark, warehouse):
 
 def test_churn_model_ranks_and_calibrates_on_the_holdout(spark, warehouse, sample_dir):
     scores = queries.churn_scores(spark, warehouse)
-    examples = ask_duckdb(sample_dir, with_inputs(CHURN_EXAMPLES))
+    examples = ask_duckdb(sample_dir, expected_sql("churn_examples"))
     assert_same_rows(scores.drop("churn_probability"), examples)
 
     holdout = scores.where("holdout").toPandas()
@@ -138,7 +121,7 @@ def test_churn_model_ranks_and_calibrates_on_the_holdout(spark, warehouse, sampl
 
 def test_holdout_outcomes_do_not_reach_the_model(spark, refreshed, odd_dir):
     examples = churn.churn_examples(refreshed(odd_dir).warehouse.read("orders_enriched"))
-    assert_same_rows(examples, ask_duckdb(odd_dir, with_inputs(CHURN_EXAMPLES)))
+    assert_same_rows(examples, ask_duckdb(odd_dir, expected_sql("churn_examples")))
     flipped = examples.withColumn("churned", F.col("churned") != F.col("holdout"))
     honest, tampered = (
         values(churn.score_churn(rows), "customer_id", "churn_probability")

@@ -29,8 +29,10 @@ class Bands:
         return F.array_position(F.lit([*self.upper_ends, self.last]), label)
 
 
+# Days from ordering to delivery.
 DELIVERY_BANDS = Bands({"0-3 days": 3, "4-5 days": 5, "6-7 days": 7, "8-10 days": 10}, "10+ days")
 
+# A line's discount as a fraction of its price.
 DISCOUNT_BANDS = Bands(
     {
         "0% (no discount)": 0,
@@ -41,6 +43,7 @@ DISCOUNT_BANDS = Bands(
     "30%+",
 )
 
+# A customer's lifetime revenue; the labels sort in order.
 SPEND_BANDS = Bands(
     {"1. Under 5K": 5_000, "2. 5K - 20K": 20_000, "3. 20K - 50K": 50_000, "4. 50K - 150K": 150_000},
     "5. 150K+",

@@ -2,10 +2,13 @@
 SELECT *, percent_of(profit, revenue) AS profit_margin_pct
 FROM (
     SELECT
-        elt(
-            least(ceil(discount * 10), 4)::INT + 1,
-            '0% (no discount)', '1-10%', '11-20%', '21-30%', '30%+'
-        ) AS discount_band,
+        CASE
+            WHEN discount = 0 THEN '0% (no discount)'
+            WHEN discount <= 0.10 THEN '1-10%'
+            WHEN discount <= 0.20 THEN '11-20%'
+            WHEN discount <= 0.30 THEN '21-30%'
+            ELSE '30%+'
+        END AS discount_band,
         count(*) AS line_items,
         sum(revenue) AS revenue,
         sum(profit) AS profit

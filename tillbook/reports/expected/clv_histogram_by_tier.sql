@@ -7,8 +7,8 @@ WITH bins AS (
 SELECT
     clv_tier,
     bin,
-    low + (high - low) * (bin - 1) / 20 AS lower_edge,
-    low + (high - low) * bin / 20 AS upper_edge,
+    (low * 20 + (high - low) * (bin - 1)) / 20 AS lower_edge,
+    (low * 20 + (high - low) * bin) / 20 AS upper_edge,
     count(*) FILTER (
         (clv - low) * 20 >= (high - low) * (bin - 1)
         AND ((clv - low) * 20 < (high - low) * bin OR bin = 20)

@@ -16,8 +16,8 @@ bins AS (
 SELECT
     metric,
     bin,
-    low + (high - low) * (bin - 1) / 50 AS lower_edge,
-    low + (high - low) * bin / 50 AS upper_edge,
+    (low * 50 + (high - low) * (bin - 1)) / 50 AS lower_edge,
+    (low * 50 + (high - low) * bin) / 50 AS upper_edge,
     count(*) FILTER (
         (amount - low) * 50 >= (high - low) * (bin - 1)
         AND ((amount - low) * 50 < (high - low) * bin OR bin = 50)
