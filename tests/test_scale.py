@@ -1,7 +1,9 @@
 """Plans keep the properties that let them scale: hot keys are split and unused work is dropped."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import MEDIAN, quantiles
 from tillbook.plans import queries as tables
 from tillbook.reports import queries as reports
-from tillbook.session import shared_folder
+from tillbook.session import checkpoint, shared_folder
 
 ROWS = 300_000
 
@@ -110,6 +112,16 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark, odd_dir, quer
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(query(spark, odd_dir)))
 
 
+def test_checkpoints_are_files_in_the_shared_folder(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    own_folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(own_folder.glob("rdd-*"))
+    rows = checkpoint(spark.range(10))
+    assert own_folder.is_relative_to(folder)
+    assert set(own_folder.glob("rdd-*")) - before
+    assert rows.count() == 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TillbookError, match="spark.checkpoint.dir"):

@@ -52,9 +52,9 @@ def test_missing_exports_and_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"payment_id": [1]}), tmp_path / "raw_payments.parquet")
     exports = Exports(spark, str(tmp_path))
     with pytest.raises(MissingColumnsError, match="order_status"):
-        exports.read_checked("raw_orders")
+        exports.read("raw_orders")
     with pytest.raises(MissingColumnsError, match="payment_amount"):
-        exports.read_checked("raw_payments")
+        exports.read("raw_payments")
     with pytest.raises(MissingTableError, match="raw_reviews"):
         exports.read("raw_reviews")
 

@@ -69,3 +69,11 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatc
 def test_csv_files_can_be_streamed(spark, odd_dir, tmp_path):
     write_csv(Exports(spark, odd_dir).read("order_updates"), f"{tmp_path}/order_updates.csv")
     assert_caught_up(stream_order_state(spark, str(tmp_path)), stream_order_state, odd_dir)
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "order_updates.parquet").mkdir()
+    assert stream_order_state(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    add_file(tmp_path, "order_updates", odd_exports(seed=2)["order_updates"])
+    states = stream_order_state(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_caught_up(states, stream_order_state, str(tmp_path))

@@ -85,7 +85,7 @@ def _merge(shop: DerivedShop, warehouse: Warehouse) -> KeyedTable:
         exported = shop.clean_orders.withColumn("change_type", F.lit("unchanged"))
         orders.upsert(AS_EXPORTED, exported.to(CURRENT_ORDERS))
 
-    updates = shop.exports.read_checked("order_updates")
+    updates = shop.exports.read("order_updates")
     originals = key_filter(updates, "order_id")(orders.changes(AS_EXPORTED))
     offers = _compared(winning_versions(updates, shop.clean_customers), originals)
     newer = F.isnull("replaced.update_id") | (version_order() > version_order("replaced."))

@@ -13,7 +13,7 @@ def ingest_signup_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store well-formed lines in `signups` and the rest in `signups_quarantine`; list both."""
-    lines = Exports(spark, input_dir).read_checked("signup_csv_lines")
+    lines = Exports(spark, input_dir).read("signup_csv_lines")
     warehouse = Warehouse.at(spark, output_dir)
     accepted = warehouse.write("signups", accepted_records(lines))
     quarantined = warehouse.write("signups_quarantine", malformed_lines(lines))

@@ -4,7 +4,7 @@ Reports are written against `Shop` and give the same rows on both. Deriving suit
 question on fresh exports; after a refresh, the warehouse spares every report the cleaning.
 """
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +94,7 @@ class DerivedShop(Shop):
 
     def __init__(self, exports: Exports):
         self.exports = exports
+        self._raw = cache(lambda table: exports.read(f"raw_{table}"))
 
     def cleaning(self, table: str) -> Cleaning:
         """The cleaning of one of the seven exports against the derived parent tables."""
@@ -190,12 +191,9 @@ class DerivedShop(Shop):
     def _fulfilled_orders(self) -> DataFrame:
         return order_features.with_fulfilment(self._priced_orders, self.payments, self.shipments)
 
-    def _raw(self, table: str) -> DataFrame:
-        return self.exports.read(f"raw_{table}")
-
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The shop in `data_dir`, which holds either a refreshed warehouse or raw exports."""
+    """The stored tables if `data_dir` holds a warehouse, and otherwise those of its exports."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has("clean_customers"):
         return StoredShop(warehouse)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
@@ -9,34 +10,31 @@ from tillbook.errors import MissingTableError, require_columns
 from tillbook.sources import csv_files
 from tillbook.sources.files import exists
 
-FORMATS = ("parquet", "csv")
-
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder that holds each export as `<name>.parquet` or `<name>.csv`, file or folder."""
+    """A folder that holds each export as `<name>.parquet` or `<name>.csv`, file or folder.
+
+    Reading fails if an export or one of its declared columns is missing.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """All rows of an export. Fails if it is missing."""
-        schema, file_format = schemas.EXPORTS[name], self._format(name)
+        """All rows of an export."""
+        schema, file_format = schemas.EXPORTS[name], self._find(name)
         path = f"{self.folder}/{name}.{file_format}"
         if file_format == "csv":
             return csv_files.read_csv(self.spark, path, schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def read_checked(self, name: str) -> DataFrame:
-        """Like `read`, but fails if Parquet files lack a column, which would read as nulls."""
-        if self._format(name) == "parquet":
-            found = self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
-            require_columns(name, found, schemas.EXPORTS[name].names)
-        return self.read(name)
-
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """An export as a stream of the files that are there and those that are added later."""
-        schema, file_format = schemas.EXPORTS[name], self._format(name)
+        """An export as a stream of the files that are there and those that are added later.
+
+        CSV files must have exactly the declared columns, in order.
+        """
+        schema, file_format = schemas.EXPORTS[name], self._find(name)
         # A file stream takes a folder or a pattern; the braces make a single file a pattern.
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -44,8 +42,22 @@ class Exports:
             reader = reader.options(**csv_files.READ_OPTIONS)
         return reader.format(file_format).schema(schema).load(pattern)
 
-    def _format(self, name: str) -> str:
-        for file_format in FORMATS:
-            if exists(self.spark, f"{self.folder}/{name}.{file_format}"):
-                return file_format
+    def _find(self, name: str) -> str:
+        """The format in which the folder holds an export."""
+        if exists(self.spark, f"{self.folder}/{name}.parquet"):
+            self._check_parquet_columns(name)
+            return "parquet"
+        if exists(self.spark, f"{self.folder}/{name}.csv"):
+            return "csv"
         raise MissingTableError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+
+    def _check_parquet_columns(self, name: str) -> None:
+        """Spark would read a declared column that the files lack as nulls."""
+        try:
+            found = self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
+        except AnalysisException as error:
+            no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if no_files_yet:
+                return
+            raise
+        require_columns(name, found, schemas.EXPORTS[name].names)

@@ -17,6 +17,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, fixed_lookups, keep_earliest, run_stream
 
 ORDER = schema_of(order_id=LONG, customer_id=LONG, order_date=DATE, delivery_date=DATE)
+# An order of an unknown customer is stored too, because it still beats its later copies.
 ORDERS = with_replaced(schema_of(*ORDER, known=BOOLEAN, export_row=LONG))
 SHIPMENTS = with_replaced(
     schema_of(shipping_id=LONG, order_id=LONG, shipping_method=TEXT, export_row=LONG)

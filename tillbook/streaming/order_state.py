@@ -12,11 +12,19 @@ from tillbook.streaming.runner import Pace, run_stream
 
 STATE = ("update_id", "customer_id", "order_date", "order_status", "shipping_date", "delivery_date")
 
+SALTS = 64
+
 
 def order_states(updates: DataFrame) -> DataFrame:
-    """Per order, its number of versions and the latest one. A repeated message counts once."""
+    """Per order, its number of versions and the latest one. A repeated message counts once.
+
+    A stream drops repeats only after its shuffle, so a flood of one message is first thinned out
+    by many tasks under a salt.
+    """
     return (
         standardise_orders(updates)
+        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .dropDuplicates(["update_id", "salt"])
         .dropDuplicates(["update_id"])
         .groupBy("order_id")
         .agg(
