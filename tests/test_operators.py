@@ -43,10 +43,10 @@ def test_null_and_dangling_keys_are_unknown(spark):
 
 
 @pytest.mark.parametrize(
-    "keys, limit, kept", [([2, 5, 5, None], 9, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 9, [])]
+    "keys, limit, kept", [([2, 5, 5, None], 999, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 9, [])]
 )
 def test_key_filter_keeps_at_least_the_batch_keys(spark, monkeypatch, keys, limit, kept):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     narrow = joins.key_filter(frame(spark, "id long", [(key,) for key in keys]), "id")
     assert sorted(row.id for row in narrow(spark.range(9)).collect()) == kept
 

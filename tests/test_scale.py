@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tillbook.errors import TillbookError
 from tillbook.features.orders import order_timeline
 from tillbook.operators.dedupe import first_per_key
@@ -15,6 +16,7 @@ from tillbook.operators.impute import fill_with_group_median
 from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import MEDIAN, quantiles
 from tillbook.plans import queries as tables
+from tillbook.plans.shop import open_shop
 from tillbook.reports import queries as reports
 from tillbook.session import checkpoint, shared_folder
 
@@ -70,6 +72,16 @@ def test_one_customers_orders_of_one_day_are_numbered_by_many_tasks(hot_rows):
     assert largest_share(order_timeline(orders)) < 0.1
 
 
+def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    with_broadcast = open_shop(spark, odd_dir).lines
+    monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    with_shuffle = open_shop(spark, odd_dir).lines
+    assert "BroadcastExchange" in plan_of(with_broadcast)
+    assert "BroadcastExchange" not in plan_of(with_shuffle)
+    assert_same_rows(with_broadcast, with_shuffle)
+
+
 def test_quantiles_read_their_input_once(hot_rows):
     medians = quantiles(hot_rows, "amount", {"median": MEDIAN}, "key")
     medians.collect()

@@ -15,8 +15,9 @@ from tillbook.functions.numbers import cents, clip
 from tillbook.functions.text import standard_label, trimmed
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.impute import fill_with_group_median, median_amounts, median_of
-from tillbook.operators.joins import flag_known, lookup
+from tillbook.operators.joins import broadcast_if_small, flag_known, lookup
 from tillbook.schemas import FRACTION, MONEY
+from tillbook.session import checkpoint
 
 # Plausible ranges, both ends included.
 AGE_RANGE = (13, 100)
@@ -136,14 +137,20 @@ def bounded_discount() -> Column:
     return F.least(F.greatest("discount", lowest), highest)
 
 
-def repair_order_items(raw: DataFrame, products: DataFrame) -> DataFrame:
+def price_catalogue(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product id with the median price of its lines; `listed` marks those in `products`.
+
+    The medians ride along with the catalogue, so the lines are joined by product only once.
+    """
+    medians = median_amounts(raw_lines.where(has_possible_quantity()), "unit_price", "product_id")
+    return products.withColumn("listed", F.lit(True)).join(medians, "product_id", "full")
+
+
+def repair_order_items(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every raw line with its price filled, its discount bounded and its product's columns.
 
-    `usable` marks the lines that are clean if their order is known. Median prices ride along
-    with the catalogue, so the largest table is joined by product only once.
+    `usable` marks the lines that are clean if their order is known.
     """
-    medians = median_amounts(raw.where(has_possible_quantity()), "unit_price", by="product_id")
-    catalogue = products.withColumn("listed", F.lit(True)).join(medians, "product_id", "full")
     price = F.coalesce("unit_price", "median_amount")
     usable = has_possible_quantity() & price.isNotNull() & F.col("listed")
     return lookup(raw, catalogue, "product_id", "left").withColumns(
@@ -158,7 +165,8 @@ def repair_order_items(raw: DataFrame, products: DataFrame) -> DataFrame:
 
 def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> Cleaning:
     """The lines with a possible quantity, a price, a known order and a known product."""
-    repaired = repair_order_items(raw, products.select("product_id"))
+    catalogue = checkpoint(price_catalogue(raw, products.select("product_id")))
+    repaired = repair_order_items(raw, broadcast_if_small(catalogue))
     lines = flag_known(repaired, orders, "order_id", "known_order")
     possible = has_possible_quantity()
     keep = F.col("usable") & F.col("known_order")

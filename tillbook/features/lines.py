@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.numbers import cents, ratio
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import broadcast_if_small, lookup
 
 
 def profit_margin() -> Column:
@@ -30,5 +30,6 @@ def price_lines(lines: DataFrame) -> DataFrame:
 
 def enrich_lines(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean line with its product's attributes and its economics."""
-    priced = price_lines(lookup(order_items, products, "product_id", "left"))
+    attributes = broadcast_if_small(products.drop("product_name"))
+    priced = price_lines(lookup(order_items, attributes, "product_id", "left"))
     return priced.select(*schemas.ORDER_ITEMS_ENRICHED.names)

@@ -23,8 +23,8 @@ def _column(value: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """Round an amount to cents."""
-    return F.round(amount, 2).cast(MONEY)
+    """Round a decimal amount to cents."""
+    return _column(amount).cast(MONEY)
 
 
 def total(value: Column | str) -> Column:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 ALL_PARTITIONS = 2**31 - 1
 
-# This many 64-bit keys take less than 100 MB as a broadcast hash table.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most that is broadcast by hand, and what a row and a value take in a broadcast hash table.
+MAX_BROADCAST_BYTES = 100 * 2**20
+BYTES_PER_ROW = 40
+BYTES_PER_VALUE = 12
 
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -28,6 +30,19 @@ def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Data
     return lookup(rows, marked, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Mark `rows` for broadcast if they, or a cheaper `bound` on them, are measured to be small.
+
+    Left to itself, Spark learns the size of a derived table only after it has shuffled the large
+    side of the join.
+    """
+    measured = rows if bound is None else bound
+    texts = [F.sum(F.octet_length(name)) for name, kind in measured.dtypes if kind == "string"]
+    count, *text_bytes = measured.agg(F.count("*"), *texts).first()
+    small = _fits_broadcast(measured, count, sum(size or 0 for size in text_bytes))
+    return F.broadcast(rows) if small else rows
+
+
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares a large table the shuffle before it is joined to a small `batch`.
 
@@ -39,7 +54,7 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
     def narrow(table: DataFrame) -> DataFrame:
         in_range = table.where(F.col(key).between(lowest, highest))
-        if count > MAX_BROADCAST_KEYS:
+        if not _fits_broadcast(keys, count):
             return in_range
         return in_range.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
 
@@ -57,6 +72,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _fits_broadcast(rows: DataFrame, count: int, text_bytes: int = 0) -> bool:
+    disabled = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    size = count * (BYTES_PER_ROW + BYTES_PER_VALUE * len(rows.columns)) + text_bytes
+    return not disabled and size <= MAX_BROADCAST_BYTES
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to no fewer partitions moves no data, but Spark no longer relies on the layout."""
     return rows.coalesce(ALL_PARTITIONS)
