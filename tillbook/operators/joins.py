@@ -12,9 +12,13 @@ ALL_PARTITIONS = 2**31 - 1
 MAX_BROADCAST_BYTES = 100 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 12
+# Nested values are measured as JSON, which is at most this many times as compact.
+BYTES_PER_JSON_BYTE = 4
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, parents: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows` to `parents`, which hold each key once, however often a key occurs in `rows`.
 
     Spark broadcasts `parents` if it finds them small. Otherwise adaptive execution spreads a hot
@@ -37,8 +41,13 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataF
     side of the join.
     """
     measured = rows if bound is None else bound
-    texts = [F.sum(F.octet_length(name)) for name, kind in measured.dtypes if kind == "string"]
-    count, *text_bytes = measured.agg(F.count("*"), *texts).first()
+    texts = [F.col(name) for name, kind in measured.dtypes if kind in ("string", "binary")]
+    sizes = [F.octet_length(text) for text in texts] + [
+        BYTES_PER_JSON_BYTE * F.octet_length(F.to_json(name)).cast("long")
+        for name, kind in measured.dtypes
+        if kind.startswith(("array", "map", "struct"))
+    ]
+    count, *text_bytes = measured.agg(F.count("*"), *map(F.sum, sizes)).first()
     small = _fits_broadcast(measured, count, sum(size or 0 for size in text_bytes))
     return F.broadcast(rows) if small else rows
 
