@@ -35,7 +35,7 @@ ODD_ROWS = [
     (None, prose(6, 40)),
     (None, prose(8, 40)),
     (None, None),
-    (-(2**62), "😀 Étude\N{NO-BREAK SPACE}ΟΔΟΣ 語\0x\N{LOWER ONE EIGHTH BLOCK}y <|endoftext|> ~"),
+    (-(2**62), "😀 Étude\N{NO-BREAK SPACE}ΟΔΟΣ 語\0x\N{LOWER ONE EIGHTH BLOCK}y<|endoftext|>~"),
     (2**62, "it's J\N{COMBINING CARON} e\N{COMBINING ACUTE ACCENT}, a.'s 3.14...\x85z\x1c!"),
     (9, prose(9, 12_000)),
     (10, "a" * 20_000),

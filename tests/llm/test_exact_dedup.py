@@ -20,7 +20,8 @@ ROWS = [
 
 def by_sql(documents):
     with duckdb.connect() as connection:
-        return connection.register("documents", documents.toArrow()).sql(EXACT_COPIES_SQL).to_arrow_table()
+        connection.register("documents", documents.toArrow())
+        return connection.sql(EXACT_COPIES_SQL).to_arrow_table()
 
 
 def test_the_report_agrees_with_its_sql(spark, sample_dir):

@@ -27,7 +27,7 @@ def plain_ppm(training, order):
     def probability(event):
         escaped, excluded = 1, set()
         for counts in filter(None, (trie.get(event[skip:-1]) for skip in range(order + 1))):
-            mass = sum(count for byte, count in counts.items() if byte not in excluded) + len(counts)
+            mass = sum(counts[byte] for byte in counts.keys() - excluded) + len(counts)
             if event[-1] in counts:
                 return escaped * counts[event[-1]] / mass
             escaped *= len(counts) / mass

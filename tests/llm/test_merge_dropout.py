@@ -21,6 +21,7 @@ from tillbook.llm.merge_dropout import (
 from tillbook.llm.queries import dropout_pieces
 from tillbook.llm.tokens import tokenizer_path
 
+ANY_TEXT = st.text() | st.text(f"ab {SPACE_MARK}\n")
 LONG_RUNS = ["the" * 60, " " * 150 + "x", "a" * 97, "=" * 96, "internationalisation" * 8]
 
 
@@ -69,7 +70,7 @@ def test_the_asked_share_of_merges_is_skipped():
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text() | st.text(f"ab {SPACE_MARK}\n"), min_size=1), dropout=st.floats(0, 1))
+@given(texts=st.lists(ANY_TEXT, min_size=1), dropout=st.floats(0, 1))
 def test_any_text_decodes_to_itself(model, texts, dropout):
     assert model.decode(model.encode(texts, np.arange(len(texts)), dropout)).to_pylist() == texts
 
@@ -93,7 +94,8 @@ def test_only_the_seed_varies_the_ids_of_odd_rows(spark):
 def test_odd_ids_decode_to_something(spark, library):
     rows = [(1, None), (2, [1, None, *library.encode("fine"), 2]), (3, [-1, 10**6, 258])]
     decoded = decode_pieces(frame(spark, "doc_id long, ids array<int>", rows))
-    assert values(decoded, "doc_id", "text") == {1: "", 2: "fine", 3: "\N{REPLACEMENT CHARACTER}" * 3}
+    unreadable = "\N{REPLACEMENT CHARACTER}" * 3
+    assert values(decoded, "doc_id", "text") == {1: "", 2: "fine", 3: unreadable}
 
 
 def test_no_rows_give_no_rows(spark):

@@ -32,7 +32,8 @@ def compared(spark):
     ]
     for _ in range(300):
         pairs.append([numbered(chance.sample(range(40), chance.randrange(40))) for _ in "ab"])
-    versions = frame(spark, "id int, text string, new string", [(n, *p) for n, p in enumerate(pairs)])
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    versions = frame(spark, "id int, text string, new string", rows)
     return compare_versions(versions, ["new"]).orderBy("id").collect()
 
 

@@ -80,8 +80,8 @@ def plain_term_spans(texts, policy):
 
 def test_identifiers_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
-    pieces = [*"a1@.-+ ()😀\n", "0", "255", "256", "0007", "x@y.test", "1.2.3.4", "+1 (555) 010-9999"]
-    pieces += ["4111 1111 1111 1111", "+4111111111111111", "000000000000"]
+    pieces = [*"a1@.-+ ()😀\n", "0", "255", "256", "0007", "x@y.test", "1.2.3.4"]
+    pieces += ["+1 (555) 010-9999", "4111 1111 1111 1111", "+4111111111111111", "000000000000"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
     texts += ["7" * 3000, "a@b" + ".c" * 20_000, "1 " * 3000, "é x@y.test 1.1.1.1" * 3000]
     found = corpus(spark, texts).select("doc_id", find_identifiers(F.col("text")).alias("spans"))

@@ -13,7 +13,8 @@ from tillbook.llm import char_cnn
 from tillbook.llm.secret_scan import label_by_rules, scan_for_secrets, train_secret_detector
 
 FINDINGS = "before string, value string, after string, is_secret boolean"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = rf"""(?ai){KEYWORD}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [
     ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),

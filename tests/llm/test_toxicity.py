@@ -54,7 +54,8 @@ def test_ratios_are_those_of_naive_bayes(spark):
     for text, label in examples:
         counts[label].update(set(toxicity.ngram_hashes(text).tolist()))
     clean, toxic = (of.total() / (counts[0].total() + counts[1].total()) for of in counts)
-    hashes, ratios = toxicity.log_count_ratios(frame(spark, "text string, label int", examples), 200)
+    labelled = frame(spark, "text string, label int", examples)
+    hashes, ratios = toxicity.log_count_ratios(labelled, 200)
     assert set(toxicity.ngram_hashes("snarkwit")) <= set(hashes)
     assert ratios.tolist() == pytest.approx(
         [math.log((counts[1][h] / toxic + 2) / (counts[0][h] / clean + 2)) for h in hashes]

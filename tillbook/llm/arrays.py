@@ -58,7 +58,7 @@ def blocks_of(text: Column) -> Column:
 
 
 def excerpt(blocks: Column, start: Column, end: Column) -> Column:
-    """Code points `start` to `end` of a text, without walking from its beginning as `substr` does."""
+    """Code points `start` to `end` of a text; `substr` would walk there from its beginning."""
     skipped, length = start % BLOCK_CHARS, F.greatest(end - start, F.lit(0))
     first, more = (F.floor(n / BLOCK_CHARS).cast("int") for n in (start, skipped + length))
     return F.substr(F.array_join(F.slice(blocks, first + 1, more + 1), ""), skipped + 1, length)

@@ -1,4 +1,4 @@
-"""Finding what identifies a person directly: emails, IP addresses, cards, phones and given names."""
+"""Finding what identifies a person directly: emails, IP addresses, cards, phones and names."""
 
 import operator
 import re

@@ -226,7 +226,7 @@ class PieceModel:
 
 
 def _share_model(spark: SparkSession, path: str | None) -> Broadcast:
-    """Check a model file, by default `DEFAULT_FILE` in `TOKENIZER_DIR`, and send it to the tasks."""
+    """Check a model file, by default `DEFAULT_FILE` in `TOKENIZER_DIR`, and send it to tasks."""
     serialised = Path(path or tokenizer_path(DEFAULT_FILE)).read_bytes()
     _model(serialised)
     return spark.sparkContext.broadcast(serialised)

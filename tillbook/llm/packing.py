@@ -25,10 +25,11 @@ CAPACITY = 4096
 
 
 def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = CAPACITY) -> DataFrame:
-    """Encode every row and cut it every `capacity` ids: `doc_id`, `piece`, `start`, `length`, `ids`.
+    """Encode all rows, cut every `capacity` ids: `doc_id`, `piece`, `start`, `length`, `ids`.
 
     `ids` are little-endian unsigned 32-bit numbers. A null or empty text is one piece with only the
-    end id. Rows with a null or repeated `doc_id` get pieces of their own; other columns are ignored.
+    end id. Rows with a null or repeated `doc_id` get pieces of their own, other columns are
+    ignored, and no rows give no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -47,7 +47,7 @@ def train_ppm(documents: DataFrame, order: int = 5, head_size: int = 1_000_000)
 
 
 def bytes_in_context(texts: pa.Array, order: int) -> pa.ListArray:
-    """For each byte of a text and for its end: the `order` bytes before it and itself, as a number."""
+    """Each byte of a text, and its end, packed into a number with the `order` bytes before it."""
     padded = [BOUNDARY * 7 + text + BOUNDARY for text in texts.cast(pa.binary()).to_pylist()]
     windows = [np.ndarray(len(text) - 7, ">i8", text, strides=1) for text in padded]
     keys = np.concatenate(windows, dtype=np.int64) & (ALPHABET ** (order + 1) - 1)

@@ -28,7 +28,7 @@ RULES = {
 LEARNED = "learned"
 KINDS = (*RULES, LEARNED)
 
-# A candidate is a long token that is no plain word: it has a digit or a capital after a small letter.
+# A candidate is a long token unlike a word: it has a digit, or a capital after a small letter.
 TOKEN = re.compile(r"[\w+/-][\w+/.-]{10,}[\w+/-]=*", re.ASCII)
 UNLIKE_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
 
@@ -52,8 +52,8 @@ def train_secret_detector(
 ) -> Detector:
     """Fit the network on findings: a `value`, the text `before` and `after` it, and `is_secret`.
 
-    It sees at most `max_examples` windows of 96 characters. Repeated findings count once, unlabelled
-    ones not at all, and null texts are empty. Without both classes it adds nothing to the rules.
+    It sees at most `max_examples` windows of 96 characters. Repeated findings count once and
+    unlabelled ones not at all; null texts are empty. Without both classes it finds nothing.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -77,8 +77,8 @@ def scan_for_secrets(documents: DataFrame, detector: Detector) -> DataFrame:
     """`doc_id` and `spans` for every row: `kind`, `start`, `end` and the network's `probability`.
 
     Spans come by start, then in the order of `KINDS`. A long candidate is read whole and judged by
-    its likeliest stretch. Null and empty texts have no spans, repeated rows and null ids are scanned
-    like any other, other columns are ignored, and no rows give no rows.
+    its likeliest stretch. Null and empty texts have no spans, repeated rows and null ids are
+    scanned like any other, other columns are ignored, and no rows give no rows.
     """
 
     def judge(text: str, candidates: list[Span]) -> Iterator[tuple]:

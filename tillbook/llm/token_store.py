@@ -4,7 +4,7 @@ A short document has too little history to compress well, which the dictionary m
 every document is a frame of its own, one of them can be read without touching its neighbours.
 
     dictionary.zstd   trained on serialised id arrays
-    shards/*.bin      frames in ascending `doc_id`, then an `INDEX_ENTRY` for each, then the `FOOTER`
+    shards/*.bin      frames by ascending `doc_id`, an `INDEX_ENTRY` for each, and the `FOOTER`
     manifest/         Parquet, one row per shard; written last, so it names only finished files
 
 Every attempt of a task writes under a name of its own. What a lost executor leaves behind is
