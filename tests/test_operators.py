@@ -118,12 +118,32 @@ def test_tilings_agree_with_a_full_sort(spark, many_partitions, tile_ends, count
     chance = random.Random(count)
     rows = [(key, chance.choice([1, 1, 1, 2, 9]), chance.randint(-99, 99)) for key in range(count)]
     table = frame(spark, "key long, few long, many int", rows)
-    tilings = ranking.find_tilings(table, ["few", "many"], "key", 5, tile_ends)
-    for measure, tiling in tilings.items():
-        scored = table.select(measure, "key", tiling.by_rank()).collect()
+    for measure in ("few", "many"):
+        tile = ranking.tile_by_rank(table, measure, "key", 5, tile_ends)
+        scored = table.select(measure, "key", tile).collect()
         assert [row[2] for row in sorted(scored)] == tiles_of_ranks(tile_ends(count, 5), count)
 
 
+def test_each_group_has_its_own_tiles(spark, many_partitions):
+    chance = random.Random(5)
+    sizes = {1: 300, 2: 1, 4: 12}
+    rows = [(g, chance.randint(-9, 9) * g, key) for g, size in sizes.items() for key in range(size)]
+    table = frame(spark, "g int, days int, key long", rows)
+    by_rank = ranking.tile_by_rank(table, "days", "key", 5, group="g")
+    by_value = ranking.tile_by_value(table, "days", 5, group="g")
+    scored = sorted(table.select("*", by_rank, by_value).collect())
+    lowest = {}
+    for group, days, _, tile, shared_tile in scored:
+        assert shared_tile == lowest.setdefault((group, days), tile)
+    expected = (tiles_of_ranks(ranking.quantile_ends(size, 5), size) for size in sizes.values())
+    assert [row[3] for row in scored] == sum(expected, [])
+
+
+def test_running_totals_carry_across_partitions(spark, many_partitions):
+    totals = ranking.running_total(spark.range(3000, numPartitions=5), ["id"], "id", "total")
+    assert values(totals, "id", "total") == {n: n * (n + 1) // 2 for n in range(3000)}
+
+
 def test_ties_stay_only_when_asked_for(spark):
     rows = frame(spark, "g int, v int", [(1, 9), (1, 5), (1, 5), (1, 1), (None, 2)])
     assert ranking.top_per_group(rows, 2, "g", F.desc("v")).count() == 3

@@ -4,47 +4,44 @@ A window without partitions sorts everything in one task. These operators sort i
 size instead, or cut a list down to its leaders before they number it.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain, zip_longest
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpoint, run_together
+from tillbook.session import checkpoint
 
 # `monotonically_increasing_id` keeps a row's index within its partition in this many low bits.
 INDEX_BITS = 33
 
+# Values are counted in this many bands per factor of e, which is under 6,000 bands for longs.
+BANDS_PER_E = 64
+CELLS_PER_GROUP = 2**33
+
+TileEnds = Callable[[int, int], list[int]]
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str
 ) -> tuple[DataFrame, int]:
-    """Number all rows from 1 by `order`, which must have no ties. Also returns their count.
+    """Number all rows from 1 by `order`, which must have no ties. Also returns their count."""
+    ranges, count = _sorted_ranges(rows, order, F.lit(1))
+    number = F.col("_before") + F.col("_id") % 2**INDEX_BITS + 1
+    return ranges.withColumn(name, number).drop("_range", "_id", "_before"), count
 
-    Each range is numbered on its own and shifted by the sizes of the ranges before it. Range
-    bounds come from a sample, so a checkpoint fixes them: no retry can renumber rows.
-    """
-    ranges = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright(name, INDEX_BITS))
 
-    # One row per shuffle partition is collected and broadcast, whatever the size of the table.
-    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    firsts = accumulate(sizes.values(), initial=1)
-    shifts = [first - (index << INDEX_BITS) for index, first in zip(sizes, firsts)]
-    shift_by_range = rows.sparkSession.createDataFrame(
-        pa.table({"_range": pa.array(sizes.keys(), "int64"), "_shift": pa.array(shifts, "int64")})
-    )
-    numbered = (
-        ranges.join(F.broadcast(shift_by_range), "_range")
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop("_range", "_shift")
-    )
-    return numbered, sum(sizes.values())
+def running_total(
+    rows: DataFrame, order: Sequence[Column | str], count: str, name: str
+) -> DataFrame:
+    """Add the sum of the whole numbers `count` up to each row by `order`, which has no ties."""
+    ranges, _ = _sorted_ranges(rows, order, F.col(count))
+    total = F.col("_before") + F.sum(count).over(Window.partitionBy("_range").orderBy("_id"))
+    return ranges.withColumn(name, total).drop("_range", "_id", "_before")
 
 
 def quantile_ends(count: int, tiles: int) -> list[int]:
@@ -61,51 +58,53 @@ def equal_size_ends(count: int, tiles: int) -> list[int]:
     return [tile * size + min(tile, spare) for tile in range(1, tiles)]
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """The rows at which the tiles of one measure end. Scoring by them needs no shuffle."""
-
-    measure: str
-    key: str
-    ends: Sequence[Row]
-
-    def by_rank(self) -> Column:
-        """A row's tile from 1; equal values are told apart by their keys."""
-        value, key = F.col(self.measure), F.col(self.key)
-        return tile_after(
-            [(value > end.value) | ((value == end.value) & (key > end.key)) for end in self.ends]
-        )
-
-    def by_value(self) -> Column:
-        """A row's tile from 1; equal values share the lowest tile that any of them reaches."""
-        return tile_after([F.col(self.measure) > end.value for end in self.ends])
-
-
 def tile_after(passed: Sequence[Column]) -> Column:
     """One plus the number of cut points that a row has passed."""
     return sum((condition.cast("int") for condition in passed), F.lit(1))
 
 
-def find_tilings(
+def tile_by_rank(
     rows: DataFrame,
-    measures: Sequence[str],
+    measure: str,
     key: str,
     tiles: int,
-    tile_ends: Callable[[int, int], list[int]] = quantile_ends,
-) -> dict[str, Tiling]:
-    """Exact tile ends of several non-null measures, each sorted by value and then unique `key`.
-
-    Only the `tiles - 1` rows at the ends are collected.
+    tile_ends: TileEnds = quantile_ends,
+    group: str | None = None,
+) -> Column:
+    """A row's exact tile from 1, by a non-null measure and then by unique `key`.
+
+    Values are counted in logarithmic bands, and only the bands in which a tile ends are sorted.
+    The rows at the ends are collected, so the result needs no shuffle. With `group`, a column of
+    small numbers from 0, each group has its own tiles.
     """
+    value = F.col(measure)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * BANDS_PER_E)
+    cells = rows.select(_cell(band, group), value.alias("value"), F.col(key).alias("key"))
+    ends = _find_ends(cells, tiles, tile_ends)
+
+    sizes = dict(sorted((end.cell, end.size) for of_group in ends for end in of_group))
+    before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    ranks = [[before[end.cell] + end.rank for end in of_group] for of_group in ends]
+    ranked, _ = number_rows(cells.where(F.col("cell").isin(*sizes)), cells.columns, "rank")
+    found = {row.rank: row for row in ranked.where(F.col("rank").isin(*chain(*ranks))).collect()}
+    values, keys = (
+        _per_group([[found[rank][field] for rank in of_group] for of_group in ranks], group)
+        for field in ("value", "key")
+    )
+    return tile_after(
+        [(value > end) | ((value == end) & (F.col(key) > tie)) for end, tie in zip(values, keys)]
+    )
 
-    def find(measure: str) -> Tiling:
-        values = rows.select(F.col(measure).alias("value"), F.col(key).alias("key"))
-        ranked, count = number_rows(values, ["value", "key"], "rank")
-        ranks = tile_ends(count, tiles) if count else []
-        found = {row.rank: row for row in ranked.where(F.col("rank").isin(ranks)).collect()}
-        return Tiling(measure, key, [found[rank] for rank in ranks])
 
-    return dict(zip(measures, run_together(rows.sparkSession, find, measures)))
+def tile_by_value(rows: DataFrame, days: str, tiles: int, group: str | None = None) -> Column:
+    """A row's exact tile from 1, where equal values share the lowest that any of them reaches.
+
+    It needs only the count of each value, so the values must be few, as numbers of days are.
+    """
+    cell = _cell(F.col(days), group)
+    ends = _find_ends(rows.select(cell), tiles, quantile_ends)
+    cuts = _per_group([[end.cell for end in of_group] for of_group in ends], group)
+    return tile_after([cell > cut for cut in cuts])
 
 
 def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
@@ -125,3 +124,59 @@ def top_per_group(
     number = F.rank() if with_ties else F.row_number()
     placed = rows.withColumn("place", number.over(Window.partitionBy(by).orderBy(*order)))
     return placed.where(F.col("place") <= size)
+
+
+def _sorted_ranges(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column
+) -> tuple[DataFrame, int]:
+    """Rows with their `_range`, a rising `_id` and the weight `_before` the range; and all weight.
+
+    Range bounds come from a sample, so a checkpoint fixes them: no retry can move a row.
+    """
+    ranges = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    ).withColumn("_range", F.shiftright("_id", INDEX_BITS))
+
+    # One row per shuffle partition is collected and broadcast, whatever the size of the table.
+    weights = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
+    *before, total = accumulate(weights.values(), initial=0)
+    offsets = {"_range": pa.array(weights.keys(), "int64"), "_before": pa.array(before, "int64")}
+    by_range = rows.sparkSession.createDataFrame(pa.table(offsets))
+    return ranges.join(F.broadcast(by_range), "_range"), total
+
+
+class _End(NamedTuple):
+    """The cell in which a tile ends, its number of rows, and the end's rank among them."""
+
+    cell: int
+    size: int
+    rank: int
+
+
+def _cell(band: Column, group: str | None) -> Column:
+    """One number that sorts by group and then by band."""
+    first = (F.col(group) if group else F.lit(0)) * CELLS_PER_GROUP
+    return (first + CELLS_PER_GROUP // 2 + band).alias("cell")
+
+
+def _find_ends(cells: DataFrame, tiles: int, tile_ends: TileEnds) -> list[list[_End]]:
+    """For every group from 0 up, where its tiles end; nowhere if it has no rows."""
+    sizes = defaultdict(list)
+    for cell, size in sorted(cells.groupBy("cell").count().collect()):
+        sizes[cell // CELLS_PER_GROUP].append((cell, size))
+
+    def ends(of_group: list[tuple[int, int]]) -> Iterator[_End]:
+        *before, count = accumulate((size for _, size in of_group), initial=0)
+        for rank in tile_ends(count, tiles) if count else ():
+            at = bisect_left(before, rank) - 1
+            yield _End(*of_group[at], rank - before[at])
+
+    return [list(ends(sizes[group])) for group in range(max(sizes, default=0) + 1)]
+
+
+def _per_group(values: list[list], group: str | None) -> list[Column]:
+    """For each position in the groups' lists, the value that belongs to a row's group."""
+    index = F.col(group) if group else 0
+    return [F.lit(list(of_groups))[index] for of_groups in zip_longest(*values)]

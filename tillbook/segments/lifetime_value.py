@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.numbers import cents
 from tillbook.functions.text import nth_label
-from tillbook.operators.ranking import find_tilings
+from tillbook.operators.ranking import tile_by_rank
 
 # A customer is expected to stay half as long again as they have so far, up to three years.
 DAYS_PER_MONTH = 30
@@ -27,15 +27,17 @@ def lifetime_value() -> Column:
     return cents(spend * lifespan.cast("decimal(5,1)") / tenure)
 
 
-def estimate_lifetime_value(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each active customer's CLV and its quartile tier, ties to the lower customer id.
+def with_value_tier(buyers: DataFrame) -> DataFrame:
+    """Add each buyer's `clv` and its quartile `clv_tier`, ties to the lower customer id.
 
     `buyers` is read more than once, so pass rows that are stored or checkpointed.
     """
     valued = buyers.withColumn("clv", lifetime_value())
-    quartile = find_tilings(valued, ["clv"], "customer_id", len(TIERS))["clv"].by_rank()
-    return (
-        valued.withColumn("clv_tier", nth_label(TIERS, quartile))
-        .join(customers, "customer_id", "left")
-        .select(*schemas.CUSTOMER_LIFETIME_VALUE.names)
-    )
+    quartile = tile_by_rank(valued, "clv", "customer_id", len(TIERS))
+    return valued.withColumn("clv_tier", nth_label(TIERS, quartile))
+
+
+def estimate_lifetime_value(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each active customer's CLV and tier, with name and place."""
+    named = with_value_tier(buyers).join(customers, "customer_id", "left")
+    return named.select(*schemas.CUSTOMER_LIFETIME_VALUE.names)

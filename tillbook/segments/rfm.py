@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.numbers import as_doubles, mean, percent
 from tillbook.operators.quantiles import SKETCH_ACCURACY
-from tillbook.operators.ranking import equal_size_ends, find_tilings, tile_after
+from tillbook.operators.ranking import equal_size_ends, tile_after, tile_by_rank, tile_by_value
+from tillbook.session import run_all, run_together
 
 TILES = 5
 MEASURES = ("recency", "frequency", "monetary")
@@ -71,28 +72,37 @@ def measure_customers(buyers: DataFrame) -> DataFrame:
 
 def score_customers(buyers: DataFrame) -> DataFrame:
     """Score by exact quintiles. Equal recencies share a score; other ties go by customer id."""
-    measures = measure_customers(buyers)
-    tilings = find_tilings(measures, MEASURES, "customer_id", TILES)
-    scores = {
-        "r_score": TILES + 1 - tilings["recency"].by_value(),
-        "f_score": tilings["frequency"].by_rank(),
-        "m_score": tilings["monetary"].by_rank(),
-    }
-    return measures.withColumns(scores).withColumns(
-        {"rfm_score": F.concat_ws("", *scores), "rfm_sum": _score_sum()}
+    return _with_quintiles(measure_customers(buyers)).withColumns(
+        {"rfm_score": F.concat_ws("", "r_score", "f_score", "m_score"), "rfm_sum": _score_sum()}
+    )
+
+
+def segment_snapshots(histories: DataFrame) -> DataFrame:
+    """`customer_id`, `snapshot` and `segment`, scoring the buyers of each snapshot on their own.
+
+    Snapshots are numbered from 0. Their reference days shift all recencies alike, which changes
+    no score, so recency counts from one fixed day.
+    """
+    measures = histories.where(F.isnotnull("last_order_date")).select(
+        "customer_id",
+        "snapshot",
+        (-F.unix_date("last_order_date")).alias("recency"),
+        F.col("order_count").alias("frequency"),
+        F.col("total_revenue").alias("monetary"),
     )
+    scored = _with_quintiles(measures, "snapshot")
+    return scored.select("customer_id", "snapshot", segment_of_scores().alias("segment"))
 
 
 def score_by_equal_tiles(buyers: DataFrame) -> DataFrame:
     """Score as SQL's NTILE would, with recency counted from the latest sale itself."""
     measures = measure_customers(buyers).withColumn("recency", F.col("recency") - 1)
-    tilings = find_tilings(measures, MEASURES, "customer_id", TILES, equal_size_ends)
-    scores = {
-        "r_score": TILES + 1 - tilings["recency"].by_rank(),
-        "f_score": tilings["frequency"].by_rank(),
-        "m_score": tilings["monetary"].by_rank(),
-    }
-    return measures.withColumns(scores).withColumn("rfm_sum", _score_sum())
+
+    def tile(measure: str) -> Column:
+        return tile_by_rank(measures, measure, "customer_id", TILES, equal_size_ends)
+
+    tiles = run_together(buyers.sparkSession, tile, MEASURES)
+    return _with_scores(measures, *tiles).withColumn("rfm_sum", _score_sum())
 
 
 def score_approximately(buyers: DataFrame) -> DataFrame:
@@ -102,14 +112,8 @@ def score_approximately(buyers: DataFrame) -> DataFrame:
     cuts = measures.agg(
         *(F.percentile_approx(name, points, SKETCH_ACCURACY).alias(name) for name in MEASURES)
     ).first()
-    tile = {name: tile_after([F.col(name) > cut for cut in cuts[name] or ()]) for name in MEASURES}
-    return measures.withColumns(
-        {
-            "r_score": TILES + 1 - tile["recency"],
-            "f_score": tile["frequency"],
-            "m_score": tile["monetary"],
-        }
-    )
+    tiles = (tile_after([F.col(name) > cut for cut in cuts[name] or ()]) for name in MEASURES)
+    return _with_scores(measures, *tiles)
 
 
 def segment_of_scores() -> Column:
@@ -160,5 +164,21 @@ def summarise_segments(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_quintiles(measures: DataFrame, group: str | None = None) -> DataFrame:
+    tiles = run_all(
+        measures.sparkSession,
+        lambda: tile_by_value(measures, "recency", TILES, group),
+        lambda: tile_by_rank(measures, "frequency", "customer_id", TILES, group=group),
+        lambda: tile_by_rank(measures, "monetary", "customer_id", TILES, group=group),
+    )
+    return _with_scores(measures, *tiles)
+
+
+def _with_scores(rows: DataFrame, recency: Column, frequency: Column, spend: Column) -> DataFrame:
+    """Turn the three tiles into scores; the lowest recency is the best."""
+    scores = {"r_score": TILES + 1 - recency, "f_score": frequency, "m_score": spend}
+    return rows.withColumns(scores)
+
+
 def _score_sum() -> Column:
     return F.col("r_score") + F.col("f_score") + F.col("m_score")
