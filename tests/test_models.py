@@ -9,6 +9,7 @@ from tests.shops import frame, values
 from tillbook.expected import expected_sql
 from tillbook.models import churn, queries
 from tillbook.models.clusters import cluster_customers
+from tillbook.operators.kmeans import fit_kmeans
 from tillbook.plans.shop import open_shop
 from tillbook.segments.rfm import MEASURES, SEGMENTS
 
@@ -82,6 +83,22 @@ def test_few_distinct_points_get_a_cluster_each(spark, spends, clusters):
     assert [row.cluster for row in sorted(cluster_customers(customers).collect())] == clusters
 
 
+def test_a_fit_that_does_not_converge_says_so(spark, caplog):
+    rows = [(point, 1) for point in np.random.default_rng(1).random((200, 2)).tolist()]
+    points = frame(spark, "point array<double>, weight long", rows)
+    assert not fit_kmeans(points, 3, [42], max_iterations=1).converged
+    assert "did not converge" in caplog.text
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    chance = np.random.default_rng(2)
+    steps = chance.integers(500, size=2000)
+    scores, churned = 0.5 + steps * 1e-12, chance.random(2000) < steps / 500
+    rows = frame(spark, "p double, churned boolean", list(zip(scores.tolist(), churned.tolist())))
+    (area,) = churn.area_under_roc(rows, F.col("p"), "auc").first()
+    assert area == pytest.approx(brute_force_auc(scores, churned), abs=1e-12)
+
+
 def test_profiles_add_up_to_all_customers(spark, warehouse):
     profiles = queries.cluster_profiles(spark, warehouse).orderBy("cluster").toPandas()
     everyone = open_shop(spark, warehouse).rfm_segments.toPandas()
@@ -116,7 +133,7 @@ def test_churn_model_ranks_and_calibrates_on_the_holdout(spark, warehouse, sampl
     quality = queries.churn_model_quality(spark, warehouse).first()
     brier = ((probability - churned) ** 2).mean()
     expected = [len(holdout), churned.mean(), probability.mean(), brier, model_auc, recency_auc]
-    assert list(quality) == pytest.approx(expected, abs=1e-4)
+    assert list(quality) == pytest.approx(expected, abs=1e-9)
 
 
 def test_holdout_outcomes_do_not_reach_the_model(spark, refreshed, odd_dir):

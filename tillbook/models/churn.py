@@ -2,12 +2,13 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.features.orders import dated_sales
 from tillbook.functions.numbers import fraction, sum_amounts
 from tillbook.operators.joins import side_by_side
+from tillbook.operators.ranking import running_total
 from tillbook.session import checkpoint
 
 HORIZON_DAYS = 180
@@ -18,9 +19,6 @@ FEATURES = ("recency", "frequency", "monetary", "tenure_days")
 REGULARISATION = 1e-4
 TOLERANCE = 1e-5
 
-# Probabilities that agree to this many decimals count as tied in the area under the curve.
-SCORE_DECIMALS = 5
-
 
 def churn_examples(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Every customer's history up to the cutoff, and whether they never ordered after it.
@@ -82,27 +80,21 @@ def holdout_quality(scores: DataFrame) -> DataFrame:
     )
     return side_by_side(
         calibration,
-        area_under_roc(holdout, F.round(probability, SCORE_DECIMALS), "model_auc"),
+        area_under_roc(holdout, probability, "model_auc"),
         area_under_roc(holdout, F.col("recency"), "recency_auc"),
     )
 
 
 def area_under_roc(rows: DataFrame, score: Column, name: str) -> DataFrame:
-    """The chance that a churner outscores a stayer, ties counting half.
-
-    Rows are counted per score first, so `score` must take a bounded number of values.
-    """
+    """The exact chance that a churner outscores a stayer, ties counting half."""
     churners, stayers = F.col("churners"), F.col("stayers")
-    beaten = F.sum(stayers).over(Window.orderBy("score")) - stayers / 2
-    pairs = F.sum(churners).cast("double") * F.sum(stayers)
-    return (
-        rows.groupBy(score.alias("score"))
-        .agg(
-            F.count_if("churned").alias("churners"), F.count_if(~F.col("churned")).alias("stayers")
-        )
-        .withColumn("wins", churners * beaten)
-        .agg(fraction(F.sum("wins"), pairs).alias(name))
+    per_score = rows.groupBy(score.alias("score")).agg(
+        F.count_if("churned").alias("churners"), F.count_if(~F.col("churned")).alias("stayers")
     )
+    wins = F.sum(churners * (F.col("stayers_so_far") - stayers / 2))
+    pairs = F.sum(churners).cast("double") * F.sum(stayers)
+    ranked = running_total(per_score, ["score"], "stayers", "stayers_so_far")
+    return ranked.agg(fraction(wins, pairs).alias(name))
 
 
 def _model_inputs() -> list[Column]:

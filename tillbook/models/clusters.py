@@ -1,9 +1,4 @@
-"""K-means clusters of customers, as a cross-check of the rule-based segments.
-
-Ten starts of dozens of iterations would read every customer hundreds of times. So customers are
-first summed up in the cells of a fine grid, and k-means runs on the cells' centroids, weighted by
-their customers. The number of cells depends on the spread of the points, not on their number.
-"""
+"""K-means clusters of all customers, as a cross-check of the rule-based segments."""
 
 import re
 
@@ -13,18 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import mean
 from tillbook.operators.kmeans import assign_clusters, fit_kmeans
 from tillbook.segments.rfm import MEASURES, SEGMENTS
-from tillbook.session import checkpoint
 
 CLUSTERS = 4
 SEEDS = range(42, 52)
 
-# Lengths in standard deviations. Clusters with less than the least radius are too tight for the
-# grid to tell apart, and are fitted again on the exact points.
-CELL_WIDTH = 0.005
-LEAST_RADIUS = 20 * CELL_WIDTH
-GRID_TOLERANCE = 0.01
-EXACT_TOLERANCE = 1e-5
-
 
 def cluster_customers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add `cluster` to rows with the three RFM measures, which are standardised for the purpose.
@@ -38,14 +25,8 @@ def cluster_customers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFra
     if not axes:
         return customers.withColumn("cluster", F.lit(0))
 
-    points = customers.withColumns({"point": F.array(*axes), "weight": F.lit(1)})
-    cells = customers.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in axes)).agg(
-        F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight")
-    )
-    fit = fit_kmeans(checkpoint(cells.select("point", "weight")), clusters, SEEDS, GRID_TOLERANCE)
-    if fit.cost < summary.size * LEAST_RADIUS**2:
-        fit = fit_kmeans(points, clusters, SEEDS, EXACT_TOLERANCE)
-
+    points = customers.withColumn("point", F.array(*axes))
+    fit = fit_kmeans(points.groupBy("point").agg(F.count("*").alias("weight")), clusters, SEEDS)
     assigned = assign_clusters(points, fit.centres)
     means = assigned.groupBy("cluster").agg(F.avg("recency"), F.avg("monetary")).collect()
     ordered = [row.cluster for row in sorted(means, key=lambda row: row[1:])]

@@ -6,39 +6,60 @@ only the centres are collected.
 """
 
 import json
+import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import checkpoint
+
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 MAX_ITERATIONS = 300
 DRAWS_PER_CENTRE = 3
 
-# The best start goes on alone, to a tolerance that is this many times finer.
-POLISH = 5
+# A start has converged when no centre moves by more than this share of a point's typical distance
+# from its centre, or by no more than rounding.
+TOLERANCE = 0.005
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Centres after an iteration, with the cost before it and the furthest that one moved."""
+    """Centres after an iteration, the cost before it, and whether they have come to rest."""
 
     centres: Centres
     cost: float
-    shift: float
+    converged: bool
 
 
-def fit_kmeans(points: DataFrame, clusters: int, seeds: Sequence[int], tolerance: float) -> Fit:
-    """The best of one start per seed, each iterated until no centre moves beyond `tolerance`.
+def fit_kmeans(
+    points: DataFrame, clusters: int, seeds: Sequence[int], max_iterations: int = MAX_ITERATIONS
+) -> Fit:
+    """The best of one start per seed. Starts that don't converge in time are logged as a warning.
 
-    `points` has an array `point` and a `weight`. It must not be empty, and is read many times.
-    There are fewer centres than `clusters` only if there are fewer distinct points.
+    `points` has an array `point` and a `weight`, and must not be empty. There are fewer centres
+    than `clusters` only if there are fewer distinct points.
     """
-    best = _best_converged(points, _seed(points, clusters, seeds), tolerance)
-    return _best_converged(points, [best.centres], tolerance / POLISH)
+    points = checkpoint(points).persist()
+    try:
+        fits = [Fit(centres, math.inf, False) for centres in _seed(points, clusters, seeds)]
+        for _ in range(max_iterations):
+            moving = [fit.centres for fit in fits if not fit.converged]
+            if not moving:
+                break
+            fits = [fit for fit in fits if fit.converged] + _iterate(points, moving)
+    finally:
+        points.unpersist()
+    if unsettled := sum(not fit.converged for fit in fits):
+        log.warning("%d k-means starts did not converge in %d passes", unsettled, max_iterations)
+    return min(fits, key=lambda fit: fit.cost)
 
 
 def assign_clusters(points: DataFrame, centres: Centres) -> DataFrame:
@@ -73,17 +94,6 @@ def _draw(odds: Column, *seed: Column) -> Column:
     return F.max_by("point", F.log(uniform) / odds)
 
 
-def _best_converged(points: DataFrame, moving: list[Centres], tolerance: float) -> Fit:
-    settled = []
-    for _ in range(MAX_ITERATIONS):
-        fits = _iterate(points, moving)
-        settled += [fit for fit in fits if fit.shift <= tolerance]
-        moving = [fit.centres for fit in fits if fit.shift > tolerance]
-        if not moving:
-            break
-    return min(settled + fits, key=lambda fit: fit.cost)
-
-
 def _iterate(points: DataFrame, starts: list[Centres]) -> list[Fit]:
     """Move every centre of every start to the mean of the points that are nearest to it."""
     axes = range(len(starts[0][0]))
@@ -91,16 +101,19 @@ def _iterate(points: DataFrame, starts: list[Centres]) -> list[Fit]:
     clusters = (
         _nearest(points, starts)
         .groupBy("start", "cluster")
-        .agg(F.expr(f"array({mean})"), F.expr("sum(weight * distance)"))
+        .agg(F.expr(f"array({mean})"), F.expr("sum(weight * distance)"), F.sum("weight"))
     )
-    moved, costs = [list(centres) for centres in starts], [0.0] * len(starts)
-    for start, cluster, centre, cost in clusters.collect():
+    moved, costs, weights = [list(centres) for centres in starts], Counter(), Counter()
+    for start, cluster, centre, cost, weight in clusters.collect():
         moved[start][cluster] = centre
         costs[start] += cost
-    return [
-        Fit(after, cost, max(map(math.dist, before, after)))
-        for before, after, cost in zip(starts, moved, costs)
-    ]
+        weights[start] += weight
+
+    def has_converged(start: int) -> bool:
+        shift = max(map(math.dist, starts[start], moved[start]))
+        return shift <= TOLERANCE * math.sqrt(costs[start] / weights[start]) + ROUNDING
+
+    return [Fit(moved[start], costs[start], has_converged(start)) for start in range(len(starts))]
 
 
 def _nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
