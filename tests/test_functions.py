@@ -24,6 +24,7 @@ def test_labels_are_trimmed_and_title_cased(spark):
         "same-day": "Same-Day",
         " upper  drelmark ": "Upper  Drelmark",
         f"\tÉCOLE{NO_BREAK_SPACE}": "École",
+        "ǆa ßa ΟΔΟΣ": "Ǆa SSa Οδος",
         "3d prints": "3D Prints",
         "Already Tidy": "Already Tidy",
         "Tidy\n": "Tidy",
@@ -40,7 +41,12 @@ def test_labels_match_python_on_random_text(spark):
     alphabet = "aAbZ éÖûßЖж中1-'&." + text.WHITE_SPACE[:9] + text.WHITE_SPACE[-1]
     labels = ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(3000)]
     labels.append("long Label " * 20_000)
-    expected = [label.strip().title() or None for label in labels]
+
+    def titled(label):
+        after_cased = (before.islower() or before.isupper() for before in f" {label}")
+        return "".join(c.lower() if lower else c.upper() for c, lower in zip(label, after_cased))
+
+    expected = [titled(label.strip()) or None for label in labels]
     assert evaluate(spark, "string", labels, text.standard_label("x")) == expected
 
 

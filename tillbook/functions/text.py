@@ -22,7 +22,7 @@ WHITE_SPACE = "".join(
         0x3000,
     )
 )
-CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 # Shortcuts for the common cases: nothing to do, and nothing but ASCII words between spaces.
 TIDY_LABEL = r"\A[A-Z][a-z]*+(?:[ &'-]++[A-Z][a-z]*+)*+\z"
@@ -35,12 +35,15 @@ def trimmed(text: Column | str) -> Column:
 
 
 def title_case(text: Column | str) -> Column:
-    """Capitalise every run of cased letters: "same-day" gives "Same-Day".
+    """Start each run of cased letters in upper case, then lower: "same-DAY" gives "Same-Day"."""
 
-    `initcap` only starts a word after a space, so each run is lent one for the call.
-    """
-    spaced = F.regexp_replace(text, f"{CASED_LETTER}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={CASED_LETTER})", "")
+    def capitalised(run: Column) -> Column:
+        first = F.left(run, F.lit(1))
+        # The whole run is lowered, because a Greek sigma's form depends on its neighbours.
+        return F.concat(F.upper(first), F.substr(F.lower(run), F.length(F.lower(first)) + 1))
+
+    runs = F.regexp_extract_all(text, F.lit(f"[{CASED}]++|[^{CASED}]++"), 0)
+    return F.array_join(F.transform(runs, capitalised), "")
 
 
 def standard_label(name: str) -> Column:
