@@ -21,14 +21,10 @@ def read_dump(spark: SparkSession, path: str, export: str) -> DataFrame:
     schema = schemas.EXPORTS[export]
     fields = [field for field in schema if field.name != "export_row"]
     as_text = schemas.schema_of(**{field.name: schemas.TEXT for field in fields})
-    records = read_csv(spark, path, as_text).select(
-        *map(_typed, fields),
-        F.col("_metadata.file_path").alias("file"),
-        # A file is read from start to end by one task, so these numbers rise within it.
-        F.monotonically_increasing_id().alias("record"),
-    )
+    texts = read_csv(spark, path, as_text, with_position=True)
+    records = texts.select(*map(_typed, fields), "position")
     if "export_row" in schema.names:
-        records, _ = number_rows(records, ["file", "record"], "export_row")
+        records, _ = number_rows(records, ["position"], "export_row")
     return records.select(*schema.names)
 
 

@@ -1,9 +1,12 @@
 """CSV files with a header, read and written so that no value changes on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.errors import require_columns
+from tillbook.sources.csv_records import read_records
+from tillbook.sources.files import data_files
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and white space belongs to the value.
 DIALECT = {
@@ -14,28 +17,62 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Records may span lines, so Spark can't split a file: large exports should come as many files.
-READ_OPTIONS = DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+
+def read_options(schema: StructType) -> dict[str, str]:
+    """Options for Spark's own reader, which splits a file only if no value can span lines."""
+    multi_line = str(_has_text(schema))
+    return DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder of CSV files, each with a header, and return the rows that it holds."""
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
-    return rows.sparkSession.read.options(**READ_OPTIONS).schema(rows.schema).csv(path)
+    return rows.sparkSession.read.options(**read_options(rows.schema)).schema(rows.schema).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by name; empty text is null.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, with_position: bool = False
+) -> DataFrame:
+    """Read the columns of `schema` by name; empty text is null. Large files are split.
 
     A missing column fails at once. A malformed record fails the read instead of being dropped.
+    `with_position` adds a `position` that sorts the records by file name and place in the file.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(_file_layout(spark, path, schema))
-    return reader.csv(path).select(*schema.names)
+    layout = _file_layout(spark, path, schema)
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = any(file.size > split_size for file in data_files(spark, path))
+    if is_large and _has_text(layout):
+        records = _parse(read_records(spark, path), layout)
+    else:
+        place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        rows = spark.read.options(**read_options(layout)).schema(layout).csv(path)
+        records = rows.select(F.struct("*").alias("record"), F.struct(*place).alias("position"))
+    columns = [F.col("record")[name].alias(name) for name in schema.names]
+    return records.select(*columns, *(["position"] if with_position else []))
+
+
+def _parse(records: DataFrame, layout: StructType) -> DataFrame:
+    """Each record's fields as `record`. A file with another header fails the read."""
+    options = DIALECT | {"header": "false", "mode": "FAILFAST"}
+    as_text = StructType([StructField(name, StringType()) for name in layout.names])
+    expected = F.struct(*(F.lit(name).alias(name) for name in layout.names))
+    complaint = F.concat(F.lit("another header in "), "position.file")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.from_csv("text", as_text.toDDL(), options) == expected, False)
+        .otherwise(F.raise_error(complaint))
+    )
+    record = F.from_csv("text", layout.toDDL(), options)
+    return records.where(is_data).select(record.alias("record"), "position")
 
 
 def _file_layout(spark: SparkSession, path: str, schema: StructType) -> StructType:
     """The columns in the files' order, typed by `schema`; undeclared ones are text."""
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    header = spark.read.options(**DIALECT).csv(path).columns
     require_columns(path, header, schema.names)
     declared = {field.name: field.dataType for field in schema}
     return StructType([StructField(name, declared.get(name, StringType())) for name in header])
+
+
+def _has_text(schema: StructType) -> bool:
+    return any(field.dataType == StringType() for field in schema)

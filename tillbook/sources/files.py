@@ -1,17 +1,58 @@
-"""Looking at files on whatever file system the cluster uses."""
+"""Looking at files, and writing small ones, on whatever file system the cluster uses."""
 
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class DataFile(NamedTuple):
+    """A file's name, its length in bytes and the time of its last change."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     return bool(matching_paths(spark, path))
+
+
+def data_files(spark: SparkSession, location: str) -> list[DataFile]:
+    """The file at a location or those below it, without markers and checksums."""
+    file_system, path = _locate(spark, location)
+    listing, found = file_system.listFiles(path, True), []
+    while listing.hasNext():
+        file = listing.next()
+        found.append(DataFile(file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return sorted(file for file in found if not file.name.startswith(("_", ".")))
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder's files."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write one small file, in place of an earlier one."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
