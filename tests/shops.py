@@ -1,6 +1,8 @@
 """Small shops for the tests. All names, addresses and damaged values are made up."""
 
+import os
 import random
+import time
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -45,12 +47,30 @@ def write_exports(folder, tables):
     return str(folder)
 
 
-def add_file(folder, name, rows):
-    """Let one more file of an export arrive."""
+def add_file(folder, name, rows, days_old=0):
+    """Let one more file of an export arrive, as a backfill might with its old time."""
     export_folder = Path(folder, f"{name}.parquet")
     export_folder.mkdir(parents=True, exist_ok=True)
     path = export_folder / f"part-{len(list(export_folder.iterdir()))}.parquet"
     pq.write_table(_arrow_table(schemas.EXPORTS[name], rows), path)
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+
+def simple_exports(sales):
+    """Exports with one order of one line per (customer, day, price) or (..., price, discount)."""
+    orders, lines = [], []
+    for number, (customer, day, price, *discount) in enumerate(sales, start=1):
+        ids = {"order_id": number, "export_row": number, "order_item_id": number, "product_id": 1}
+        orders.append(ids | {"customer_id": customer, "order_date": day, "order_status": "Shipped"})
+        amounts = {"unit_price": Decimal(price), "discount": Decimal(*discount)}
+        lines.append(ids | amounts | {"quantity": 1})
+    buyers = sorted({order["customer_id"] for order in orders})
+    return {
+        "raw_customers": [{"customer_id": n, "state": "North", "export_row": n} for n in buyers],
+        "raw_products": [{"product_id": 1, "category": "Toys", "cost_price": 5, "export_row": 1}],
+        "raw_orders": orders,
+        "raw_order_items": lines,
+    }
 
 
 def odd_exports(seed, customers=150, orders=700):

@@ -36,14 +36,14 @@ def test_a_single_file_streams_to_the_batch_result(spark, sample_dir, stream):
 
 
 @STREAMS
-def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, stream):
+def test_old_files_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, stream):
     exports = odd_exports(seed=2)
     streamed = {name: exports.pop(name) for name in STREAMED_EXPORTS[stream]}
     data_dir = write_exports(tmp_path / "in", exports)
 
     def arrive(third):
         for name, rows in streamed.items():
-            add_file(data_dir, name, rows[third::3])
+            add_file(data_dir, name, rows[third::3], days_old=30 if third == 2 else 0)
 
     def run():
         return stream(spark, data_dir, str(tmp_path / "out"), Pace(files_per_batch=1))

@@ -1,5 +1,6 @@
 """The shop's raw exports, read with declared schemas."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -8,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.errors import MissingTableError, require_columns
 from tillbook.sources import csv_files
-from tillbook.sources.files import exists
+from tillbook.sources.files import data_files, exists
+
+# By default a stream skips files that are a week older than its newest, as a backfill's may be.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,19 @@ class Exports:
         schema, file_format = schemas.EXPORTS[name], self._find(name)
         # A file stream takes a folder or a pattern; the braces make a single file a pattern.
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+        )
         if file_format == "csv":
-            reader = reader.options(**csv_files.READ_OPTIONS)
+            reader = reader.options(**csv_files.read_options(schema))
         return reader.format(file_format).schema(schema).load(pattern)
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes when a file of these exports is added, removed or rewritten."""
+        paths = (f"{self.folder}/{name}.{self._find(name)}" for name in names)
+        listing = [data_files(self.spark, path) for path in paths]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+
     def _find(self, name: str) -> str:
         """The format in which the folder holds an export."""
         if exists(self.spark, f"{self.folder}/{name}.parquet"):
