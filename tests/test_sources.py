@@ -1,5 +1,6 @@
 """Reading and writing. The damaged files and odd text here are made up for the tests."""
 
+import csv
 import random
 from decimal import Decimal
 
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.shops import frame, values
+from tests.stages import watch_stages
 from tillbook import schemas
 from tillbook.errors import MissingColumnsError, MissingTableError
-from tillbook.jobs.plain_csv import read_dump
+from tillbook.jobs.plain_csv import import_dumps, read_dump
+from tillbook.operators.joins import key_filter
+from tillbook.quality.queries import profile_exports
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.exports import Exports
 from tillbook.sources.keyed_table import KeyedTable
@@ -22,7 +26,14 @@ from tillbook.sources.warehouse import Warehouse
 PAIR = schemas.schema_of(id=schemas.LONG, text=schemas.TEXT)
 
 
-def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
+@pytest.fixture(params=["128m", "8"], ids=["whole files", "split files"])
+def any_split_size(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+@pytest.mark.parametrize("split_size", ["128m", "8k"])
+def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path, configure, split_size):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
     chance = random.Random(11)
     pieces = ["a", " ", "\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", "#", "é", "😀", "null", "'"]
     schema = schemas.schema_of(id=schemas.LONG, inner=schemas.TEXT, last=schemas.TEXT)
@@ -36,12 +47,19 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), schema), frame(spark, schema, expected))
 
 
-def test_csv_columns_are_found_by_name_whatever_the_line_ends(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"text,extra,id\r\n one ,x,1\r\n")
-    assert read_csv(spark, str(tmp_path), PAIR).collect() == [(1, " one ")]
+def test_csv_columns_are_found_by_name_whatever_the_line_ends(spark, tmp_path, any_split_size):
+    (tmp_path / "a.csv").write_bytes(b'text,extra,id\r\n 5" one ,x,1\r\n\r\n"a\nb",,2\r\n')
+    assert sorted(read_csv(spark, str(tmp_path), PAIR).collect()) == [(1, ' 5" one '), (2, "a\nb")]
+
+
+def test_csv_files_must_agree_on_their_header(spark, tmp_path, any_split_size):
+    (tmp_path / "a.csv").write_text("id,text\n1,2\n")
+    (tmp_path / "b.csv").write_text("text,id\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), PAIR).collect()
 
 
-def test_a_malformed_csv_record_fails_the_read(spark, tmp_path):
+def test_a_malformed_csv_record_fails_the_read(spark, tmp_path, any_split_size):
     (tmp_path / "a.csv").write_text("id,text\nseven,x\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path), PAIR).collect()
@@ -71,6 +89,37 @@ def test_plain_dumps_are_numbered_in_file_order(spark, tmp_path):
     ]
 
 
+def test_one_large_dump_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    chance = random.Random(5)
+    pieces = ["Card", "\n", '"', ",", "\n7,7,Card,Paid,1\n", "\n" * 600]
+    texts = ["x" + "".join(chance.choices(pieces, [40, 9, 9, 9, 9, 1], k=3)) for _ in range(500)]
+    with (tmp_path / "payments.csv").open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(schemas.PAYMENTS.names)
+        writer.writerows((-at, at, text, "Paid", at) for at, text in enumerate(texts))
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    with watch_stages(spark) as stages:
+        rows = read_dump(spark, f"{tmp_path}/payments.csv", "raw_payments").collect()
+    expected = [(-at, at, text, "Paid", at, at + 1) for at, text in enumerate(texts)]
+    assert sorted(rows, key=lambda row: row.export_row) == expected
+    assert next(stage.tasks for stage in stages if stage.input_rows >= len(texts)) > 30
+
+
+def test_dumps_are_imported_and_profiled(spark, odd_dir, tmp_path):
+    exports = Exports(spark, odd_dir)
+    originals = {table: exports.read(f"raw_{table}") for table in schemas.SHOP_TABLES}
+    for table, rows in originals.items():
+        write_csv(rows.drop("export_row"), f"{tmp_path}/in/{table}.csv")
+    sizes = import_dumps(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert values(sizes, "table_name", "row_count") == {t: r.count() for t, r in originals.items()}
+
+    profile = profile_exports(spark, f"{tmp_path}/out").where("column_name = 'customer_name'")
+    names = [row.customer_name for row in originals["customers"].collect()]
+    given = list(filter(None, names))
+    expected = len(names), len(names) - len(given), len(set(given)), sum(map(len, given))
+    assert profile.first()[2:] == expected
+
+
 def test_an_unfinished_table_is_not_read(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("pairs", frame(spark, PAIR, [(1, "a")]))
@@ -92,9 +141,9 @@ def test_signup_lines_must_match_the_grammar_exactly(spark):
     assert [row.line_text for row in sorted(malformed_lines(lines).collect())] == bad
 
 
-def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_snapshots(spark, tmp_path):
+def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_merges(spark, tmp_path):
     chance = random.Random(2)
-    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR, changes_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR, max_parts=2)
     assert table.read().isEmpty()
     expected = {}
     for version in range(6):
@@ -106,7 +155,7 @@ def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_snapshots(
         expected = {id_: text for id_, text in (earlier | changes).items() if text != "gone"}
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
         assert values(table.read(before=version), "id", "text") == earlier
-    assert list((tmp_path / "snapshots").iterdir())
+    assert list((tmp_path / "merged").iterdir())
 
 
 def test_keyed_table_ignores_an_unfinished_version_and_replaces_it(spark, tmp_path):
@@ -117,3 +166,23 @@ def test_keyed_table_ignores_an_unfinished_version_and_replaces_it(spark, tmp_pa
     assert values(table.read(), "id", "text") == {1: "a"}
     table.upsert(1, frame(spark, PAIR, [(2, "b")]))
     assert values(table.read(), "id", "text") == {1: "a", 2: "b"}
+
+
+def test_reading_one_key_of_ten_large_change_sets_shuffles_only_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR)
+    for version in range(11):
+        table.upsert(version, spark.range(20_000).withColumn("text", F.col("id") + version))
+    for column, value in (("id", 40), ("text", "50")):
+        only = key_filter(spark.range(1).select(F.lit(value).alias(column)), column)
+        with watch_stages(spark) as stages:
+            assert table.read(only=only).collect() == [(40, "50")]
+        assert sum(stage.shuffled_rows for stage in stages) < 500
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR, max_parts=2)
+    table.upsert(0, spark.range(20_000).withColumn("text", F.col("id")))
+    for version in (1, 2, 3):
+        table.upsert(version, frame(spark, PAIR, [(version, "x")]), F.col("id") == 1)
+    assert sorted(path.name for path in (tmp_path / "merged").iterdir()) == ["1-2", "1-3"]
+    assert values(table.read().where("id < 4"), "id", "text") == {0: "0", 2: "x", 3: "x"}

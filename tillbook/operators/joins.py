@@ -1,9 +1,10 @@
 """Many-to-one joins whose hot keys Spark can split, and stacking of results."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALL_PARTITIONS = 2**31 - 1
@@ -52,22 +53,31 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataF
     return F.broadcast(rows) if small else rows
 
 
-def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class KeyFilter:
+    """Keeps at least the rows of a table whose `column` occurs in some batch."""
+
+    column: str
+    in_range: Column
+    few_keys: DataFrame | None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        rows = table.where(self.in_range)
+        if self.few_keys is None:
+            return rows
+        return rows.join(F.broadcast(self.few_keys), self.column, "left_semi").select(table.columns)
+
+
+def key_filter(batch: DataFrame, key: str) -> KeyFilter:
     """A filter that spares a large table the shuffle before it is joined to a small `batch`.
 
-    It keeps at least the rows whose `key` occurs in the batch. The batch's range of keys lets
-    Parquet skip row groups, and the keys themselves are broadcast if they are counted to be few.
+    The batch's range of keys lets Parquet skip row groups, and the keys themselves are broadcast
+    if they are counted to be few.
     """
     keys = batch.select(key)
     count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-
-    def narrow(table: DataFrame) -> DataFrame:
-        in_range = table.where(F.col(key).between(lowest, highest))
-        if not _fits_broadcast(keys, count):
-            return in_range
-        return in_range.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
-
-    return narrow
+    few_keys = keys if _fits_broadcast(keys, count) else None
+    return KeyFilter(key, F.col(key).between(lowest, highest), few_keys)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -1,96 +1,122 @@
 """A Parquet table that takes upserts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillbook.operators.joins import stack
-from tillbook.sources.files import SUCCESS_MARKER, matching_paths
+from tillbook.operators.joins import KeyFilter, key_filter, stack
+from tillbook.session import checkpoint
+from tillbook.sources.files import SUCCESS_MARKER, folder_size, matching_paths
 from tillbook.sources.warehouse import write_parquet
 
-CHANGES_PER_SNAPSHOT = 16
+MAX_PARTS = 16
+
+# The first and last version whose changes a folder holds.
+Part = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a snapshot and the numbered sets of changes made since.
+    """One row per key, stored as numbered sets of changes that readers lay over each other.
 
     An upsert writes only its own rows, to a folder of their own that counts once it is complete.
-    A stop therefore never damages stored rows, and repeating a version replaces it. Readers lay
-    the changes over the snapshot. Folders older than the newest snapshot are no longer read; they
-    are left for the storage's retention policy.
+    A stop therefore never damages stored rows, and repeating a version replaces it. When readers
+    would need over `max_parts` folders, the newest are merged into one. Merged folders are no
+    longer read; they are left for the storage's retention policy.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     schema: StructType
-    changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+    max_parts: int = MAX_PARTS
 
     def versions(self) -> list[int]:
         """The versions that were written completely, in order."""
-        return self._complete("changes")
+        return sorted(map(int, self._complete("changes")))
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace `rows` by key; those that meet `delete_where` delete their key."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        write_parquet(
-            rows.select(*columns, deleted.alias("_deleted")), self._path("changes", version)
-        )
-        if len(self._parts()) > self.changes_per_snapshot:
-            snapshot = self.read().withColumn("_deleted", F.lit(False))
-            write_parquet(snapshot, self._path("snapshots", version))
+        changes = rows.select(*columns, deleted.alias("_deleted"))
+        write_parquet(changes, self._path((version, version)))
+        parts = self._parts()
+        if len(parts) > self.max_parts:
+            self._merge_newest(parts)
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written.
 
-        A row filter given as `only` is applied to the snapshot before it meets the changes.
+        With `only`, every folder is narrowed to the keys in question before anything is shuffled.
         """
-        parts = [self._scan(path) for path in self._parts(before)]
+        parts = [self._scan(part) for part in self._parts(before)]
         if not parts:
             # Unlike an empty list, an empty limit is something the optimiser can prune.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot, *later = parts
-        rows = only(_present(snapshot))
+        if only is None:
+            return _present(self._overlay(parts))
+        matching = [only(part) for part in parts]
+        if only.column in self.key or len(parts) == 1:
+            return _present(self._overlay(matching))
+        # A later version may have changed the filtered column, so it is found by its key.
+        same_keys = key_filter(checkpoint(stack(matching).select(self.key[0])), self.key[0])
+        return only(_present(self._overlay([matching[0], *map(same_keys, parts[1:])])))
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version inserted or replaced."""
+        return _present(self._scan((version, version)))
+
+    def _overlay(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """Each key's newest row, deletions included."""
+        oldest, *later = parts
         if not later:
-            return rows
+            return oldest
         changes = stack(part.withColumn("_at", F.lit(at)) for at, part in enumerate(later))
-        values = [name for name in snapshot.columns if name not in self.key]
+        values = [name for name in oldest.columns if name not in self.key]
         newest = changes.groupBy(*self.key).agg(
             *(F.max_by(name, "_at").alias(name) for name in values)
         )
-        same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
-        return rows.join(newest, same_key, "left_anti").unionByName(only(_present(newest)))
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        return _present(self._scan(self._path("changes", version)))
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshot = self._complete("snapshots", before)[-1:]
-        changes = [v for v in self._complete("changes", before) if not snapshot or v > snapshot[0]]
-        return [self._path("snapshots", version) for version in snapshot] + [
-            self._path("changes", version) for version in changes
-        ]
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        untouched = oldest.alias("old").join(newest.alias("new"), same_key, "left_anti")
+        return untouched.unionByName(newest)
+
+    def _merge_newest(self, parts: Sequence[Part]) -> None:
+        """Merge back to a part over twice the size of all later ones: large parts rarely move."""
+        sizes = [folder_size(self.spark, self._path(part)) for part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        merged = self._overlay([self._scan(part) for part in parts[start:]])
+        if start == 0:
+            merged = merged.where(~F.col("_deleted"))
+        write_parquet(merged, self._path((parts[start][0], parts[-1][1])))
+
+    def _parts(self, before: int | None = None) -> list[Part]:
+        """The fewest folders that hold all versions before one, oldest first."""
+        stored = [(version, version) for version in self.versions()]
+        stored += [tuple(map(int, name.split("-"))) for name in self._complete("merged")]
+        chosen: list[Part] = []
+        for first, last in sorted(stored, key=lambda part: (part[0], -part[1])):
+            if (before is None or last < before) and (not chosen or first > chosen[-1][1]):
+                chosen.append((first, last))
+        return chosen
+
+    def _complete(self, kind: str) -> list[str]:
         markers = matching_paths(self.spark, f"{self.folder}/{kind}/*/{SUCCESS_MARKER}")
-        versions = sorted(int(marker.split("/")[-2]) for marker in markers)
-        return [version for version in versions if before is None or version < before]
+        return [marker.split("/")[-2] for marker in markers]
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/{version}"
+    def _path(self, part: Part) -> str:
+        first, last = part
+        name = f"changes/{first}" if first == last else f"merged/{first}-{last}"
+        return f"{self.folder}/{name}"
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, part: Part) -> DataFrame:
         stored = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        return self.spark.read.schema(stored).parquet(path)
+        return self.spark.read.schema(stored).parquet(self._path(part))
 
 
 def _present(rows: DataFrame) -> DataFrame:
