@@ -5,34 +5,34 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.tables import standardise_orders
 from tillbook.incremental.order_updates import version_order
+from tillbook.operators.dedupe import first_per_key, last_per_key
+from tillbook.operators.joins import key_filter
+from tillbook.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
+from tillbook.session import checkpoint
 from tillbook.sources.exports import Exports
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, run_stream
 
-STATE = ("update_id", "customer_id", "order_date", "order_status", "shipping_date", "delivery_date")
+STATES = schema_of(
+    order_id=LONG,
+    versions=LONG,
+    update_id=LONG,
+    customer_id=LONG,
+    order_date=DATE,
+    order_status=TEXT,
+    shipping_date=DATE,
+    delivery_date=DATE,
+    changed_at=TIMESTAMP,
+)
 
-SALTS = 64
 
-
-def order_states(updates: DataFrame) -> DataFrame:
-    """Per order, its number of versions and the latest one. A repeated message counts once.
-
-    A stream drops repeats only after its shuffle, so a flood of one message is first thinned out
-    by many tasks under a salt.
-    """
-    return (
-        standardise_orders(updates)
-        .withColumn("salt", F.spark_partition_id() % SALTS)
-        .dropDuplicates(["update_id", "salt"])
-        .dropDuplicates(["update_id"])
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("versions"),
-            F.max_by(F.struct(*STATE), version_order()).alias("latest"),
-        )
-        .select("order_id", "versions", "latest.*")
-    )
+def advance_states(states: DataFrame, new_updates: DataFrame) -> DataFrame:
+    """Per order, its number of versions and the latest one, once distinct new updates are added."""
+    versions = standardise_orders(new_updates).withColumn("versions", F.lit(1))
+    entries = states.unionByName(versions.select(*STATES.names))
+    latest = last_per_key(entries, "order_id", version_order(), F.sum("versions").alias("total"))
+    return latest.withColumn("versions", F.col("total")).drop("total")
 
 
 def stream_order_state(
@@ -40,10 +40,24 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep a table of current orders from the stream of order updates, and return it.
 
-    Spark's state store holds the message numbers seen and the latest version per order, so a
-    batch costs only as much as the orders that it touches.
+    A message counts once: an aggregate removes its repeats within a batch, however many, and one
+    stored row per message number removes those in later batches.
     """
-    states = order_states(Exports(spark, input_dir).stream("order_updates", pace.files_per_batch))
     folder = Warehouse.at(spark, output_dir).path("order_state")
-    table = KeyedTable(spark, folder, ["order_id"], states.schema)
-    return run_stream(states, lambda changed, version: table.upsert(version, changed), table, pace)
+    table = KeyedTable(spark, folder, ["order_id"], STATES)
+    seen = KeyedTable(spark, f"{folder}/messages", ["update_id"], schema_of(update_id=LONG))
+
+    def add_updates(batch: DataFrame, version: int) -> None:
+        earlier = seen.read(before=version, only=key_filter(batch, "update_id"))
+        distinct = first_per_key(batch, "update_id", "changed_at")
+        new = checkpoint(distinct.join(earlier, "update_id", "left_anti"))
+        seen.upsert(version, new)
+        touched = table.read(before=version, only=key_filter(new, "order_id"))
+        table.upsert(version, advance_states(touched.join(_orders(new), "order_id"), new))
+
+    updates = Exports(spark, input_dir).stream("order_updates", pace.files_per_batch)
+    return run_stream(updates, add_updates, table, pace).drop("changed_at")
+
+
+def _orders(updates: DataFrame) -> DataFrame:
+    return updates.select("order_id").distinct()
