@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.shops import add_file, values, write_exports
+from tests.shops import add_file, odd_exports, values, write_exports
 from tillbook.expected import expected_sql
 from tillbook.incremental.order_updates import merge_order_updates, refresh_monthly_totals
 
@@ -26,12 +26,27 @@ def test_result_equals_a_full_recomputation(spark, request, shop, job):
 def test_running_again_or_after_a_stop_changes_nothing(spark, odd_dir, tmp_path, job):
     expected = ask_duckdb(odd_dir, expected_sql(job.__name__))
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected)
-    for marker in Path(tmp_path).glob("*/changes/1/_SUCCESS"):
+    markers = list(Path(tmp_path).glob("*/*/changes/1/_SUCCESS"))
+    assert markers
+    for marker in markers:
         marker.unlink()
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected)
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected)
 
 
+def test_a_rerun_over_grown_exports_equals_a_fresh_run(spark, tmp_path):
+    exports = odd_exports(seed=4)
+    growing = ("raw_order_items", "raw_orders", "order_updates")
+    data_dir = write_exports(tmp_path / "in", exports | {n: exports[n][::2] for n in growing})
+    for grown in ((), growing[:1], growing[1:]):
+        for name in grown:
+            add_file(data_dir, name, exports[name][1::2])
+        restated = refresh_monthly_totals(spark, data_dir, str(tmp_path / "out"))
+        assert_same_rows(restated, ask_duckdb(data_dir, expected_sql("refresh_monthly_totals")))
+    merged = merge_order_updates(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(merged, ask_duckdb(data_dir, expected_sql("merge_order_updates")))
+
+
 def test_later_runs_apply_newer_versions_only(spark, tmp_path):
     order = {"order_id": 1, "customer_id": 1, "order_date": "2024-01-31"}
 

@@ -10,9 +10,10 @@ from tillbook.functions.dates import year_month
 from tillbook.functions.numbers import as_doubles
 from tillbook.incremental.changes import replace_rows, signed, totals_after, with_replaced
 from tillbook.operators.dedupe import last_per_key
-from tillbook.operators.joins import key_filter, lookup
+from tillbook.operators.joins import broadcast_if_small, key_filter, lookup
 from tillbook.plans.shop import DerivedShop
 from tillbook.schemas import LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
+from tillbook.session import checkpoint
 from tillbook.sources.exports import Exports
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
@@ -24,9 +25,13 @@ CURRENT_ORDERS = with_replaced(
 MONTHLY_TOTALS = schema_of(year_month=TEXT, revenue=MONEY_TOTAL, profit=MONEY_TOTAL, orders=LONG)
 
 # The version of both tables that holds the exports before any update. Results are compared with
-# it, so it must be kept even after a snapshot.
+# it, so it must be kept even after it was merged.
 AS_EXPORTED = 0
 
+# Stored tables lie under the fingerprint of the exports that they were derived from.
+ORDER_EXPORTS = ("raw_customers", "raw_orders")
+LINE_EXPORTS = ("raw_products", "raw_order_items")
+
 
 def merge_order_updates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -34,7 +39,8 @@ def merge_order_updates(
     """Upsert the latest version of each changed order into the stored clean orders.
 
     Returns the merged table; `change_type` compares each order with its export. Running it again
-    with the same `output_dir` merges whatever the feed has gained since, and nothing twice.
+    with the same `output_dir` merges whatever the feed has gained since, and nothing twice. If the
+    exports have changed, it starts afresh from them and applies the whole feed.
     """
     orders = _merge(DerivedShop(Exports(spark, input_dir)), Warehouse.at(spark, output_dir))
     return orders.read().select(*schemas.ORDERS.names, "change_type")
@@ -46,15 +52,18 @@ def refresh_monthly_totals(
     """Merge the order updates, bring the stored monthly totals in line and show the restatement.
 
     A changed order is taken out of the month it counted in and put into the one it counts in
-    now, so no month is summed again, however old.
+    now, so no month is summed again, however old, unless the exports themselves have changed.
     """
     shop, warehouse = DerivedShop(Exports(spark, input_dir)), Warehouse.at(spark, output_dir)
     orders = _merge(shop, warehouse)
     # Includes the orders that only an update will bring; their lines are exported already.
     amounts = warehouse.write_once(
-        "order_amounts", order_totals(shop.lines).select("order_id", "revenue", "profit")
+        f"order_amounts/{shop.exports.fingerprint(*LINE_EXPORTS)}",
+        order_totals(shop.lines).select("order_id", "revenue", "profit"),
     )
-    months = KeyedTable(spark, warehouse.path("monthly_totals"), ["year_month"], MONTHLY_TOTALS)
+    origin = shop.exports.fingerprint(*ORDER_EXPORTS, *LINE_EXPORTS)
+    folder = warehouse.path(f"monthly_totals/{origin}")
+    months = KeyedTable(spark, folder, ["year_month"], MONTHLY_TOTALS)
     applied = max(months.versions(), default=-1)
     for version in orders.versions():
         if version > applied:
@@ -72,15 +81,21 @@ def winning_versions(updates: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(latest, buyers, "customer_id")
 
 
+def apply_updates(orders: DataFrame, updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean orders with the winning versions in place of the exported ones, or added to them."""
+    winners = checkpoint(winning_versions(updates, customers).select(*schemas.ORDERS.names))
+    changed = broadcast_if_small(winners.select("order_id"))
+    return orders.join(changed, "order_id", "left_anti").unionByName(winners)
+
+
 def version_order(prefix: str = "") -> Column:
     """What orders the versions of one order: the time of the change, then the message number."""
     return F.struct(f"{prefix}changed_at", f"{prefix}update_id")
 
 
 def _merge(shop: DerivedShop, warehouse: Warehouse) -> KeyedTable:
-    orders = KeyedTable(
-        warehouse.spark, warehouse.path("current_orders"), ["order_id"], CURRENT_ORDERS
-    )
+    folder = warehouse.path(f"current_orders/{shop.exports.fingerprint(*ORDER_EXPORTS)}")
+    orders = KeyedTable(warehouse.spark, folder, ["order_id"], CURRENT_ORDERS)
     if not orders.versions():
         exported = shop.clean_orders.withColumn("change_type", F.lit("unchanged"))
         orders.upsert(AS_EXPORTED, exported.to(CURRENT_ORDERS))
