@@ -14,7 +14,12 @@ from tillbook.functions.dates import parse_date
 from tillbook.functions.numbers import cents, clip
 from tillbook.functions.text import standard_label, trimmed
 from tillbook.operators.dedupe import first_per_key
-from tillbook.operators.impute import fill_with_group_median, median_amounts, median_of
+from tillbook.operators.impute import (
+    fill_with_group_median,
+    in_groups_with_gaps,
+    median_amounts,
+    median_of,
+)
 from tillbook.operators.joins import broadcast_if_small, flag_known, lookup
 from tillbook.schemas import FRACTION, MONEY
 from tillbook.session import checkpoint
@@ -138,11 +143,13 @@ def bounded_discount() -> Column:
 
 
 def price_catalogue(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product id with the median price of its lines; `listed` marks those in `products`.
+    """Products, marked as `listed`, and the median price of every product id that needs one.
 
     The medians ride along with the catalogue, so the lines are joined by product only once.
     """
-    medians = median_amounts(raw_lines.where(has_possible_quantity()), "unit_price", "product_id")
+    possible = raw_lines.where(has_possible_quantity())
+    lines = in_groups_with_gaps(possible, "unit_price", "product_id")
+    medians = median_amounts(lines, "unit_price", "product_id")
     return products.withColumn("listed", F.lit(True)).join(medians, "product_id", "full")
 
 

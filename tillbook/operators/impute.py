@@ -7,12 +7,22 @@ from tillbook.functions.numbers import cents
 from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import MEDIAN, quantiles
 
+# Groups are hashed to this many slots, which bounds the broadcast of those that have gaps.
+GROUP_SLOTS = 2**21
+
 
 def median_of(rows: DataFrame, value: str) -> Column:
     """The exact median of a whole column as a scalar subquery; null without values."""
     return quantiles(rows, value, {"median": MEDIAN}).scalar()
 
 
+def in_groups_with_gaps(rows: DataFrame, amount: str, by: str) -> DataFrame:
+    """Without shuffling them, the rows of all groups that lack an amount, and of a few others."""
+    slotted = rows.withColumn("_slot", F.pmod(F.xxhash64(by), F.lit(GROUP_SLOTS)))
+    with_gaps = slotted.where(F.isnull(amount)).select("_slot").distinct()
+    return slotted.join(F.broadcast(with_gaps), "_slot", "left_semi").drop("_slot")
+
+
 def median_amounts(rows: DataFrame, amount: str, by: str) -> DataFrame:
     """Per non-null group, the exact median of an amount, rounded to cents, as `median_amount`."""
     medians = quantiles(rows, amount, {"median_amount": MEDIAN}, by)
