@@ -41,3 +41,16 @@ def test_sql_runs_a_query_or_a_question_on_the_published_tables(spark, refreshed
     assert f"|{run.warehouse.read('clean_orders').count()} " in capsys.readouterr().out
     assert main([*arguments, "revenue/best_profit_month"]) == 0
     assert "monthly_profit" in capsys.readouterr().out
+
+
+def test_current_names_the_published_run(spark, refreshed, odd_dir, tmp_path, capsys):
+    run = refreshed(odd_dir)
+    assert main(["current", "--warehouse", run.output_dir]) == 0
+    assert capsys.readouterr().out == f"{run.warehouse.folder}\n"
+    assert main(["current", "--warehouse", str(tmp_path)]) == 1
+
+
+def test_date_range_takes_months_and_lists(spark, refreshed, odd_dir, capsys):
+    folder = refreshed(odd_dir).output_dir
+    assert main(["date-range", "--input", folder, "2024-01", "2024-03", "--states", "North"]) == 0
+    assert "|chosen   |2024-01   |2024-03 |" in capsys.readouterr().out

@@ -2,14 +2,14 @@
 
 import csv
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.shops import values
+from tests.shops import simple_exports, values, write_exports
 from tillbook import schemas
 from tillbook.errors import MissingColumnsError, MissingTableError, StageFailedError, TillbookError
 from tillbook.expected import expected_sql
@@ -17,10 +17,17 @@ from tillbook.jobs import audits, refresh
 from tillbook.jobs.cleaning import cleaning_summary
 from tillbook.jobs.dashboard import extract_summary
 from tillbook.jobs.features import feature_summary
+from tillbook.jobs.recovery_drill import refresh_recovery_job
+from tillbook.jobs.segments import segment_history_job
 from tillbook.jobs.signups import ingest_signup_csv
+from tillbook.jobs.sql_report import publish_sql_views, view_totals
+from tillbook.jobs.updated_refresh import refresh_with_updates_job
+from tillbook.questions.library import open_session, publish_views
+from tillbook.reports.queries import kpi_summary
 from tillbook.sources.catalog import PUBLISHED, publish_tables
 from tillbook.sources.csv_files import write_csv
 from tillbook.sources.exports import Exports
+from tillbook.sources.runs import published_run
 from tillbook.sources.warehouse import Warehouse
 
 JOBS = [
@@ -32,6 +39,10 @@ JOBS = [
     audits.validation_job,
     audits.warehouse_quality_job,
     ingest_signup_csv,
+    refresh_with_updates_job,
+    refresh_recovery_job,
+    segment_history_job,
+    publish_sql_views,
 ]
 
 
@@ -52,7 +63,7 @@ def test_job_returns_its_expected_result(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected(odd_dir, job.__name__))
 
 
-def test_empty_exports_give_empty_tables_and_zero_counts(refreshed, empty_dir):
+def test_empty_exports_give_empty_tables_and_zero_counts(spark, refreshed, empty_dir):
     run = refreshed(empty_dir)
     results = {
         "cleaning_job": cleaning_summary(run.exports, run.warehouse),
@@ -60,6 +71,8 @@ def test_empty_exports_give_empty_tables_and_zero_counts(refreshed, empty_dir):
         "feature_job": feature_summary(run.warehouse),
         "dashboard_export_job": extract_summary(run.extracts),
         "validation_job": audits.validate_warehouse(run.warehouse),
+        "segment_history_job": segment_history_job(spark, run.output_dir),
+        "refresh_with_updates_job": refresh_with_updates_job(spark, empty_dir),
     }
     for name, result in results.items():
         assert_same_rows(result, expected(empty_dir, name))
@@ -110,27 +123,56 @@ def test_extracts_are_in_reading_order_and_in_plain_numbers(refreshed, sample_di
     assert "E" not in column("kpi_summary", "total_revenue")[0]
 
 
-def test_a_refresh_after_a_stop_leaves_no_stale_or_doubled_rows(
+def test_readers_stay_on_the_last_complete_refresh_whichever_stage_fails(
     spark, refreshed, sample_dir, odd_dir, tmp_path, monkeypatch
 ):
     folder = str(tmp_path / "warehouse")
-    shutil.copytree(refreshed(sample_dir).warehouse.folder, folder)
-    refresh.Refresh.of(spark, sample_dir, folder, "restarted").run("publish")
-    stale_segments = spark.table("restarted.rfm_segments").count()
+    shutil.copytree(refreshed(sample_dir).output_dir, folder)
+    publish_tables(published_run(spark, folder), "restarted")
+    publish_views(spark, "restarted")
 
-    def stop_halfway(warehouse):
-        Path(warehouse.path("orders_enriched"), "_SUCCESS").unlink()
-        raise OSError("disk gone")
+    def seen_by_readers():
+        tables = [sorted(spark.table(f"restarted.{name}").inputFiles()) for name in PUBLISHED]
+        extract = read_extract(published_run(spark, folder), "kpi_summary")
+        return tables, extract, kpi_summary(spark, folder).collect()
+
+    def resumed():
+        return refresh.Refresh.of(spark, odd_dir, folder, "restarted", resume=True)
 
-    with monkeypatch.context() as patch, pytest.raises(StageFailedError, match="features"):
-        patch.setattr(refresh, "store_features", stop_halfway)
-        refresh.full_refresh_job(spark, odd_dir, folder, "restarted")
-    assert Warehouse(spark, folder).read("rfm_segments").count() == stale_segments
+    def fail_after_all_writes(warehouse, stage):
+        raise OSError("disk gone")
 
-    summary = refresh.full_refresh_job(spark, odd_dir, folder, "restarted")
-    assert_same_rows(summary, expected(odd_dir, "full_refresh_job"))
+    earlier = seen_by_readers()
+    for stage in refresh.STAGES:
+        with monkeypatch.context() as patch, pytest.raises(StageFailedError, match=stage):
+            patch.setattr(Warehouse, "mark_passed", fail_after_all_writes)
+            resumed().run(stage)
+        if stage != "publish":
+            with pytest.raises(StageFailedError, match=f"'{stage}' has not passed"):
+                resumed().run("publish")
+        assert seen_by_readers() == earlier
+        run = resumed().run(stage)
+
+    assert_same_rows(run.totals(), expected(odd_dir, "full_refresh_job"))
+    assert_same_rows(kpi_summary(spark, folder), expected(odd_dir, "kpi_summary"))
     for name, stored in PUBLISHED.items():
         assert_same_rows(spark.sql(f"SELECT * FROM restarted.{name}"), expected(odd_dir, stored))
+    through_views = view_totals(open_session(spark, "restarted"))
+    assert_same_rows(through_views, expected(odd_dir, "publish_sql_views"))
+
+
+def test_a_cancellation_reaches_the_figures_and_the_segments(spark, tmp_path):
+    sales = [(1, "2024-03-01", 500), (1, "2024-01-01", 10), (2, "2024-02-01", 20)]
+    exports = simple_exports(sales)
+    cancelled = {"order_status": "Cancelled", "update_id": 1, "changed_at": datetime(2026, 1, 1)}
+    exports["order_updates"] = [exports["raw_orders"][0] | cancelled]
+    data_dir, folder = write_exports(tmp_path / "in", exports), str(tmp_path / "out")
+    changes = refresh_with_updates_job(spark, data_dir, folder, "cancelled")
+    assert sorted(changes.select("revenue_change", "previous_segment", "segment").collect()) == [
+        (-500, "Champions", "Lost"),
+        (0, "Lost", "Champions"),
+    ]
+    assert read_extract(published_run(spark, folder), "kpi_summary")[0]["total_revenue"] == "30.00"
 
 
 def test_publishing_never_drops_a_managed_table(spark, refreshed, odd_dir):

@@ -1,7 +1,9 @@
 """Each SQL question, as the report job delivers it, against the plain statements."""
 
 import json
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +11,40 @@ from pyspark.sql import functions as F
 from tests.compare import ask_duckdb, assert_same_rows
 from tillbook.expected import with_inputs
 from tillbook.jobs.sql_report import sql_report_job
+from tillbook.plans.shop import StoredShop
 from tillbook.questions.expected_answers import EXPECTED_ANSWERS
-from tillbook.questions.library import load_questions
-from tillbook.sources.warehouse import Warehouse
+from tillbook.questions.library import TOPICS, load_questions, open_session
+from tillbook.segments.rfm import score_by_equal_tiles
+from tillbook.session import run_together
+from tillbook.sources.runs import published_run
+
+# How a reader expects each ranked answer to be sorted; #n is its n-th column.
+READING_ORDERS = {
+    "#1": """categories order_statuses payment_methods shipping_methods monthly_totals
+        revenue_growth running_revenue new_and_returning order_growth spend_bands discount_bands""",
+    "#2 DESC": "category_margins category_shares busiest_weekdays",
+    "revenue DESC": "payment_mix sales_by_state top_sub_categories category_leaders",
+    "total_revenue DESC": "top_products_by_revenue segment_sizes",
+    "profit_margin_pct DESC": "top_products_by_margin",
+    "profit_margin_pct": "worst_margins",
+    "lifetime_revenue DESC, customer_id": "biggest_spenders",
+    "state, lifetime_revenue DESC, customer_id": "biggest_spenders_per_state",
+    "round(revenue - prev_order_revenue, 2), customer_id": "shrinking_orders",
+    "#4 DESC": """top_products_by_units best_segments_by_state cancellations_by_category
+        late_parcels payment_failures""",
+    "rfm_sum DESC, customer_id": "best_by_equal_tiles",
+    "monetary DESC, customer_id": "win_back_targets",
+    "avg_rating DESC": "category_ratings",
+    "regexp_extract(#1, '[0-9]+')::INT": "ratings_by_delivery_time",
+    "avg_delivery_days": "transit_times",
+}
 
 
 @pytest.fixture(scope="module")
 def delivery(spark, odd_dir, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("answers")))
-    return warehouse, sql_report_job(spark, odd_dir, warehouse.folder, "questioned").collect()
+    folder = str(tmp_path_factory.mktemp("answers"))
+    listing = sql_report_job(spark, odd_dir, folder, "questioned").collect()
+    return published_run(spark, folder), listing
 
 
 def test_there_are_52_questions_each_with_its_wording():
@@ -40,3 +67,28 @@ def test_answer(delivery, odd_dir, question):
     assert {row.row_count for row in listed} == {actual.num_rows}
     records = [json.loads(row.result_row) for row in listed if row.result_row]
     assert [list(record) for record in records] == [answer.columns] * actual.num_rows
+
+
+@pytest.mark.parametrize(
+    "name, order", [(name, by) for by, names in READING_ORDERS.items() for name in names.split()]
+)
+def test_places_give_the_reading_order(delivery, name, order):
+    rows = [row for row in delivery[1] if row.statement == name]
+    answer = pa.Table.from_pylist([json.loads(r.result_row) | {"place": r.place} for r in rows])
+    with duckdb.connect(config={"default_null_order": "nulls_first_on_asc_last_on_desc"}) as db:
+        places = db.from_arrow(answer).query("answer", f"FROM answer ORDER BY {order}, place")
+        assert [row[-1] for row in places.fetchall()] == list(range(1, len(rows) + 1))
+
+
+def test_the_six_files_give_the_same_answers_in_a_new_session(spark, delivery):
+    warehouse, session = delivery[0], open_session(spark, "questioned")
+    scripts = "".join(Path(warehouse.path(f"sql/{topic}.sql")).read_text() for topic in TOPICS)
+    statements = dict(zip(load_questions(), scripts.split(";\n")[:-1], strict=True))
+
+    def compare(question):
+        stored = warehouse.read(f"answers/{question.title}")
+        assert_same_rows(session.sql(statements[question]), stored)
+
+    run_together(spark, compare, statements)
+    all_scores = score_by_equal_tiles(StoredShop(warehouse).buyers)
+    assert_same_rows(session.table("tile_scores"), all_scores)

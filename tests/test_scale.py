@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillbook.errors import TillbookError
 from tillbook.features.orders import order_timeline
+from tillbook.jobs.segments import segment_history_job
+from tillbook.models import queries as models
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.impute import fill_with_group_median
 from tillbook.operators.joins import lookup
@@ -45,6 +47,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_keys(rows):
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(rows)))
+
+
 def largest_share(rows):
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()
     return max(size for _, size, _ in sizes) / ROWS
@@ -77,8 +83,8 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, confi
     with_broadcast = open_shop(spark, odd_dir).lines
     monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_BYTES", 1000)
     with_shuffle = open_shop(spark, odd_dir).lines
-    assert "BroadcastExchange" in plan_of(with_broadcast)
-    assert "BroadcastExchange" not in plan_of(with_shuffle)
+    assert broadcast_keys(with_broadcast) == {"product_id", "_slot"}
+    assert broadcast_keys(with_shuffle) == {"_slot"}
     assert_same_rows(with_broadcast, with_shuffle)
 
 
@@ -96,11 +102,22 @@ def test_quantiles_read_their_input_once(hot_rows):
         tables.customer_lifetime_value,
         reports.win_back_list,
         reports.dashboard_slices,
+        reports.dashboard_date_ranges,
+        models.churn_model_quality,
+        segment_history_job,
     ],
     ids=lambda query: query.__name__,
 )
-def test_large_results_need_no_global_window_cross_join_or_python(spark, odd_dir, query):
-    plan = plan_of(query(spark, odd_dir))
+def test_no_step_needs_a_global_window_cross_join_or_python(spark, odd_dir, query, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    store = frame_type.checkpoint
+
+    def record_and_store(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record_and_store)
+    plan = "\n".join([plan_of(query(spark, odd_dir)), *plans])
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
@@ -124,6 +141,16 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark, odd_dir, quer
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(query(spark, odd_dir)))
 
 
+def test_a_range_of_months_reads_only_their_files(spark, refreshed, odd_dir):
+    folder = refreshed(odd_dir).output_dir
+    plan = plan_of(reports.dashboard_date_ranges(spark, folder, [("2024-01", "2024-03")]))
+    assert re.search(r"PartitionFilters: \[.*>= 2024-01.*<= 2024-03", plan)
+
+
+def test_product_reports_on_a_warehouse_need_no_join_with_orders(spark, refreshed, odd_dir):
+    assert "Join" not in plan_of(reports.category_performance(spark, refreshed(odd_dir).output_dir))
+
+
 def test_checkpoints_are_files_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     own_folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)

@@ -11,15 +11,19 @@ from tillbook.errors import TillbookError
 from tillbook.incremental.order_updates import merge_order_updates, refresh_monthly_totals
 from tillbook.jobs import audits, refresh
 from tillbook.jobs.plain_csv import import_dumps
+from tillbook.jobs.recovery_drill import refresh_recovery_job
+from tillbook.jobs.segments import segment_history_job
 from tillbook.jobs.signups import ingest_signup_csv
-from tillbook.jobs.sql_report import deliver_answers
+from tillbook.jobs.sql_report import deliver_answers, publish_questions, view_totals
 from tillbook.models import queries as models
 from tillbook.plans import queries as tables
 from tillbook.quality import queries as quality
-from tillbook.questions.library import load_questions, prepare_tables
+from tillbook.questions.library import load_questions, open_session, publish_views
 from tillbook.reports import queries as reports
+from tillbook.reports.date_ranges import Selection
 from tillbook.session import build_session
 from tillbook.sources.catalog import DEFAULT_NAMESPACE, publish_tables
+from tillbook.sources.runs import PUBLISHED, published_run
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.customer_rollup import stream_customer_rollup
 from tillbook.streaming.late_deliveries import stream_late_deliveries
@@ -49,6 +53,7 @@ PLAIN_JOBS = {
     "ingest-signups": ingest_signup_csv,
     "merge-updates": merge_order_updates,
     "restate-months": refresh_monthly_totals,
+    "segment-history": segment_history_job,
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -81,16 +86,26 @@ def _list() -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Build the warehouse, the dashboard extracts and the SQL tables from the raw exports."""
+    stages = [stage for stage in refresh.STAGES if stage in options.stages]
     places = options.input, options.output, options.namespace
-    if not options.stages:
-        return refresh.full_refresh_job(spark, *places)
-    refresh.Refresh.of(spark, *places).run(*(s for s in refresh.STAGES if s in options.stages))
-    return None
+    run = refresh.Refresh.of(spark, *places, options.with_updates, resume="cleaning" not in stages)
+    run.run(*stages)
+    return run.totals() if PUBLISHED in stages else None
+
+
+def _drill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """In a trial folder and namespace, let a refresh fail and show what readers see."""
+    return refresh_recovery_job(spark, options.input)
+
+
+def _current(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folder of the last complete refresh, with its tables and dashboard extracts."""
+    print(published_run(spark, options.warehouse).folder)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the tables of a warehouse; the exit status is 1 if a check fails."""
-    checks = audits.validate_warehouse(Warehouse(spark, options.warehouse)).collect()
+    checks = audits.validate_warehouse(published_run(spark, options.warehouse)).collect()
     for check in checks:
         print(f"{check.check_name}: {check.violations} violations")
     failed = [check.check_name for check in checks if not check.passed]
@@ -100,27 +115,43 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _findings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the published records that fail a sanity check as `quality_findings`."""
-    warehouse = Warehouse(spark, options.warehouse)
-    publish_tables(warehouse, options.namespace)
+    warehouse = _registered(spark, options)
     findings = audits.check_published_tables(spark, options.namespace)
     return warehouse.write("quality_findings", findings)
 
 
+def _views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the views that the SQL questions share, and write the questions under `sql`."""
+    publish_questions(_registered(spark, options), options.namespace)
+    return view_totals(open_session(spark, options.namespace))
+
+
 def _questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run all SQL questions on a warehouse and store the results under `answers`."""
-    warehouse = Warehouse(spark, options.warehouse)
-    publish_tables(warehouse, options.namespace)
-    return deliver_answers(warehouse, options.namespace)
+    return deliver_answers(_registered(spark, options), options.namespace)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one query or one of the SQL questions on a warehouse's published tables."""
-    publish_tables(Warehouse(spark, options.warehouse), options.namespace)
-    for question in load_questions():
-        if question.title == options.statement:
-            return question.answer(spark, prepare_tables(spark, options.namespace))
-    spark.catalog.setCurrentDatabase(options.namespace)
-    return spark.sql(options.statement)
+    """Run one query or one of the SQL questions on a warehouse's published tables and views."""
+    _registered(spark, options)
+    publish_views(spark, options.namespace)
+    questions = {question.title: question.sql for question in load_questions()}
+    statement = questions.get(options.statement, options.statement)
+    return open_session(spark, options.namespace).sql(statement)
+
+
+def _date_range(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show revenue, profit, orders and distinct customers for a range of months."""
+    chosen = {"chosen": Selection(options.categories, options.states, options.segments)}
+    months = [(options.first_month, options.last_month)]
+    return reports.dashboard_date_ranges(spark, options.input, months, chosen)
+
+
+def _registered(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The last complete refresh, with its tables in this session's catalog."""
+    warehouse = published_run(spark, options.warehouse)
+    publish_tables(warehouse, options.namespace)
+    return warehouse
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -165,19 +196,35 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     full = add("refresh", _refresh, "input", "output")
-    full.add_argument("--stages", nargs="+", choices=refresh.STAGES, help="run only these stages")
+    full.add_argument(
+        "--stages",
+        nargs="+",
+        choices=refresh.STAGES,
+        default=refresh.STAGES,
+        help="run only these stages; without cleaning, they continue the unfinished run",
+    )
+    full.add_argument("--with-updates", action="store_true", help="merge the order updates in")
+    add("recovery-drill", _drill, "input")
+    add("current", _current, "warehouse")
     add("validate", _validate, "warehouse")
+    views = add("publish-views", _views, "warehouse")
     findings = add("findings", _findings, "warehouse")
     questions = add("questions", _questions, "warehouse")
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement", help="a Spark SQL query, or a question as TOPIC/NAME")
-    for command in (full, findings, questions, sql):
+    for command in (full, views, findings, questions, sql):
         command.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="of the SQL tables")
 
     report = add("report", _report, "input")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="see the list command")
     report.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
 
+    months = add("date-range", _date_range, "input")
+    for end in ("first_month", "last_month"):
+        months.add_argument(end, help="as yyyy-MM")
+    for values in ("categories", "states", "segments"):
+        months.add_argument(f"--{values}", nargs="+", help=f"count only these {values}")
+
     stream = add("stream", _stream, "input", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)

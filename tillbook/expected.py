@@ -2,13 +2,16 @@
 
 Each statement lies in the `expected` folder beside its query. It is written the obvious way,
 with no regard for scale, over the raw exports and the other statements' results. A call in
-braces, such as `{percent(profit; revenue)}`, stands for one of the snippets below.
+braces, such as `{percent(profit; revenue)}`, stands for one of the snippets below. With
+`updated_` before its name, a statement builds on `updated_clean_orders` instead of `clean_orders`.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_UPDATED = "updated_"
+_TABLE_READ = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
 _SPACES = r"[\p{{Z}}\t-\r\x{{85}}]+"
 _CASED = r"\p{{Lu}}\p{{Ll}}\p{{Lt}}"
 _TRIM = f"nullif(regexp_replace({{0}}, '^{_SPACES}|{_SPACES}$', '', 'g'), '')"
@@ -45,7 +48,7 @@ def statement_names() -> list[str]:
 
 def expected_sql(name: str) -> str:
     """One self-contained DuckDB query over views named like the raw exports."""
-    return with_inputs(_files()[name].read_text("utf-8"))
+    return with_inputs(_statement(name))
 
 
 def with_inputs(sql: str) -> str:
@@ -53,9 +56,9 @@ def with_inputs(sql: str) -> str:
     inputs: dict[str, str] = {}
 
     def gather(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name in _files() and name not in inputs:
-                statement = _files()[name].read_text("utf-8")
+        for _, name in _TABLE_READ.findall(text):
+            if name.removeprefix(_UPDATED) in _files() and name not in inputs:
+                statement = _statement(name)
                 gather(statement)
                 inputs[name] = statement
 
@@ -65,6 +68,15 @@ def with_inputs(sql: str) -> str:
     return "WITH " + ",\n".join(tables) + "\nSELECT * FROM result"
 
 
+def _statement(name: str) -> str:
+    if name in _files():
+        return _files()[name].read_text("utf-8")
+    return _TABLE_READ.sub(
+        lambda read: f"{read[1]} {_UPDATED}{read[2]}" if read[2] in _files() else read[0],
+        _statement(name.removeprefix(_UPDATED)),
+    )
+
+
 def _expand(sql: str) -> str:
     return re.sub(
         r"\{(\w+)\(([^{}]*)\)\}", lambda call: SNIPPETS[call[1]].format(*call[2].split(";")), sql

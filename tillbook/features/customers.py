@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.features.orders import sales
-from tillbook.functions.numbers import cents, quotient, sum_amounts
+from tillbook.functions.numbers import cents, if_storable, quotient, sum_money
 
 ZERO_WITHOUT_ORDERS = (
     "order_count",
@@ -26,23 +26,28 @@ PURCHASE_HISTORY = (
 )
 
 
-def purchase_totals(orders: DataFrame, *extra: Column) -> DataFrame:
-    """Per customer with sales: their number, revenue and dates, and any `extra` aggregates."""
+def purchase_totals(orders: DataFrame, *extra: Column, only: Column | None = None) -> DataFrame:
+    """Per customer with sales: their number, revenue and dates, and any `extra` aggregates.
+
+    With `only`, just the sales that meet that condition count, but `extra` still sees them all.
+    """
+    counts = F.lit(True) if only is None else only
+    day = F.when(counts, F.col("order_date"))
     totals = (
         sales(orders)
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("order_count"),
-            sum_amounts("revenue").alias("total_revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+            F.count_if(counts).alias("order_count"),
+            sum_money(orders, "revenue", counts).alias("total_revenue"),
+            F.min(day).alias("first_order_date"),
+            F.max(day).alias("last_order_date"),
             *extra,
         )
     )
     tenure = F.datediff("last_order_date", "first_order_date")
     return totals.withColumns(
         {
-            "average_order_value": cents(quotient("total_revenue", "order_count")),
+            "average_order_value": cents(quotient(if_storable("total_revenue"), "order_count")),
             "customer_tenure_days": F.coalesce(tenure, F.lit(0)),
         }
     )
@@ -52,14 +57,14 @@ def build_customer_features(customers: DataFrame, orders: DataFrame) -> DataFram
     """Every registered customer with the rollup of their priced orders, zeros if there are none."""
     totals = purchase_totals(
         orders,
-        sum_amounts("profit").alias("total_profit"),
+        sum_money(orders, "profit").alias("total_profit"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
     return (
         customers.join(totals, "customer_id", "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in ZERO_WITHOUT_ORDERS})
         .withColumn("is_repeat_customer", F.col("order_count") > 1)
-        .select(*schemas.CUSTOMER_FEATURES.names)
+        .to(schemas.CUSTOMER_FEATURES)
     )
 
 

@@ -4,26 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.numbers import cents, ratio
+from tillbook.functions.numbers import OPERAND, if_storable, ratio
 from tillbook.operators.joins import broadcast_if_small, lookup
 
 
 def profit_margin() -> Column:
     """Profit as a fraction of revenue, to four decimals; 0 unless revenue is positive."""
-    return F.when(F.col("revenue") > 0, ratio("profit", "revenue", decimals=4)).otherwise(0.0)
+    margin = ratio(if_storable("profit"), if_storable("revenue"), decimals=4)
+    return F.when(F.col("revenue") > 0, margin).otherwise(0.0)
 
 
 def price_lines(lines: DataFrame) -> DataFrame:
-    """Add revenue, discount, cost, profit and margin to lines that carry their `cost_price`."""
+    """Add revenue, discount, cost, profit and margin to lines that carry their `cost_price`.
+
+    The amounts are wide enough for any price, so a line that is dropped later can't overflow.
+    """
     gross = F.col("quantity") * F.col("unit_price")
     amounts = {
-        "revenue": cents(gross * (1 - F.col("discount"))),
-        "discount_amount": cents(gross * F.col("discount")),
-        "cost": cents(F.col("quantity") * F.col("cost_price")),
+        "revenue": gross * (1 - F.col("discount")),
+        "discount_amount": gross * F.col("discount"),
+        "cost": F.col("quantity") * F.col("cost_price"),
     }
     return (
-        lines.withColumns(amounts)
-        .withColumn("profit", (F.col("revenue") - F.col("cost")).cast(schemas.MONEY))
+        lines.withColumns({name: exact.cast(OPERAND) for name, exact in amounts.items()})
+        .withColumn("profit", (F.col("revenue") - F.col("cost")).cast(OPERAND))
         .withColumn("profit_margin", profit_margin())
     )
 
@@ -32,4 +36,4 @@ def enrich_lines(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean line with its product's attributes and its economics."""
     attributes = broadcast_if_small(products.drop("product_name"))
     priced = price_lines(lookup(order_items, attributes, "product_id", "left"))
-    return priced.select(*schemas.ORDER_ITEMS_ENRICHED.names)
+    return priced.to(schemas.ORDER_ITEMS_ENRICHED)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.features.lines import profit_margin
 from tillbook.functions.dates import weekday_name, year_month
-from tillbook.functions.numbers import sum_amounts
+from tillbook.functions.numbers import cents, sum_money
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_rows
@@ -32,8 +32,9 @@ def dated_sales(orders: DataFrame) -> DataFrame:
 
 
 def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines that belong to sales."""
-    return lookup(lines, sales(orders).select("order_id"), "order_id")
+    """The lines that belong to sales, with their order's customer, state and month."""
+    placed = sales(orders).select("order_id", "customer_id", "state", "year_month")
+    return lookup(lines, placed, "order_id").to(schemas.SOLD_LINES)
 
 
 def delivery_days() -> Column:
@@ -44,7 +45,7 @@ def delivery_days() -> Column:
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order that has lines: its amounts, units and number of different products."""
     return lines.groupBy("order_id").agg(
-        *(sum_amounts(amount).alias(amount) for amount in AMOUNTS),
+        *(sum_money(lines, amount).alias(amount) for amount in AMOUNTS),
         F.sum("quantity").alias("item_count"),
         F.count_distinct("product_id").alias("distinct_products"),
     )
@@ -82,8 +83,9 @@ def with_fulfilment(orders: DataFrame, payments: DataFrame, shipping: DataFrame)
 
 
 def with_place(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders of known customers, with the customer's city and state."""
-    return lookup(orders, customers.select("customer_id", "city", "state"), "customer_id")
+    """The priced orders of known customers, with the customer's city and state."""
+    known = lookup(orders, customers.select("customer_id", "city", "state"), "customer_id")
+    return known.withColumns({name: cents(name) for name in AMOUNTS})
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:
@@ -118,5 +120,5 @@ def enrich_orders(orders: DataFrame, timeline: DataFrame, customers: DataFrame)
                 "is_first_order": sequence == 1,
             }
         )
-        .select(*schemas.ORDERS_ENRICHED.names)
+        .to(schemas.ORDERS_ENRICHED)
     )

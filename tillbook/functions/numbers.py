@@ -7,7 +7,7 @@ divisor gives null.
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.schemas import MONEY
@@ -41,6 +41,20 @@ def sum_amounts(amount: Column | str) -> Column:
     return (whole_cents * CENT).cast(MONEY)
 
 
+def sum_money(rows: DataFrame, name: str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of a column of money, or of its values `where` a condition holds.
+
+    Amounts whose references are still unchecked come in a wider type, and their sum stays wide.
+    """
+    amount = F.col(name) if where is None else F.when(where, F.col(name))
+    return sum_amounts(amount) if rows.schema[name].dataType == MONEY else F.sum(amount)
+
+
+def if_storable(name: str) -> Column:
+    """A wide amount as money, or null if it is so large that its row must be dropped or fail."""
+    return F.col(name).try_cast(MONEY)
+
+
 def total_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: `total` over the rows that meet `condition`."""
     return total(F.when(condition, _column(value)))

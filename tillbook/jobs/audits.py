@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.refresh import STAGES_TO_PUBLISH, Refresh
+from tillbook.jobs.refresh import STAGES, Refresh
 from tillbook.quality.checks import count_violations, failing_records
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_NAMESPACE, published_tables
@@ -45,5 +45,5 @@ def warehouse_quality_job(
     namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish, then list the records that shouldn't reach a report unnoticed."""
-    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES)
     return check_published_tables(spark, refresh.namespace)

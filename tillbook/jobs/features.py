@@ -10,6 +10,7 @@ from tillbook.features.orders import (
     is_sale,
     order_timeline,
     price_orders,
+    sold_lines,
     with_fulfilment,
 )
 from tillbook.functions.numbers import percent, percent_of_rows, total_if
@@ -19,7 +20,10 @@ from tillbook.sources.warehouse import Warehouse
 
 
 def store_features(warehouse: Warehouse) -> None:
-    """Write the three feature tables, each from the stored one before it."""
+    """Write the three feature tables, each from the stored one before it, and the sold lines.
+
+    Those lie in a folder per month, so product reports need no join and date filters skip files.
+    """
     read = warehouse.read
     customers, orders = read("clean_customers"), read("clean_orders")
     lines, timeline = run_all(
@@ -33,7 +37,12 @@ def store_features(warehouse: Warehouse) -> None:
         price_orders(orders, lines), read("clean_payments"), read("clean_shipping")
     )
     enriched = warehouse.write("orders_enriched", enrich_orders(fulfilled, timeline, customers))
-    warehouse.write("customer_features", build_customer_features(customers, enriched))
+    sold = sold_lines(lines, enriched).hint("rebalance", "year_month")
+    run_all(
+        warehouse.spark,
+        lambda: warehouse.write("customer_features", build_customer_features(customers, enriched)),
+        lambda: warehouse.write("sold_lines", sold, "year_month"),
+    )
 
 
 def feature_summary(warehouse: Warehouse) -> DataFrame:

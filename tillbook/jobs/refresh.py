@@ -1,9 +1,9 @@
 """The refresh from raw exports to published tables, and the jobs that end at one of its stages.
 
-Every stage reads only what earlier stages stored and replaces its own tables whole, so a refresh
-can be repeated, or started again after a stop, without leaving doubled or stale rows. A job that
-is given no `output_dir` is a trial run: it writes to a new folder inside `spark.checkpoint.dir`
-and publishes in a namespace named after that folder, so it leaves the analysts' tables alone.
+Every refresh fills a run of its own, in which each stage reads only what earlier stages stored.
+SQL tables, reports and extracts move on to it once all stages have passed, so a refresh can fail or
+be repeated at any point without harm. A job that is given no `output_dir` is a trial: it writes to
+a new folder inside `spark.checkpoint.dir` and publishes in a namespace named after that folder.
 """
 
 import logging
@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import StageFailedError
+from tillbook.errors import StageFailedError, TillbookError
 from tillbook.jobs.cleaning import cleaning_summary, store_clean_tables
 from tillbook.jobs.dashboard import export_dashboard, extract_summary, revenue_total
 from tillbook.jobs.features import feature_summary, store_features
@@ -20,8 +20,10 @@ from tillbook.jobs.segments import store_segments
 from tillbook.operators.joins import stack
 from tillbook.quality.profiles import table_shapes
 from tillbook.schemas import SHOP_TABLES
+from tillbook.session import new_work_folder
 from tillbook.sources.catalog import DEFAULT_NAMESPACE, publish_tables, published_tables
 from tillbook.sources.exports import Exports
+from tillbook.sources.runs import PUBLISHED, find_published_run, new_run, unfinished_run
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,9 +34,8 @@ STAGES = {
     "features": ("order_items_enriched", "orders_enriched", "customer_features"),
     "segments": ("rfm_segments", "rfm_segment_summary"),
     "dashboard": ("customer_lifetime_value",),
-    "publish": (),
+    PUBLISHED: (),
 }
-STAGES_TO_PUBLISH = ("cleaning", "features", "segments", "publish")
 
 
 @dataclass
@@ -42,8 +43,10 @@ class Refresh:
     """One run of some or all stages from a folder of exports into a warehouse."""
 
     exports: Exports
+    output_dir: str
     warehouse: Warehouse
     namespace: str
+    with_updates: bool = False
     extracts: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
@@ -53,29 +56,58 @@ class Refresh:
         input_dir: str,
         output_dir: str | None,
         namespace: str | None = None,
+        with_updates: bool = False,
+        resume: bool = False,
     ) -> "Refresh":
-        """A refresh between two locations."""
-        warehouse = Warehouse.at(spark, output_dir)
-        default = DEFAULT_NAMESPACE if output_dir else warehouse.folder.rpartition("/")[2]
-        return cls(Exports(spark, input_dir), warehouse, namespace or default)
+        """A refresh into a new run, or with `resume` into the one that was left unfinished."""
+        folder = output_dir or new_work_folder(spark)
+        run = unfinished_run(spark, folder) if resume else new_run(spark, folder)
+        default = DEFAULT_NAMESPACE if output_dir else folder.rpartition("/")[2]
+        return cls(Exports(spark, input_dir), folder, run, namespace or default, with_updates)
 
     def run(self, *stages: str) -> "Refresh":
         """Run the stages in turn. The first that fails ends the run with `StageFailedError`."""
         actions = {
-            "cleaning": lambda: store_clean_tables(self.exports, self.warehouse),
+            "cleaning": lambda: store_clean_tables(self.exports, self.warehouse, self.with_updates),
             "features": lambda: store_features(self.warehouse),
             "segments": lambda: store_segments(self.warehouse),
             "dashboard": lambda: self.extracts.update(export_dashboard(self.warehouse)),
-            "publish": lambda: publish_tables(self.warehouse, self.namespace),
+            PUBLISHED: self._publish,
         }
         for stage in stages:
             log.info("stage %s into %s", stage, self.warehouse.folder)
             try:
                 actions[stage]()
+                self.warehouse.mark_passed(stage)
             except Exception as error:
+                if stage == PUBLISHED:
+                    self._restore_tables()
                 raise StageFailedError(stage, error) from error
         return self
 
+    def totals(self) -> DataFrame:
+        """The rows and revenue of each stored table."""
+        return stack(
+            _stored_totals(self.warehouse, table, stage)
+            for stage, tables in enumerate(STAGES.values(), start=1)
+            for table in tables
+        )
+
+    def _publish(self) -> None:
+        for stage in STAGES:
+            if stage != PUBLISHED and not self.warehouse.has_passed(stage):
+                raise TillbookError(f"stage '{stage}' has not passed in {self.warehouse.folder}")
+        publish_tables(self.warehouse, self.namespace)
+
+    def _restore_tables(self) -> None:
+        """Point any tables that were moved on already back at the last complete run."""
+        earlier = find_published_run(self.warehouse.spark, self.output_dir)
+        try:
+            if earlier:
+                publish_tables(earlier, self.namespace)
+        except Exception:
+            log.exception("could not point the tables back at %s", earlier.folder)
+
 
 def cleaning_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and store the seven exports; return each table's rows before and after."""
@@ -110,7 +142,7 @@ def publish_sql_tables(
     namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish the eight SQL tables; return their sizes as read under their names."""
-    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES)
     return table_shapes(published_tables(spark, refresh.namespace))
 
 
@@ -121,12 +153,7 @@ def full_refresh_job(
     namespace: str | None = None,
 ) -> DataFrame:
     """Run every stage; return the rows and revenue of each stored table."""
-    warehouse = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES).warehouse
-    return stack(
-        _stored_totals(warehouse, table, stage)
-        for stage, tables in enumerate(STAGES.values(), start=1)
-        for table in tables
-    )
+    return Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES).totals()
 
 
 def _stored_totals(warehouse: Warehouse, table: str, stage: int) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Stage 3 of a refresh: enriched orders to customer segments."""
+"""Stage 3 of a refresh, from enriched orders to customer segments, and the segments' history."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.features.customers import PURCHASE_HISTORY, purchase_totals
+from tillbook.plans.shop import open_shop
 from tillbook.segments import rfm
+from tillbook.segments.history import segment_history
 from tillbook.session import checkpoint, run_all
 from tillbook.sources.warehouse import Warehouse
 
@@ -24,6 +26,14 @@ def store_segments(warehouse: Warehouse) -> None:
     )
 
 
+def segment_history_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each buyer's segments over time as `segment_history`, from exports or a warehouse."""
+    history = segment_history(open_shop(spark, input_dir).orders)
+    return Warehouse.at(spark, output_dir).write("segment_history", history)
+
+
 def _store_scores(warehouse: Warehouse, buyers: DataFrame) -> None:
     segments = rfm.segment_customers(rfm.score_customers(buyers), warehouse.read("clean_customers"))
     stored = warehouse.write("rfm_segments", segments)

@@ -1,39 +1,77 @@
-"""Answering all SQL questions and delivering the results."""
+"""Giving analysts the SQL questions: as files to run themselves, or answered."""
+
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.refresh import STAGES_TO_PUBLISH, Refresh
+from tillbook.functions.numbers import total
+from tillbook.jobs.refresh import STAGES, Refresh
 from tillbook.operators.joins import stack
-from tillbook.questions.library import Question, load_questions, prepare_tables
+from tillbook.operators.ranking import number_rows
+from tillbook.questions.library import (
+    TOPICS,
+    Question,
+    load_questions,
+    open_batch_session,
+    open_session,
+    publish_views,
+    topic_script,
+)
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_NAMESPACE
+from tillbook.sources.files import write_text
 from tillbook.sources.warehouse import Warehouse
 
 
+def publish_questions(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """Publish what the statements share, and write them to the warehouse as `sql/<topic>.sql`."""
+    publish_views(warehouse.spark, namespace)
+    for topic in TOPICS:
+        write_text(warehouse.spark, warehouse.path(f"sql/{topic}.sql"), topic_script(topic))
+
+
 def deliver_answers(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store each statement's result, typed and in order, as `answers/<topic>/<statement>`.
 
-    Returns all results in one table: a row per result row, as JSON in `result_row`. A statement
-    that found nothing has a single row with a `row_count` of 0 and no `result_row`.
+    Returns all results in one table: a row per result row, with its `place` from 1 and as JSON in
+    `result_row`. A statement that found nothing has one row with a `row_count` of 0 and neither.
     """
-    spark = warehouse.spark
-    tables = prepare_tables(spark, namespace)
+    publish_questions(warehouse, namespace)
+    spark, session = warehouse.spark, open_batch_session(warehouse, namespace)
+    questions = load_questions()
 
-    def deliver(question: Question) -> DataFrame:
+    def store(question: Question) -> tuple[DataFrame, int]:
         size = Observation()
-        answer = question.answer(spark, tables).observe(size, F.count("*").alias("rows"))
+        answer = session.sql(question.sql).observe(size, F.count("*").alias("rows"))
         stored = warehouse.write(f"answers/{question.title}", answer)
-        row_count = size.get["rows"]
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        return (stored if row_count else spark.range(1, numPartitions=1)).select(
-            F.lit(question.topic).alias("topic"),
-            F.lit(question.name).alias("statement"),
-            F.lit(row_count).cast("long").alias("row_count"),
-            F.when(F.lit(row_count > 0), as_json).alias("result_row"),
+        rows = stored.select(
+            F.struct("_metadata.file_name", "_metadata.row_index").alias("stored_at"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result_row"),
         )
+        if not size.get["rows"]:
+            rows = spark.sql("SELECT NULL AS stored_at, NULL AS result_row")
+        return rows.withColumn("number", F.lit(questions.index(question))), size.get["rows"]
 
-    return stack(run_together(spark, deliver, load_questions()))
+    results, counts = zip(*run_together(spark, store, questions))
+    listed, _ = number_rows(stack(results), ["number", "stored_at"], "line")
+    lines_before = accumulate((max(count, 1) for count in counts), initial=0)
+    topic, statement, row_count, before = (
+        F.lit(list(values))[F.col("number")]
+        for values in (
+            (question.topic for question in questions),
+            (question.name for question in questions),
+            counts,
+            lines_before,
+        )
+    )
+    return listed.select(
+        topic.alias("topic"),
+        statement.alias("statement"),
+        row_count.cast("long").alias("row_count"),
+        F.when(row_count > 0, F.col("line") - before).alias("place"),
+        "result_row",
+    )
 
 
 def sql_report_job(
@@ -43,5 +81,31 @@ def sql_report_job(
     namespace: str | None = None,
 ) -> DataFrame:
     """Refresh and publish the tables, then run all 52 statements against them."""
-    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES_TO_PUBLISH)
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES)
     return deliver_answers(refresh.warehouse, refresh.namespace)
+
+
+def publish_sql_views(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Refresh, and publish tables, views and SQL files; sum up the two sales views by month."""
+    refresh = Refresh.of(spark, input_dir, output_dir, namespace).run(*STAGES)
+    publish_questions(refresh.warehouse, refresh.namespace)
+    return view_totals(open_session(spark, refresh.namespace))
+
+
+def view_totals(session: SparkSession) -> DataFrame:
+    """What `sales` and `sold_lines` hold per month, as an analyst's session sees them."""
+    return stack(
+        session.table(view)
+        .groupBy(F.lit(view).alias("view_name"), "year_month")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customers"),
+            *(total(name).cast("double").alias(name) for name in ("revenue", "profit")),
+        )
+        for view in ("sales", "sold_lines")
+    )

@@ -19,6 +19,7 @@ from tillbook.segments import rfm
 from tillbook.segments.lifetime_value import estimate_lifetime_value
 from tillbook.session import checkpoint
 from tillbook.sources.exports import Exports
+from tillbook.sources.runs import find_published_run
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,8 @@ class Shop:
     payments: DataFrame
     shipments: DataFrame
     reviews: DataFrame
+    # Clean orders, possibly with those of unknown customers, likewise.
+    order_headers: DataFrame
 
     # Clean orders with at least their totals, calendar fields and place.
     orders: DataFrame
@@ -51,11 +54,8 @@ class Shop:
     fulfilled_orders: DataFrame
     # The purchase history of active customers, in a form that is cheap to read repeatedly.
     buyers: DataFrame
-
-    @property
-    def sold_lines(self) -> DataFrame:
-        """The enriched lines of orders that weren't cancelled."""
-        return order_features.sold_lines(self.lines, self.clean_orders)
+    # The enriched lines of orders that weren't cancelled, with customer, state and month.
+    sold_lines: DataFrame
 
 
 class StoredShop(Shop):
@@ -66,6 +66,7 @@ class StoredShop(Shop):
         "payments": "clean_payments",
         "shipments": "clean_shipping",
         "reviews": "clean_reviews",
+        "order_headers": "clean_orders",
         "orders": "orders_enriched",
         "fulfilled_orders": "orders_enriched",
     }
@@ -89,7 +90,8 @@ class DerivedShop(Shop):
 
     Attributes are attached by left joins to rows that Catalyst knows to be unique, so a report
     pays only for the joins whose columns it uses. References are checked as late as possible,
-    by a join that is needed anyway, which keeps all work per order in one partitioning.
+    by a join that is needed anyway, which keeps all work per order in one partitioning. Amounts
+    stay wide until then, so no row that cleaning drops can overflow.
     """
 
     def __init__(self, exports: Exports):
@@ -150,10 +152,18 @@ class DerivedShop(Shop):
     def reviews(self) -> DataFrame:
         return self.cleaning("reviews").candidates.where("known_customer AND known_product")
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        return cleaning.distinct_orders(self._raw("orders"))
+
     @cached_property
     def order_items_enriched(self) -> DataFrame:
         known = lookup(self.lines, self.clean_orders.select("order_id"), "order_id")
-        return known.select(*self.lines.columns)
+        return known.to(schemas.ORDER_ITEMS_ENRICHED)
+
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        return order_features.sold_lines(self.lines, self.orders)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -187,9 +197,7 @@ class DerivedShop(Shop):
     @cached_property
     def _priced_orders(self) -> DataFrame:
         """Orders with their totals, before their customers are checked."""
-        return order_features.price_orders(
-            cleaning.distinct_orders(self._raw("orders")), self.lines
-        )
+        return order_features.price_orders(self.order_headers, self.lines)
 
     @cached_property
     def _fulfilled_orders(self) -> DataFrame:
@@ -197,8 +205,6 @@ class DerivedShop(Shop):
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The stored tables if `data_dir` holds a warehouse, and otherwise those of its exports."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.has("clean_customers"):
-        return StoredShop(warehouse)
-    return DerivedShop(Exports(spark, data_dir))
+    """The tables of the last complete refresh in `data_dir`, or else those of its exports."""
+    warehouse = find_published_run(spark, data_dir)
+    return StoredShop(warehouse) if warehouse else DerivedShop(Exports(spark, data_dir))

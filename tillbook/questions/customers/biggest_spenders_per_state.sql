@@ -7,7 +7,7 @@ FROM (
         state,
         total_revenue AS lifetime_revenue,
         rank() OVER (PARTITION BY state ORDER BY total_revenue DESC) AS rank_within_state
-    FROM {customer_sales}
+    FROM customer_sales
 )
 WHERE rank_within_state <= 3
 ORDER BY state, rank_within_state, customer_id

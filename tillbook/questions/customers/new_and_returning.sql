@@ -5,7 +5,7 @@ WITH customer_months AS (
         year_month,
         sum(revenue) AS spend,
         year_month = min(year_month) OVER (PARTITION BY customer_id) AS is_new
-    FROM {sales}
+    FROM sales
     WHERE year_month IS NOT NULL
     GROUP BY customer_id, year_month
 )

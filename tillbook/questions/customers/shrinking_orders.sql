@@ -4,7 +4,7 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS back
-    FROM {sales}
+    FROM sales
     WHERE order_date IS NOT NULL
 ),
 last_two AS (

@@ -9,6 +9,6 @@ SELECT
     END AS revenue_bucket,
     count(*) AS customer_count,
     sum(total_revenue) AS bucket_total_revenue
-FROM {customer_sales}
+FROM customer_sales
 GROUP BY ALL
 ORDER BY revenue_bucket

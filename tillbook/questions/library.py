@@ -1,25 +1,25 @@
-"""Finding the SQL files and running them.
+"""The SQL statements, and the views and functions that they share.
 
-A statement is a file `<topic>/<name>.sql` whose first line asks its question. It names its
-inputs in braces: a published table such as `{orders}`, or one of the views in `shared/`. The
-views that sum up the large tables are computed once for all statements.
+A statement is a file `<topic>/<name>.sql` whose first line asks its question. It is plain Spark SQL
+over the published tables and the definitions in `shared/`, so it runs as it is in any session that
+has selected the namespace.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillbook.segments.rfm import score_by_equal_tiles
 from tillbook.session import checkpoint, run_together
-from tillbook.sources.catalog import DEFAULT_NAMESPACE, published_tables
+from tillbook.sources.catalog import DEFAULT_NAMESPACE
+from tillbook.sources.warehouse import Warehouse
 
 TOPICS = ("quality", "revenue", "customers", "products", "segments", "operations")
 
+# Each definition comes after those that it uses.
 FUNCTIONS = ("ratio_of", "percent_of")
-FILTERS = ("sales", "sold_lines", "delivered_parcels")
 ROLLUPS = ("monthly_sales", "product_sales", "customer_sales")
+VIEWS = ("sales", "sold_lines", "delivered_parcels", *ROLLUPS, "tile_scores")
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,6 @@ class Question:
         """The question in plain words."""
         return self.sql.splitlines()[0].removeprefix("-- ")
 
-    def answer(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The statement's result over the tables from `prepare_tables`."""
-        return spark.sql(self.sql, **tables)
-
 
 def load_questions() -> list[Question]:
     """All statements, by topic and name."""
@@ -55,18 +51,43 @@ def load_questions() -> list[Question]:
     ]
 
 
-def prepare_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> dict[str, DataFrame]:
-    """Everything that statements may name: published tables, shared views and SQL functions."""
+def topic_script(topic: str) -> str:
+    """All statements of a topic as the text of one SQL file."""
+    statements = (question.sql for question in load_questions() if question.topic == topic)
+    return "\n".join(f"{statement.rstrip()};\n" for statement in statements)
+
+
+def open_session(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> SparkSession:
+    """A new session with the same settings that has selected the namespace, and nothing more."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(namespace)
+    return session
+
+
+def publish_views(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """Create the shared functions and views beside the tables. They follow every later refresh."""
+    session = open_session(spark, namespace)
     for name in FUNCTIONS:
-        spark.sql(_shared(name))
-    tables = published_tables(spark, namespace)
-    for name in FILTERS:
-        tables[name] = spark.sql(_shared(name), **tables)
-    rollups = [spark.sql(_shared(name), **tables) for name in ROLLUPS]
-    tables |= zip(ROLLUPS, run_together(spark, checkpoint, rollups))
-    # NTILE over all customers would sort them in a single task.
-    tables["tile_scores"] = score_by_equal_tiles(tables["customer_sales"])
-    return tables
+        session.sql(_shared(name))
+    for name in VIEWS:
+        session.sql(f"CREATE OR REPLACE VIEW {name} AS\n{_shared(name)}")
+
+
+def open_batch_session(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> SparkSession:
+    """A session for running many statements, in which the large tables are summed only once.
+
+    Temporary views of the same names stand in for the published ones.
+    """
+    session = open_session(warehouse.spark, namespace)
+    Warehouse(session, warehouse.folder).read("sold_lines").createTempView("sold_lines")
+    run_together(
+        session, lambda name: checkpoint(session.sql(_shared(name))).createTempView(name), ROLLUPS
+    )
+    session.sql(_shared("tile_scores")).createTempView("tile_scores")
+    return session
 
 
 def _shared(name: str) -> str:

@@ -2,7 +2,7 @@
 SELECT *, ratio_of(revenue, orders) AS avg_order_value
 FROM (
     SELECT day_of_week, count(*) AS orders, sum(revenue) AS revenue
-    FROM {sales}
+    FROM sales
     WHERE day_of_week IS NOT NULL
     GROUP BY ALL
 )

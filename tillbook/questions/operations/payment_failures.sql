@@ -5,7 +5,7 @@ FROM (
         payment_method,
         count(*) AS total_transactions,
         count_if(payment_status = 'Failed') AS failed_transactions
-    FROM {payments}
+    FROM payments
     GROUP BY ALL
 )
 ORDER BY failed_rate_pct DESC, payment_method

@@ -6,7 +6,7 @@ FROM (
         count(*) AS txn_count,
         sum(payment_amount) AS revenue,
         sum(sum(payment_amount)) OVER () AS takings
-    FROM {payments}
+    FROM payments
     WHERE payment_status = 'Success'
     GROUP BY payment_method
 )

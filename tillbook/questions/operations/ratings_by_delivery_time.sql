@@ -12,7 +12,7 @@ WITH bands AS (
         count(*) AS reviews,
         count(rating) AS ratings,
         sum(rating) AS stars
-    FROM {reviews} JOIN {orders} USING (order_id)
+    FROM reviews JOIN orders USING (order_id)
     WHERE delivery_days IS NOT NULL
     GROUP BY ALL
 )

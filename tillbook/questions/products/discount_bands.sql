@@ -12,7 +12,7 @@ FROM (
         count(*) AS line_items,
         sum(revenue) AS revenue,
         sum(profit) AS profit
-    FROM {sold_lines}
+    FROM sold_lines
     GROUP BY ALL
 )
 ORDER BY discount_band

@@ -1,7 +1,7 @@
 -- Which of the 20 best sellers make a lower margin than the average product?
 WITH best_sellers AS (
-    SELECT *, (SELECT avg(margin) FROM {product_sales}) AS typical
-    FROM {product_sales}
+    SELECT *, (SELECT avg(margin) FROM product_sales) AS typical
+    FROM product_sales
     ORDER BY revenue DESC, product_id
     LIMIT 20
 )

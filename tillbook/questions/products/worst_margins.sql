@@ -7,7 +7,7 @@ SELECT
     revenue AS total_revenue,
     profit AS total_profit,
     profit_margin_pct
-FROM {product_sales}
+FROM product_sales
 WHERE units >= 10 AND margin IS NOT NULL
 ORDER BY profit_margin_pct, product_id
 LIMIT 10

@@ -1,2 +1,2 @@
 -- Which product categories are in use?
-SELECT DISTINCT category FROM {products} ORDER BY ALL
+SELECT DISTINCT category FROM products ORDER BY ALL

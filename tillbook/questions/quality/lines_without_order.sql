@@ -1,2 +1,2 @@
 -- Does a line belong to an order that doesn't exist?
-SELECT order_id FROM {order_items} LEFT ANTI JOIN {orders} USING (order_id)
+SELECT order_id FROM order_items LEFT ANTI JOIN orders USING (order_id)

@@ -3,4 +3,4 @@ SELECT
     count_if(customer_name IS NULL) AS null_customer_name,
     count_if(email IS NULL) AS null_email,
     count_if(city IS NULL) AS null_city
-FROM {customers}
+FROM customers

@@ -1,2 +1,2 @@
 -- Which order statuses are in use?
-SELECT DISTINCT order_status FROM {orders} ORDER BY ALL
+SELECT DISTINCT order_status FROM orders ORDER BY ALL

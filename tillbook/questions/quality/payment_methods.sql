@@ -1,2 +1,2 @@
 -- Which payment methods are in use?
-SELECT DISTINCT payment_method FROM {payments} ORDER BY ALL
+SELECT DISTINCT payment_method FROM payments ORDER BY ALL

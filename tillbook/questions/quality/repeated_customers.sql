@@ -1,2 +1,2 @@
 -- Does a customer id occur more than once?
-SELECT customer_id, count(*) AS occurrences FROM {customers} GROUP BY ALL HAVING occurrences > 1
+SELECT customer_id, count(*) AS occurrences FROM customers GROUP BY ALL HAVING occurrences > 1

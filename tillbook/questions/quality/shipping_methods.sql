@@ -1,2 +1,2 @@
 -- Which shipping methods are in use?
-SELECT DISTINCT shipping_method FROM {shipping} ORDER BY ALL
+SELECT DISTINCT shipping_method FROM shipping ORDER BY ALL

@@ -5,4 +5,4 @@ SELECT
     count(*) AS total_orders,
     ratio_of(sum(revenue), count(*)) AS average_order_value,
     percent_of(sum(profit), sum(revenue)) AS profit_margin_pct
-FROM {sales}
+FROM sales

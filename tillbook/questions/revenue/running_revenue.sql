@@ -7,7 +7,7 @@ FROM (
         sum(revenue) OVER (ORDER BY year_month) AS running_revenue,
         sum(revenue) OVER last_three AS recent,
         count(*) OVER last_three AS months
-    FROM {monthly_sales}
+    FROM monthly_sales
     WINDOW last_three AS (ORDER BY year_month ROWS 2 PRECEDING)
 )
 ORDER BY year_month

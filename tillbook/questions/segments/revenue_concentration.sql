@@ -4,5 +4,5 @@ FROM (
     SELECT
         sum(monetary) FILTER (WHERE segment IN ('Champions', 'Loyal Customers')) AS best,
         sum(monetary) AS everyone
-    FROM {rfm_segments}
+    FROM rfm_segments
 )

@@ -10,7 +10,7 @@ FROM (
             ratio_of(sum(monetary), count(*)) AS avg_revenue,
             ratio_of(sum(frequency), count(*)) AS avg_frequency,
             round(sum(recency)::DECIMAL(20) / count(*), 1)::DOUBLE AS avg_recency
-        FROM {rfm_segments}
+        FROM rfm_segments
         GROUP BY segment
     )
 )

@@ -1,2 +1,2 @@
 -- The orders that count toward revenue.
-SELECT * FROM {orders} WHERE order_status <> 'Cancelled'
+SELECT * FROM orders WHERE order_status <> 'Cancelled'

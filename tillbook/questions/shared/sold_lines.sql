@@ -1,2 +1,3 @@
--- The lines of those orders.
-SELECT * FROM {order_items} LEFT SEMI JOIN {sales} USING (order_id)
+-- The lines of those orders, with their order's customer and month.
+SELECT line.*, sale.customer_id, sale.year_month
+FROM order_items AS line JOIN sales AS sale ON line.order_id = sale.order_id

@@ -137,6 +137,36 @@ def second_purchase_candidates(orders: DataFrame, customers: DataFrame) -> DataF
     )
 
 
+def second_purchase_curve(orders: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of how many first-time buyers order again within so many days.
+
+    Those with one sale so far count for as long as they have been waiting. The windows over the
+    curve see one row per number of days.
+    """
+    history = dated_sales(orders)
+    today = history.agg(F.max("order_date")).scalar()
+    waits = (
+        top_per_group(history, 2, "customer_id", "order_date")
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_date").alias("first"),
+            F.max(F.when(F.col("place") == 2, F.col("order_date"))).alias("second"),
+        )
+        .withColumn("wait_days", F.datediff(F.coalesce("second", today), "first"))
+    )
+    remaining = F.sum(F.count("*")).over(Window.orderBy(F.desc("wait_days")))
+    unconverted = F.product(1 - F.col("converted") / F.col("remaining"))
+    return (
+        waits.groupBy("wait_days")
+        .agg(
+            remaining.alias("remaining"),
+            F.count("second").alias("converted"),
+            F.count_if(F.isnull("second")).alias("still_waiting"),
+        )
+        .withColumn("conversion_rate", 1 - unconverted.over(Window.orderBy("wait_days")))
+    )
+
+
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per signup month, the share of its customers who ordered in each month since."""
     members = customers.select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.features.customers import active
-from tillbook.features.orders import LATE_AFTER_DAYS, sales
+from tillbook.features.orders import LATE_AFTER_DAYS
 from tillbook.functions.bands import DASHBOARD_SPEND_BANDS
 from tillbook.functions.numbers import as_doubles, fraction, sum_amounts, total_if
 from tillbook.operators.joins import lookup, side_by_side
@@ -37,9 +37,7 @@ def dashboard_measures(kpis: DataFrame, segments: DataFrame, shipping: DataFrame
     return side_by_side(totals, loyalty, speed)
 
 
-def dashboard_slices(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, segments: DataFrame
-) -> DataFrame:
+def dashboard_slices(sold: DataFrame, segments: DataFrame) -> DataFrame:
     """Sales measures for every setting of month, category, state and segment.
 
     A cube with two distinct counts would turn every line into 48 rows. Instead the lines are
@@ -47,21 +45,20 @@ def dashboard_slices(
     as it is passed. State and segment belong to the customer, so the counts add up across them.
     """
     amounts = [sum_amounts(name).alias(name) for name in ("revenue", "profit")]
-    per_order = set_and_open(lines, "category").groupBy("order_id", "category").agg(*amounts)
-
-    placed = sales(orders).select("order_id", "customer_id", "year_month")
+    per_order = (
+        set_and_open(sold, "category")
+        .groupBy("order_id", "customer_id", "state", "year_month", "category")
+        .agg(*amounts)
+    )
     per_customer = (
-        set_and_open(lookup(per_order, placed, "order_id"), "year_month")
-        .groupBy("customer_id", "year_month", "category")
+        set_and_open(per_order, "year_month")
+        .groupBy("customer_id", "state", "year_month", "category")
         .agg(*amounts, F.count("*").alias("orders"))
     )
-
-    profiles = customers.select("customer_id", "state").join(
-        segments.select("customer_id", "segment"), "customer_id", "left"
-    )
-    profiled = lookup(per_customer, profiles, "customer_id").drop("customer_id")
+    profiles = segments.select("customer_id", "segment")
+    profiled = lookup(per_customer, profiles, "customer_id", "left").drop("customer_id")
     finest = add_up(profiled.withColumn("customers", F.lit(1)), *GLOBAL_FILTERS)
-    return _with_sales_ratios(add_up(set_and_open(finest, "state", "segment"), *GLOBAL_FILTERS))
+    return with_sales_ratios(add_up(set_and_open(finest, "state", "segment"), *GLOBAL_FILTERS))
 
 
 def customer_page_slices(valued: DataFrame, segments: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def place_page_slices(customer_features: DataFrame) -> DataFrame:
         F.sum("order_count").alias("orders"),
         F.count("*").alias("customers"),
     )
-    return _with_sales_ratios(slices)
+    return with_sales_ratios(slices)
 
 
 def customer_drill_through(valued: DataFrame, segments: DataFrame) -> DataFrame:
@@ -138,7 +135,8 @@ def customer_drill_through(valued: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _with_sales_ratios(slices: DataFrame) -> DataFrame:
+def with_sales_ratios(slices: DataFrame) -> DataFrame:
+    """Add order value and margin to rows of revenue, profit and orders."""
     ratios = {
         "average_order_value": fraction("revenue", "orders"),
         "profit_margin": fraction("profit", "revenue"),

@@ -3,15 +3,19 @@
 `valued` is always the lifetime value table, one row per active customer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import as_doubles, mean
+from tillbook.features.customers import active, purchase_totals
+from tillbook.features.orders import dated_sales
+from tillbook.functions.numbers import as_doubles, fraction, mean, total_if
 from tillbook.operators.histogram import histogram
 from tillbook.operators.quantiles import MEDIAN, SKETCH_ACCURACY, quantiles
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.slices import set_and_open
-from tillbook.session import checkpoint
+from tillbook.segments import rfm
+from tillbook.segments.lifetime_value import with_value_tier
+from tillbook.session import checkpoint, run_all
 
 EVERYONE = "All"
 METRICS = ["total_revenue", "clv"]
@@ -89,3 +93,40 @@ def approx_customer_value_percentiles(valued: DataFrame) -> DataFrame:
         .select("*", F.explode(estimates).alias("percentile", "estimate"))
         .select("state", "metric", "percentile", "customers", F.col("estimate").cast("double"))
     )
+
+
+def clv_backtest(orders: DataFrame, horizon_days: int = 365) -> DataFrame:
+    """Per tier and segment as of `horizon_days` before the latest sale: what its buyers did next.
+
+    `revenue_lift` sets their later revenue per head against that of all buyers of the time.
+    """
+    history = dated_sales(orders)
+    cutoff = history.agg(F.date_sub(F.max("order_date"), horizon_days)).scalar()
+    known = F.col("order_date") <= F.col("cutoff")
+    totals = purchase_totals(
+        history.withColumn("cutoff", cutoff),
+        F.bool_or(~known).alias("came_back"),
+        total_if(~known, "revenue").alias("later_revenue"),
+        only=known,
+    )
+    buyers = checkpoint(active(totals))
+    valued, scores = run_all(
+        orders.sparkSession, lambda: with_value_tier(buyers), lambda: rfm.score_customers(buyers)
+    )
+    segments = scores.select("customer_id", rfm.segment_of_scores().alias("segment"))
+
+    scheme = Window.partitionBy("scheme")
+    overall = fraction(F.sum("later_revenue").over(scheme), F.sum("customers").over(scheme))
+    return (
+        valued.join(segments, "customer_id")
+        .unpivot(["came_back", "clv", "later_revenue"], ["clv_tier", "segment"], "scheme", "label")
+        .groupBy("scheme", "label")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("came_back").alias("returning_customers"),
+            F.sum("clv").alias("estimated_clv"),
+            F.sum("later_revenue").alias("later_revenue"),
+        )
+        .withColumn("revenue_lift", fraction(fraction("later_revenue", "customers"), overall))
+        .withColumns(as_doubles("estimated_clv", "later_revenue"))
+    )

@@ -5,6 +5,7 @@ product before names are joined, so a best seller never meets the catalogue line
 dashboard's tables show an amount that is unknown for every line as 0; rankings keep it null.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from tillbook.features.orders import is_sale
 from tillbook.functions.bands import DISCOUNT_BANDS
 from tillbook.functions.numbers import (
+    CENT,
     as_doubles,
     as_percent,
+    cents,
+    fraction,
     percent,
     percent_of_rows,
     quotient,
@@ -183,6 +187,29 @@ def deep_discount_audit(sold: DataFrame) -> DataFrame:
     return audit.where(F.col("deep_lines") > 0)
 
 
+def discount_cap_scenarios(sold: DataFrame, caps: Sequence[int] = (10, 15)) -> DataFrame:
+    """Per category, what capping discounts at each of `caps` percent would have brought in.
+
+    `break_even_loss` is the share of the affected sales that could be lost at equal profit.
+    """
+    cap = F.col("cap_pct").cast("decimal(3,0)") * CENT
+    affected = F.col("discount") > cap
+    gain = cents(F.col("quantity") * F.col("unit_price") * (1 - cap)) - F.col("revenue")
+    current, capped = total_if(affected, "profit"), total_if(affected, F.col("profit") + gain)
+    return (
+        sold.withColumn("cap_pct", F.explode(F.lit(list(caps))))
+        .groupBy("cap_pct", "category")
+        .agg(
+            F.count("*").alias("line_items"),
+            F.count_if(affected).alias("affected_lines"),
+            total_if(affected, gain).cast("double").alias("recovered_revenue"),
+            current.cast("double").alias("current_profit"),
+            capped.cast("double").alias("capped_profit"),
+            F.when(capped > 0, fraction(capped - current, capped)).alias("break_even_loss"),
+        )
+    )
+
+
 def cancellation_rate_by_category(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """How often orders that hold a category are cancelled.
 

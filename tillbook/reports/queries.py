@@ -1,11 +1,14 @@
 """Every report for a folder of raw exports or a refreshed warehouse, by the question it answers."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.shop import open_shop
 from tillbook.reports import (
     customers,
     dashboard,
+    date_ranges,
     delivery,
     lifetime_value,
     payments,
@@ -116,6 +119,11 @@ def deep_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.deep_discount_audit(open_shop(spark, data_dir).sold_lines)
 
 
+def discount_cap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would capping discounts at 10% or 15% recover, and how many lost sales could it bear?"""
+    return products.discount_cap_scenarios(open_shop(spark, data_dir).sold_lines)
+
+
 def cancellation_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories end up in cancelled orders?"""
     shop = open_shop(spark, data_dir)
@@ -163,10 +171,15 @@ def second_purchase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.second_purchase_candidates(shop.orders, shop.clean_customers)
 
 
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon do first-time buyers order again, allowing for those who haven't had time yet?"""
+    return customers.second_purchase_curve(open_shop(spark, data_dir).clean_orders)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do the customers of each signup month keep ordering?"""
     shop = open_shop(spark, data_dir)
-    return customers.cohort_retention(shop.clean_customers, shop.clean_orders)
+    return customers.cohort_retention(shop.clean_customers, shop.order_headers)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +209,11 @@ def top_clv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime_value.top_clv_customers(shop.customer_lifetime_value, shop.rfm_segments)
 
 
+def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well did the value tiers and segments of a year ago foretell what customers spent?"""
+    return lifetime_value.clv_backtest(open_shop(spark, data_dir).orders)
+
+
 def approx_customer_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About where do the middle and the top of customer value lie, per state?"""
     shop = open_shop(spark, data_dir)
@@ -303,9 +321,20 @@ def rating_by_delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does the dashboard show for each setting of its four global filters?"""
     shop = open_shop(spark, data_dir)
-    return dashboard.dashboard_slices(
-        shop.lines, shop.orders, shop.clean_customers, shop.rfm_segments
-    )
+    return dashboard.dashboard_slices(shop.sold_lines, shop.rfm_segments)
+
+
+def dashboard_date_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Sequence[tuple[str, str]] | None = None,
+    selections: Mapping[str, date_ranges.Selection] = date_ranges.SAVED_SELECTIONS,
+) -> DataFrame:
+    """What does the dashboard show for each range of months and each saved selection?"""
+    shop = open_shop(spark, data_dir)
+    if ranges is None:
+        ranges = date_ranges.every_range(shop.sold_lines)
+    return date_ranges.range_measures(shop.sold_lines, shop.rfm_segments, ranges, selections)
 
 
 def customer_page_slices(spark: SparkSession, data_dir: str) -> DataFrame:

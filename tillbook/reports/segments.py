@@ -1,16 +1,15 @@
 """What the RFM scores and segments say about where to spend on retention."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.features.customers import purchase_totals
 from tillbook.features.orders import dated_sales, sales
-from tillbook.functions.numbers import fraction, percent, percent_of_rows, total_if
+from tillbook.functions.numbers import fraction, percent, percent_of_rows, sum_amounts, total_if
 from tillbook.operators.dedupe import last_per_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.segments import rfm
-from tillbook.session import checkpoint, run_together
+from tillbook.session import checkpoint
 
 
 def rfm_equal_tile_leaders(buyers: DataFrame, size: int = 20) -> DataFrame:
@@ -95,22 +94,35 @@ def segment_transitions(orders: DataFrame) -> DataFrame:
 
     The earlier segments are scored afresh, as if only the sales before that month existed.
     """
-    history = checkpoint(
-        sales(orders).select("customer_id", "order_status", "order_date", "revenue")
+    cutoff = sales(orders).agg(F.trunc(F.max("order_date"), "month")).scalar()
+    earlier = F.col("order_date") < F.col("cutoff")
+    histories = (
+        sales(orders)
+        .withColumn("cutoff", cutoff)
+        .groupBy("customer_id")
+        .agg(F.array(_history_if(earlier), _history_if(F.lit(True))).alias("both"))
+    )
+    snapshots = checkpoint(histories).select("customer_id", F.posexplode("both"))
+    segments = rfm.segment_snapshots(
+        snapshots.select("customer_id", F.col("pos").alias("snapshot"), "col.*")
     )
-    cutoff = history.agg(F.trunc(F.max("order_date"), "month")).scalar()
-    snapshots = {"from_segment": history.where(F.col("order_date") < cutoff), "to_segment": history}
-
-    def segment(name: str) -> DataFrame:
-        scores = rfm.score_customers(checkpoint(purchase_totals(snapshots[name])))
-        return scores.select("customer_id", rfm.segment_of_scores().alias(name))
-
-    earlier, current = run_together(orders.sparkSession, segment, snapshots)
     started_there = F.sum("customers").over(Window.partitionBy("from_segment"))
     return (
-        current.join(earlier, "customer_id", "left")
+        segments.groupBy("customer_id")
+        .pivot("snapshot", [0, 1])
+        .agg(F.max("segment"))
+        .toDF("customer_id", "from_segment", "to_segment")
         .fillna({"from_segment": "None"})
         .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
         .withColumn("transition_rate_pct", percent("customers", started_there))
     )
+
+
+def _history_if(counts: Column) -> Column:
+    """Aggregate: what scores are computed from, over the sales that meet a condition."""
+    return F.struct(
+        F.count_if(counts).alias("order_count"),
+        sum_amounts(F.when(counts, F.col("revenue"))).alias("total_revenue"),
+        F.max(F.when(counts, F.col("order_date"))).alias("last_order_date"),
+    )

@@ -114,6 +114,7 @@ ORDER_ITEMS_ENRICHED = schema_of(
     profit=MONEY,
     profit_margin=DOUBLE,
 )
+SOLD_LINES = schema_of(*ORDER_ITEMS_ENRICHED, customer_id=LONG, state=TEXT, year_month=TEXT)
 ORDERS_ENRICHED = schema_of(
     *ORDERS,
     revenue=MONEY,
@@ -223,6 +224,7 @@ STORED = {
     "clean_reviews": REVIEWS,
     "order_items_enriched": ORDER_ITEMS_ENRICHED,
     "orders_enriched": ORDERS_ENRICHED,
+    "sold_lines": SOLD_LINES,
     "customer_features": CUSTOMER_FEATURES,
     "rfm_segments": RFM_SEGMENTS,
     "rfm_segment_summary": RFM_SEGMENT_SUMMARY,

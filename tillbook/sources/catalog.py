@@ -22,7 +22,7 @@ PUBLISHED = {
 
 
 def publish_tables(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> None:
-    """Register the stored tables in the session's catalog, in place of earlier versions.
+    """Register the stored tables in the session's catalog, or point the registered ones at them.
 
     The tables are external: no data is copied, and dropping one leaves its files alone. Other
     sessions see them if the cluster has a shared metastore. A managed table of the same name is
@@ -35,13 +35,20 @@ def publish_tables(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) ->
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
         {"namespace": namespace, "location": f"{root}/catalog"},
     )
-    for name, stored in PUBLISHED.items():
-        table = f"{namespace}.{name}"
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise TillbookError(f"{table} wasn't published by a refresh; use another namespace")
-            spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-        spark.catalog.createTable(table, f"{root}/{stored}", "parquet", schemas[name])
+    tables = {name: f"{namespace}.{name}" for name in PUBLISHED}
+    existing = [table for table in tables.values() if spark.catalog.tableExists(table)]
+    for table in existing:
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise TillbookError(f"{table} wasn't published by a refresh; use another namespace")
+    for name, table in tables.items():
+        place = {"table": table, "location": f"{root}/{PUBLISHED[name]}"}
+        if table in existing:
+            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", place)
+            spark.catalog.refreshTable(table)
+            if spark.table(table).schema == schemas[name]:
+                continue
+            spark.sql("DROP TABLE IDENTIFIER(:table)", place)
+        spark.catalog.createTable(table, place["location"], "parquet", schemas[name])
 
 
 def published_tables(

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.errors import MissingTableError, require_columns
 from tillbook.session import new_work_folder
-from tillbook.sources.files import SUCCESS_MARKER, exists
+from tillbook.sources.files import SUCCESS_MARKER, exists, write_text
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a folder in place of an earlier one, and mark it as complete last."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,17 @@ class Warehouse:
         """Whether the last write of a table finished."""
         return exists(self.spark, f"{self.path(name)}/{SUCCESS_MARKER}")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def has_passed(self, stage: str) -> bool:
+        """Whether a stage of the job that fills this warehouse has ended well."""
+        return exists(self.spark, f"{self.folder}/_passed/{stage}")
+
+    def mark_passed(self, stage: str) -> None:
+        """Record that a stage has ended well."""
+        write_text(self.spark, f"{self.folder}/_passed/{stage}")
+
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table, and return its stored rows."""
-        write_parquet(rows, self.path(name))
+        write_parquet(rows, self.path(name), *partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_once(self, name: str, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillbook.features.orders import order_totals
 from tillbook.incremental.changes import signed, with_replaced
 from tillbook.operators.joins import key_filter
 from tillbook.plans.shop import DerivedShop
-from tillbook.schemas import DATE, LONG, MONEY, TEXT, schema_of
+from tillbook.schemas import DATE, LONG, MONEY, MONEY_TOTAL, TEXT, schema_of
 from tillbook.sources.exports import Exports
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ ORDERS = with_replaced(
         customer_id=LONG,
         order_date=DATE,
         order_status=TEXT,
-        revenue=MONEY,
+        revenue=MONEY_TOTAL,
         export_row=LONG,
     )
 )
