@@ -61,9 +61,11 @@ def train_toxicity(
     """Fit a model on the documents that `labels` marks as `toxic` (1) or not (0).
 
     At most `max_examples` labelled ids are drawn, which bounds the broadcast that finds their
-    texts. Labels that are null or have no document are ignored, contradicting ones count as toxic,
-    and repeated rows count as often as they occur. Unless both classes have text, every document
-    scores the smoothed share of toxic labels, which is below one half if there are none.
+    texts. Both classes weigh the same in the fit, however rare one of them is.
+
+    Labels that are null or have no document are ignored, contradicting ones count as toxic, and
+    repeated rows count as often as they occur. Unless both classes have text, every document scores
+    the smoothed share of toxic labels, which is below one half if there are none.
     """
     rows = ids_and_texts(documents)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -78,8 +80,11 @@ def train_toxicity(
     if not len(hashes):
         return ToxicityModel(weights, math.log((toxic + 0.5) / (count - toxic + 1)))
     vectors = _vectors(examples, hashes, ratios).repartition(math.ceil(count / EXAMPLES_PER_TASK))
-    regression = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=60)
-    fitted = regression.fit(checkpoint(vectors))
+    balance = F.when(F.col("label") == 1, (count - toxic) / toxic).otherwise(1.0)
+    regression = LogisticRegression(
+        regParam=penalty / count, standardization=False, maxIter=60, weightCol="balance"
+    )
+    fitted = regression.fit(checkpoint(vectors.withColumn("balance", balance)))
     weights[hashes] = fitted.coefficients.toArray() * ratios
     return ToxicityModel(weights, fitted.intercept)
 
