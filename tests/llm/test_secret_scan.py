@@ -77,11 +77,11 @@ def test_rule_spans_stay_whatever_the_network_says(spark, detector):
     assert all(0 <= span.probability <= 1 for _, spans in found for span in spans)
 
 
-def test_rules_label_the_candidates_for_a_first_review(spark):
+def test_rules_label_their_own_matches_and_leave_the_rest_open(spark):
     documents = corpus(spark, ["a passwd=notarealone b", "see report_2024_final", "plain", None])
     assert in_any_order(label_by_rules(documents)) == [
         ("a ", "passwd=notarealone", " b", True),
-        ("see ", "report_2024_final", "", False),
+        ("see ", "report_2024_final", "", None),
     ]
 
 

@@ -96,12 +96,15 @@ def scan_for_secrets(documents: DataFrame, detector: Detector) -> DataFrame:
 
 
 def label_by_rules(documents: DataFrame) -> DataFrame:
-    """All candidates as findings that are secrets if a rule says so: a first list to review."""
+    """All candidates as findings: secrets if a rule says so, and otherwise still to be labelled.
+
+    Taking those others for harmless would teach the network to miss just what the rules miss.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in text_slices(batches):
             findings = [
-                (*_in_context(text, start, end), kind != LEARNED)
+                (*_in_context(text, start, end), None if kind == LEARNED else True)
                 for text, candidates in _candidates(batch["text"])
                 for kind, start, end in candidates
             ]
