@@ -4,6 +4,8 @@ Every stage works on all that the one before it kept. Its result is written as P
 again, so a lost executor costs one stage's tasks at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillbook.llm.personal_data import sanitise
 from tillbook.llm.simhash import drop_near_copies
 from tillbook.llm.tokens import Encoding
 from tillbook.llm.toxicity import drop_toxic, train_toxicity
-from tillbook.session import new_work_folder
+from tillbook.session import build_session, new_work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.input, options.output)
+    sequences = F.count_distinct("sequence_id").alias("sequences")
+    pieces.agg(sequences, F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
