@@ -10,6 +10,8 @@ from tillbook.operators.quantiles import MEDIAN, quantiles
 # Groups are hashed to this many slots, which bounds the broadcast of those that have gaps.
 GROUP_SLOTS = 2**21
 
+SALTS = 128
+
 
 def median_of(rows: DataFrame, value: str) -> Column:
     """The exact median of a whole column as a scalar subquery; null without values."""
@@ -36,18 +38,21 @@ def fill_with_group_median(
 
     Medians are taken `among` other rows if given, such as the same rows before a costly join.
 
-    A join on a handful of labels would push the table through a handful of tasks. Rows that need
-    no median are therefore salted with their `key`, which spreads them and matches nothing.
+    A join on a handful of labels would push the table through a handful of tasks. So rows are
+    salted with their `key`: those with a gap meet one of `SALTS` copies of their median, and all
+    others spread freely.
     """
-
-    def peers(salt: Column) -> Column:
-        # Structs are equal when both hold null, which makes the null group an ordinary one.
-        return F.struct(by, salt.cast("long").alias("salt"))
-
-    groups = (rows if among is None else among).withColumn("_peers", peers(F.lit(None)))
-    salted = rows.withColumn("_peers", peers(F.when(F.isnotnull(amount), F.xxhash64(key))))
+    # Structs are equal when both hold null, which makes the null group an ordinary one.
+    peers, hashed = F.struct(by), F.xxhash64(key)
+    groups = (rows if among is None else among).withColumn("_peers", peers)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1)))
+    copies = median_amounts(groups, amount, "_peers").withColumn("_salt", every_salt)
+    # The aggregate tells Catalyst that the keys are unique, so it can drop the join if unused.
+    medians = copies.groupBy("_peers", "_salt").agg(F.max("median_amount").alias("median_amount"))
+    salt = F.when(F.isnull(amount), F.pmod(hashed, F.lit(SALTS))).otherwise(hashed)
+    salted = rows.withColumns({"_peers": peers, "_salt": salt})
     return (
-        lookup(salted, median_amounts(groups, amount, "_peers"), "_peers", "left")
+        lookup(salted, medians, ["_peers", "_salt"], "left")
         .withColumn(amount, F.coalesce(amount, "median_amount"))
-        .drop("_peers", "median_amount")
+        .drop("_peers", "_salt", "median_amount")
     )
