@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook import schemas
-
 
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
-    """The result of `sql` with each export in `data_dir` as a view."""
+    """The result of `sql` with each Parquet table in `data_dir` as a view."""
     with duckdb.connect() as connection:
-        for name in schemas.EXPORTS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
