@@ -57,7 +57,9 @@ def test_without_dropout_the_ids_are_sentencepieces(model, library, sample_rows)
 
 
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1])
-def test_dropout_follows_the_plain_agenda(model, library, dropout):
+@pytest.mark.parametrize("stretch", [25, 100_000])
+def test_dropout_follows_the_plain_agenda(model, library, monkeypatch, stretch, dropout):
+    monkeypatch.setattr("tillbook.llm.merge_dropout.STRETCH", stretch)
     texts = [prose(seed, 12) for seed in range(20)] + LONG_RUNS
     keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, len(texts))
     expected = [plain_encode(library, *pair, dropout) for pair in zip(texts, keys.tolist())]

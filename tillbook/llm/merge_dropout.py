@@ -29,7 +29,8 @@ from tillbook.llm.tokens import tokenizer_path
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-SLICE_BYTES = 2**17
+# About this many characters are worked on at once.
+STRETCH = 2**17
 DOCUMENTS_PER_BATCH = 256
 
 # Longer runs of mergeable symbols get a heap; all others advance together, a merge per step.
@@ -55,7 +56,7 @@ def encode_with_dropout(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         model = _model(shared.value)
-        for batch in text_slices(batches, SLICE_BYTES):
+        for batch in text_slices(batches):
             ids = model.encode(batch["text"].to_pylist(), batch["key"].to_numpy(), dropout)
             yield [batch["doc_id"], ids, pc.equal(model.decode(ids), batch["text"])]
 
@@ -132,10 +133,40 @@ class PieceModel:
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text, with the merges skipped that its 64-bit key selects."""
         prefixed = [text and f" {text}" for text in texts]
-        codes = np.frombuffer("".join(prefixed).encode("utf-32-le"), "<u4").astype(np.int64)
-        offsets = offsets_of([len(text) for text in prefixed])
-        place_keys = np.repeat(keys - offsets[:-1], np.diff(offsets)) + np.arange(len(codes))
-        place_keys = place_keys.view(np.uint64)
+        joined, offsets = "".join(prefixed), offsets_of([len(text) for text in prefixed])
+        ids, id_offsets = [np.empty(0, np.int32)], np.zeros_like(offsets)
+        for start, end in pairwise(self._cuts(joined)):
+            inside = np.clip(offsets, start, end) - start
+            places = np.repeat(keys - offsets[:-1], np.diff(inside)) + np.arange(start, end)
+            part = self._encode_stretch(joined[start:end], inside, places.view(np.uint64), dropout)
+            ids.append(part.values.to_numpy())
+            id_offsets += part.offsets.to_numpy()
+        return pa.ListArray.from_arrays(id_offsets, np.concatenate(ids))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        flat = ids.flatten().to_numpy()
+        known = np.where((flat >= 0) & (flat < self.size), flat, self.unknown)
+        offsets = offsets_of(ids.value_lengths().to_numpy())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(known)), b"")
+        texts = (data.decode(errors="replace").removeprefix(" ") for data in joined.to_pylist())
+        return pa.array(texts, pa.string())
+
+    def _cuts(self, text: str) -> Iterator[int]:
+        """Places about `STRETCH` apart that no merge can cross, which bounds the memory."""
+        at = 0
+        while at < len(text):
+            yield at
+            at += STRETCH
+            while at < len(text) and (ord(text[at - 1]) << 32 | ord(text[at])) in self.neighbours:
+                at += 1
+        yield len(text)
+
+    def _encode_stretch(
+        self, text: str, offsets: np.ndarray, place_keys: np.ndarray, dropout: float
+    ) -> pa.ListArray:
+        """The ids between each two of the `offsets`, at which documents meet."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
 
         # No merge crosses two characters that no piece has side by side, so runs are independent.
         begins_run = np.ones(len(codes) + 1, bool)
@@ -149,15 +180,6 @@ class PieceModel:
         self._merge_all(symbols, place_keys, begins_run, dropout)
         return self._with_byte_fallback(symbols, codes, offsets)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        flat = ids.flatten().to_numpy()
-        known = np.where((flat >= 0) & (flat < self.size), flat, self.unknown)
-        offsets = offsets_of(ids.value_lengths().to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(known)), b"")
-        texts = (data.decode(errors="replace").removeprefix(" ") for data in joined.to_pylist())
-        return pa.array(texts, pa.string())
-
     def _merge_all(
         self, symbols: np.ndarray, place_keys: np.ndarray, begins_run: np.ndarray, dropout: float
     ) -> None:
