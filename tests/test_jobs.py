@@ -175,6 +175,11 @@ def test_a_cancellation_reaches_the_figures_and_the_segments(spark, tmp_path):
     assert read_extract(published_run(spark, folder), "kpi_summary")[0]["total_revenue"] == "30.00"
 
 
+def test_a_published_run_is_never_written_again(refreshed, odd_dir):
+    with pytest.raises(TillbookError, match="is published"):
+        refreshed(odd_dir).run("features")
+
+
 def test_publishing_never_drops_a_managed_table(spark, refreshed, odd_dir):
     spark.sql("CREATE NAMESPACE occupied")
     spark.range(3).write.saveAsTable("occupied.orders")

@@ -67,6 +67,8 @@ class Refresh:
 
     def run(self, *stages: str) -> "Refresh":
         """Run the stages in turn. The first that fails ends the run with `StageFailedError`."""
+        if self.warehouse.has_passed(PUBLISHED):
+            raise TillbookError(f"{self.warehouse.folder} is published; start a new refresh")
         actions = {
             "cleaning": lambda: store_clean_tables(self.exports, self.warehouse, self.with_updates),
             "features": lambda: store_features(self.warehouse),
