@@ -89,8 +89,10 @@ def test_the_sql_quality_questions_find_the_same_records(spark, faulty):
         "products_without_margin": 1,
     }
     questions = {question.name: question for question in load_questions()}
+    stand_ins = ", ".join(f"{table} AS (FROM {{{table}}})" for table in faulty)
     for name, value in first_values.items():
-        assert [row[0] for row in questions[name].answer(spark, faulty).collect()] == [value], name
+        found = spark.sql(f"WITH {stand_ins}\n{questions[name].sql}", **faulty).collect()
+        assert [row[0] for row in found] == [value], name
 
 
 def test_column_profile_counts_code_points_and_skips_nulls(spark):
