@@ -20,7 +20,7 @@ from tillbook.session import build_session, new_work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Without labels, all stay."""
+    """Drop what a classifier trained on the folder's labels rejects; nothing if they're empty."""
     return drop_toxic(docs, train_toxicity(docs, read_labels(spark, sf_dir)))
 
 
