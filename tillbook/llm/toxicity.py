@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.corpus import bounded_sample, ids_and_texts, text_of
 from tillbook.llm.tasks import map_batches, text_function, text_slices
+from tillbook.operators.ranking import number_rows
 from tillbook.session import checkpoint
 
 NGRAM_LENGTHS = range(3, 7)
@@ -131,8 +132,9 @@ def log_count_ratios(examples: DataFrame, size: int) -> tuple[np.ndarray, np.nda
         expected = (F.col("clean") + F.col("toxic")) * share
         gain += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
         log_rates.append(F.log(seen / share + SMOOTHING))
-    best = counts.orderBy(gain.desc(), "hash").limit(size)
-    table = best.select("hash", (log_rates[1] - log_rates[0]).alias("ratio")).toArrow()
+    rated = counts.select("hash", gain.alias("gain"), (log_rates[1] - log_rates[0]).alias("ratio"))
+    ranked, _ = number_rows(rated, [F.desc("gain"), "hash"], "place")
+    table = ranked.where(F.col("place") <= size).toArrow().sort_by("place")
     return table["hash"].to_numpy(), table["ratio"].to_numpy()
 
 
