@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, prose
 from tillbook.llm import tokens
 from tillbook.llm.tasks import text_slices
 
-AWKWARD = [*"aZ'.,!~ \n\x0b\x1c\x85İΣ9", "'ll", "\N{COMBINING CARON}", "<|endoftext|>", "J"]
+AWKWARD = [*"aZ'.,!~ \n\x0b\x1c\x85İΣÉßÿ×9", "'ll", "\N{COMBINING CARON}", "<|endoftext|>", "J"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 

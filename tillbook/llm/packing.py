@@ -9,6 +9,7 @@ more than `group_size` of them.
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import ids_and_texts
-from tillbook.llm.tasks import map_batches, ship_package, text_slices
+from tillbook.llm.tasks import map_batches, ship_package
 from tillbook.llm.tokens import Encoding
 from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.session import checkpoint
 
 CAPACITY = 4096
+PIECES_PER_BATCH = 512
 
 
 def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = CAPACITY) -> DataFrame:
@@ -33,13 +35,13 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = CAPACIT
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in text_slices(batches):
-            pieces = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoding.encode(batch["text"])):
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    pieces.append((doc_id, piece, start, len(part), part.tobytes()))
-            yield list(zip(*pieces))
+        pieces = (
+            (doc_id, piece, start, len(part := ids[start : start + capacity]), part.tobytes())
+            for doc_id, ids in encoding.documents(batches)
+            for piece, start in enumerate(range(0, len(ids), capacity))
+        )
+        while some := list(islice(pieces, PIECES_PER_BATCH)):
+            yield list(zip(*some))
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(ids_and_texts(documents), cut, schema)

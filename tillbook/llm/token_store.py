@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
 from tillbook.llm.corpus import bounded_sample, ids_and_texts
-from tillbook.llm.tasks import map_batches, offsets_of, text_slices
-from tillbook.llm.tokens import Encoding
+from tillbook.llm.tasks import map_batches, offsets_of
+from tillbook.llm.tokens import EncodedDocument, Encoding
 from tillbook.sources.files import exists
 
 MAGIC = b"TILLTOK1"
@@ -45,8 +45,6 @@ LEVEL = 3
 SHORT_TEXT_BYTES = 8192
 DOCUMENTS_PER_BATCH = 256
 
-Document = tuple[int | None, np.ndarray]
-
 
 class DamagedStoreError(TillbookError):
     """A shard is not what was written, or belongs to another dictionary."""
@@ -85,7 +83,7 @@ class TokenStore:
             file.write(dictionary)
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            left = _encoded(batches, encoding)
+            left = encoding.documents(batches)
             for number, first in enumerate(left):
                 name = f"{TaskContext.get().partitionId():07}-{number:05}-{uuid.uuid4().hex}.bin"
                 content = chain([first], islice(left, shard_documents - 1))
@@ -174,7 +172,7 @@ class _Shard:
 
 
 def _write_shard(
-    location: str, documents: Iterable[Document], dictionary: bytes, id_type: np.dtype
+    location: str, documents: Iterable[EncodedDocument], dictionary: bytes, id_type: np.dtype
 ) -> np.ndarray:
     """Stream documents into one file, and return its index."""
     codec = zstandard.ZstdCompressor(
@@ -197,7 +195,7 @@ def _train(
     rows: DataFrame, encoding: Encoding, id_type: np.dtype, sample_size: int, size: int
 ) -> bytes:
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        yield [[ids.astype(id_type).tobytes() for _, ids in _encoded(batches, encoding)]]
+        yield [[ids.astype(id_type).tobytes() for _, ids in encoding.documents(batches)]]
 
     sample = bounded_sample(rows, sample_size, "doc_id", "text")
     short = sample.where(F.octet_length("text") <= SHORT_TEXT_BYTES)
@@ -208,11 +206,6 @@ def _train(
         return b""
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[Document]:
-    for batch in text_slices(batches):
-        yield from zip(batch["doc_id"].to_pylist(), encoding.encode(batch["text"]))
-
-
 def _open(location: str) -> pa.NativeFile:
     files, path = _locate(location)
     return files.open_input_file(path)

@@ -1,6 +1,9 @@
 """Token ids from a `tokenizers` file, encoding each distinct word only once where that is exact."""
 
 import os
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -11,21 +14,29 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tillbook.llm.tasks import offsets_of
+from tillbook.llm.tasks import offsets_of, text_slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-MEMO_BYTES = 24 * 2**20
+MEMO_BYTES = 32 * 2**20
+# The memo is hashed anew for every slice, so these are large.
+SLICE_BYTES = 8 * 2**20
 
-# New words are encoded as one text, this many at a time, with a divider between them.
+# Words of only these letters need nothing but lower-casing, and go straight to the BPE model.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
+# Other new words are encoded as one text, this many at a time, with a divider between them.
 WORDS_PER_CALL = 128
 DIVIDER = "~"
 
 # A tokenizer is used word by word only if this text comes out the same either way.
 PROBE = " It's  one,\ttwo... 3.14!\r\n\nÉtude:\x0b'll (ΟΔΟΣ)?\x0ca;b \u0301x 語 "
 
+EncodedDocument = tuple[int | None, np.ndarray]
+
 
 def tokenizer_path(name: str) -> str:
     """A file in the folder that the environment variable `TOKENIZER_DIR` names."""
@@ -53,6 +64,11 @@ class Encoding:
         closed = np.insert(ids, ends, self.end_id).astype("<u4", copy=False)
         return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
+    def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedDocument]:
+        """The `doc_id` and the ids of every row, in order."""
+        for batch in text_slices(batches, SLICE_BYTES):
+            yield from zip(batch["doc_id"].to_pylist(), self.encode(batch["text"]))
+
 
 class _Encoder:
     """One worker's tokenizer, with a bounded memo of the words that it has met."""
@@ -65,8 +81,12 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self.divider = self._ids(DIVIDER)
+        letters = re.findall(f"[{PLAIN_LETTERS}]", bytes(range(256)).decode("latin-1"))
+        splitter = self.tokenizer.pre_tokenizer or WhitespaceSplit()
+        self.spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in letters}
+        probe = PROBE + "".join(letters)
         self.is_wordwise = len(self.divider) == 1 and np.array_equal(
-            self._encode_by_words(pa.array([PROBE]))[0], self._ids(PROBE)
+            self._encode_by_words(pa.array([probe]))[0], self._ids(probe)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,24 +100,37 @@ class _Encoder:
         spaced = pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2")
         words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
         numbered = words.values.dictionary_encode()
-        encoded = self._recall(numbered.dictionary).take(numbered.indices)
+        spelt = numbered.dictionary
+        folded = pc.if_else(_is_plain(spelt), pc.utf8_lower(spelt), spelt).dictionary_encode()
+        encoded = self._recall(folded.dictionary).take(folded.indices.take(numbered.indices))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
+        """The ids of each word, from the memo once the new ones are added to it."""
+        while self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
             # The words that came first tend to be the frequent ones.
             kept = len(self.words) * 3 // 4
             self.words, self.ids = self.words[:kept], self.ids[:kept]
         places = np.array(pc.index_in(distinct, self.words).fill_null(-1))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self.words) + np.arange(len(unknown))
-        new = distinct.take(unknown)
-        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        learnt = [self._encode_together(words.to_pylist()) for words in calls]
-        self.words = pa.concat_arrays([self.words, new])
+        is_plain = _is_plain(distinct).to_numpy(zero_copy_only=False)
+        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        learnt = [self._encode_plain(distinct.take(plain).to_numpy(zero_copy_only=False))] + [
+            self._encode_together(distinct.take(other[at : at + WORDS_PER_CALL]).to_pylist())
+            for at in range(0, len(other), WORDS_PER_CALL)
+        ]
+        new = np.concatenate([plain, other])
+        places[new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, distinct.take(new)])
         self.ids = pa.concat_arrays([self.ids, *learnt])
         return self.ids.take(places)
 
+    def _encode_plain(self, words: Iterable[str]) -> pa.ListArray:
+        tokenize, ids, ends = self.tokenizer.model.tokenize, array("I"), array("i", [0])
+        for word in " ".join(words).translate(self.spelling).split():
+            ids.extend([token.id for token in tokenize(word)])
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         ids = self._ids(f" {DIVIDER} ".join([*words, ""]))
         dividers = np.flatnonzero(ids == self.divider[0])
@@ -114,6 +147,10 @@ class _Encoder:
         return np.array(encoded.ids, np.uint32)
 
 
+def _is_plain(words: pa.Array) -> pa.BooleanArray:
+    return pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$")
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
