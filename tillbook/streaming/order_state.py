@@ -52,12 +52,9 @@ def stream_order_state(
         distinct = first_per_key(batch, "update_id", "changed_at")
         new = checkpoint(distinct.join(earlier, "update_id", "left_anti"))
         seen.upsert(version, new)
-        touched = table.read(before=version, only=key_filter(new, "order_id"))
-        table.upsert(version, advance_states(touched.join(_orders(new), "order_id"), new))
+        stored = table.read(before=version, only=key_filter(new, "order_id"))
+        touched = stored.join(new.select("order_id").distinct(), "order_id")
+        table.upsert(version, advance_states(touched, new))
 
     updates = Exports(spark, input_dir).stream("order_updates", pace.files_per_batch)
     return run_stream(updates, add_updates, table, pace).drop("changed_at")
-
-
-def _orders(updates: DataFrame) -> DataFrame:
-    return updates.select("order_id").distinct()
