@@ -23,6 +23,8 @@ from tillbook.session import checkpoint
 
 # A task passes on its counts when they take this much memory.
 COUNTS_IN_MEMORY = 24 * 2**20
+# Every byte of a slice becomes several numbers, beside the heads that a worker holds.
+TALLY_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,13 @@ def count_events(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         held = []
         for batch in text_slices(batches):
-            held.append(pa.Table.from_struct_array(events(batch["text"]).values.value_counts()))
+            held.append(_value_counts(events(batch["text"]).values))
             if sum(table.nbytes for table in held) > COUNTS_IN_MEMORY:
                 yield summed(held)
                 held = []
         if held:
             yield summed(held)
+        pa.default_memory_pool().release_unused()
 
     texts = ids_and_texts(documents).select("text")
     partial = map_batches(texts, count, f"key {key_type}, count long")
@@ -96,23 +99,37 @@ def _tally(model: LanguageModel) -> Column:
     def tally(texts: pa.Array) -> pa.Array:
         keys, log10 = head.value
         events = events_of(texts)
-        offsets, numbered = events.offsets.to_numpy(), events.values.dictionary_encode()
-        found = keys.get_indexer(numbered.dictionary.to_numpy(zero_copy_only=False))
-        numbers = numbered.indices.to_numpy()
-        missed = np.flatnonzero((found < 0).take(numbers))
+        offsets, found = events.offsets.to_numpy(), _look_up(keys, events.values)
+        missed = np.flatnonzero(found < 0)
         rare_offsets = np.searchsorted(missed, offsets)
         sizes = np.diff(offsets).astype(np.int64)
         columns = {
             "events": sizes,
             "known": sizes - np.diff(rare_offsets),
-            "log10": np.add.reduceat(log10[found].take(numbers), offsets[:-1]),
+            "log10": np.add.reduceat(log10.take(found), offsets[:-1]),
             "rare": pa.ListArray.from_arrays(rare_offsets, events.values.take(missed)),
         }
         return pa.record_batch(columns).to_struct_array()
 
     key_type = model.seen.schema["key"].dataType.simpleString()
     result_type = f"struct<events: long, known: long, log10: double, rare: array<{key_type}>>"
-    return text_function(spark, tally, result_type)("text")
+    return text_function(spark, tally, result_type, TALLY_SLICE_BYTES)("text")
+
+
+def _value_counts(keys: pa.Array) -> pa.Table:
+    """The distinct `values` with their `counts`. Numbers are sorted faster than they are hashed."""
+    if pa.types.is_integer(keys.type):
+        return pa.table(list(np.unique(keys.to_numpy(), return_counts=True)), ["values", "counts"])
+    return pa.Table.from_struct_array(keys.value_counts())
+
+
+def _look_up(head: pd.Index, keys: pa.Array) -> np.ndarray:
+    """Each key's place in the head, or -1. Only distinct texts are turned into Python objects."""
+    if pa.types.is_integer(keys.type):
+        return head.get_indexer(keys.to_numpy())
+    numbered = keys.dictionary_encode()
+    places = head.get_indexer(numbered.dictionary.to_numpy(zero_copy_only=False))
+    return places.take(numbered.indices.to_numpy())
 
 
 def _most_frequent(seen: DataFrame, size: int) -> tuple[pd.Index, np.ndarray]:

@@ -40,13 +40,16 @@ def map_batches(
 
 
 def text_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives one value per text, computed a slice at a time."""
     ship_package(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = text_slices([pa.record_batch({"text": texts})])
+        parts = text_slices([pa.record_batch({"text": texts})], slice_bytes)
         return pa.concat_arrays([function(part["text"]) for part in parts])
 
     return F.arrow_udf(apply, result_type)
