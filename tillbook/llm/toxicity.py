@@ -35,7 +35,7 @@ SPACE = ord(" ")
 SMOOTHING = 2.0
 # Added to a text's number of n-grams, so that one word doesn't dominate a tiny text.
 LENGTH_PRIOR = 800
-EXAMPLES_PER_TASK = 8000
+EXAMPLES_PER_TASK = 4000
 
 
 @dataclass(frozen=True)
