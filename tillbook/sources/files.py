@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, path))
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The URI that Spark takes a location to mean; a bare path is on the default file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def data_files(spark: SparkSession, location: str) -> list[DataFile]:
     """The file at a location or those below it, without markers and checksums."""
     file_system, path = _locate(spark, location)
