@@ -62,6 +62,16 @@ def test_a_store_is_neither_overwritten_nor_read_when_damaged(spark, encoding, t
         store.fetch(0)
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_all_files_lie_where_spark_takes_the_folder_to_be(spark, encoding, tmp_path, scheme):
+    folder = tmp_path / "déjà vu 100%25"
+    store = TokenStore(spark, f"{scheme}{folder}")
+    store.write(corpus(spark, ["one"]), encoding)
+    assert list(tmp_path.iterdir()) == [folder]
+    assert {path.name for path in folder.iterdir()} == {"dictionary.zstd", "manifest", "shards"}
+    assert store.read().count() == len(store.fetch(0)) == 1
+
+
 def test_no_rows_give_an_empty_store(spark, encoding, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(corpus(spark, []), encoding)

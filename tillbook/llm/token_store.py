@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from tillbook.errors import TillbookError
 from tillbook.llm.corpus import bounded_sample, ids_and_texts
 from tillbook.llm.tasks import map_batches, offsets_of
 from tillbook.llm.tokens import EncodedDocument, Encoding
-from tillbook.sources.files import exists
+from tillbook.sources.files import exists, full_uri
 
 MAGIC = b"TILLTOK1"
 INDEX_ENTRY = np.dtype(
@@ -52,7 +51,10 @@ class DamagedStoreError(TillbookError):
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A folder of encoded documents, on a file system that Spark and PyArrow both reach."""
+    """A folder of encoded documents, on a file system that Spark and PyArrow both reach.
+
+    `folder` means what it does to Spark: without a scheme, it is on the default file system.
+    """
 
     spark: SparkSession
     folder: str
@@ -74,7 +76,7 @@ class TokenStore:
         """
         if exists(self.spark, f"{self.folder}/manifest/_SUCCESS"):
             raise TillbookError(f"{self.folder} already holds a token store")
-        folder, rows = self.folder, ids_and_texts(documents)
+        folder, rows = self._uri(), ids_and_texts(documents)
         id_type = np.dtype("<u2" if encoding.highest_id < 2**16 else "<u4")
         dictionary = _train(rows, encoding, id_type, sample_size, dictionary_bytes)
         files, root = _locate(folder)
@@ -97,7 +99,7 @@ class TokenStore:
         shards = map_batches(ranges, write_shards, schema).toArrow().sort_by("file")
         starts = pa.array(offsets_of(shards["n_tokens"].to_numpy())[:-1])
         manifest = self.spark.createDataFrame(shards.append_column("start", starts))
-        manifest.write.parquet(f"{folder}/manifest")
+        manifest.write.parquet(f"{self.folder}/manifest")
 
     def manifest(self) -> DataFrame:
         """Per shard: `file`, `first_id`, `last_id`, `n_documents`, `n_tokens` and `start`."""
@@ -108,7 +110,7 @@ class TokenStore:
 
         `ids` are little-endian unsigned 32-bit numbers, however wide they are stored.
         """
-        folder, dictionary = self.folder, self._dictionary()
+        folder, dictionary = self._uri(), self._dictionary()
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -134,14 +136,18 @@ class TokenStore:
         holders = self.manifest().where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id")))
         found = []
         for listed in holders.orderBy("file").collect():
-            with _open(f"{self.folder}/shards/{listed.file}") as file:
+            with _open(f"{self._uri()}/shards/{listed.file}") as file:
                 shard = _Shard(file, self._dictionary())
                 wanted = shard.index["has_id"] & (shard.index["doc_id"] == doc_id)
                 found += shard.read(shard.index[wanted])
         return found
 
+    def _uri(self) -> str:
+        """PyArrow would take a bare path for one on the disk of each executor."""
+        return full_uri(self.spark, self.folder)
+
     def _dictionary(self) -> bytes:
-        with _open(f"{self.folder}/dictionary.zstd") as file:
+        with _open(f"{self._uri()}/dictionary.zstd") as file:
             return file.read()
 
 
@@ -212,7 +218,5 @@ def _open(location: str) -> pa.NativeFile:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a local path or a URI as Hadoop spells it."""
-    if not re.match(r"\w+:/", location):
-        return FileSystem.from_uri(Path(location).absolute())
+    """PyArrow's file system and path for a URI as Hadoop spells it."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
