@@ -147,7 +147,16 @@ def test_running_totals_carry_across_partitions(spark, many_partitions):
 def test_ties_stay_only_when_asked_for(spark):
     rows = frame(spark, "g int, v int", [(1, 9), (1, 5), (1, 5), (1, 1), (None, 2)])
     assert ranking.top_per_group(rows, 2, "g", F.desc("v")).count() == 3
-    assert ranking.top_per_group(rows, 2, "g", F.desc("v"), with_ties=True).count() == 4
+    assert ranking.top_with_ties(rows, 2, "g", "v").count() == 4
+
+
+def test_tied_leaders_get_the_places_of_a_plain_rank(spark):
+    groups = {1: [9, 9, 5, 5, 1], 2: [7] * 50 + [3], 3: [4, None, None], None: [8, 6, 4, 2]}
+    rows = frame(spark, "g int, v int", [(g, v) for g, of in groups.items() for v in of])
+    ranked = rows.selectExpr("*", "rank() OVER (PARTITION BY g ORDER BY v DESC) AS place")
+    leaders, expected = ranking.top_with_ties(rows, 3, "g", "v"), ranked.where("place <= 3")
+    assert leaders.dtypes == expected.dtypes
+    assert sorted(leaders.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
 def test_histogram_bins_exclude_their_upper_edge_except_the_last(spark):

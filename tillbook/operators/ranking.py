@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 from tillbook.session import checkpoint
 
 # `monotonically_increasing_id` keeps a row's index within its partition in this many low bits.
@@ -113,19 +114,34 @@ def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(
-    rows: DataFrame, size: int, by: str, *order: Column | str, with_ties: bool = False
-) -> DataFrame:
+def top_per_group(rows: DataFrame, size: int, by: str, *order: Column | str) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in `place`.
 
     Spark applies the limit in every task before the shuffle, so a large group sends on only
-    its local leaders. With `with_ties`, equal rows share a place and all stay.
+    its local leaders.
     """
-    number = F.rank() if with_ties else F.row_number()
-    placed = rows.withColumn("place", number.over(Window.partitionBy(by).orderBy(*order)))
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy(*order)))
     return placed.where(F.col("place") <= size)
 
 
+def top_with_ties(rows: DataFrame, size: int, by: str, measure: str) -> DataFrame:
+    """The rows that fewer than `size` of their group beat in `measure`; equals share a `place`.
+
+    Only the counts of equal values are ranked, so no task gathers a group's tied rows. Null is a
+    group of its own, and the lowest measure.
+    """
+    tie = F.struct(by, measure).alias("_tie")
+    rows = checkpoint(rows)
+    counts = rows.groupBy(by, measure).agg(F.count("*").alias("_rows"))
+    ahead = F.sum("_rows").over(Window.partitionBy(by).orderBy("place")) - F.col("_rows")
+    places = (
+        top_per_group(counts, size, by, F.desc(measure))
+        .select(tie, (ahead + 1).try_cast("int").alias("place"))
+        .where(F.col("place") <= size)
+    )
+    return lookup(rows.select("*", tie), places, "_tie").drop("_tie")
+
+
 def _sorted_ranges(
     rows: DataFrame, order: Sequence[Column | str], weight: Column
 ) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from tillbook.functions.dates import month_number, year_month
 from tillbook.functions.numbers import as_doubles, fraction, mean, percent, percent_of_rows
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.quantiles import MEDIAN, quantiles
-from tillbook.operators.ranking import top, top_per_group
+from tillbook.operators.ranking import top, top_with_ties
 from tillbook.operators.slices import set_and_open
 from tillbook.session import checkpoint
 
@@ -55,16 +55,11 @@ def top_customers(customer_features: DataFrame, size: int = 20) -> DataFrame:
 
 def top_customers_per_state(customer_features: DataFrame, size: int = 3) -> DataFrame:
     """The customers who spent most in each state, ties included."""
-    leaders = top_per_group(
-        active(customer_features), size, "state", F.desc("total_revenue"), with_ties=True
-    )
-    return leaders.select(
-        "customer_id",
-        "customer_name",
-        "state",
-        F.col("total_revenue").alias("lifetime_revenue"),
-        F.col("place").alias("rank_within_state"),
+    spenders = active(customer_features).select(
+        "customer_id", "customer_name", "state", F.col("total_revenue").alias("lifetime_revenue")
     )
+    leaders = top_with_ties(spenders, size, "state", "lifetime_revenue")
+    return leaders.withColumnRenamed("place", "rank_within_state")
 
 
 def customer_revenue_buckets(customer_features: DataFrame) -> DataFrame:
