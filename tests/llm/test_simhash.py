@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, in_any_order, lowest, prose
 from tests.shops import frame, values
+from tests.stages import watch_stages
 from tillbook.llm.components import connected_components
 from tillbook.llm.queries import near_copies
 from tillbook.llm.simhash import Similarity, drop_near_copies, group_near_copies, near_fingerprints
@@ -39,7 +40,9 @@ def test_the_report_agrees_with_brute_force(spark, sample_dir, sample_rows):
     assert in_any_order(near_copies(spark, sample_dir)) == in_any_order(expected)
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows = [*ODD_ROWS, (11, prose(9, 12_000) + " and more"), (12, "two words\n")]
     documents, expected = cluttered(spark, rows), plain_groups(rows)
     grouped = group_near_copies(documents).collect()
@@ -53,6 +56,15 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert sorted((row[0] for row in survivors), key=repr) == sorted(ids, key=repr)
 
 
+def test_a_few_copies_are_dropped_without_shuffling_the_texts(spark, tmp_path):
+    texts = [prose(seed % 95, 30) for seed in range(100)]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/texts")
+    kept = drop_near_copies(spark.read.parquet(f"{tmp_path}/texts"))
+    with watch_stages(spark) as stages:
+        assert sorted(map(tuple, kept.collect())) == list(enumerate(texts[:95]))
+    assert not any(stage.shuffled_rows for stage in stages)
+
+
 @pytest.mark.parametrize("distance, segments", [(3, 2), (5, 3), (1, 1)])
 def test_crowded_buckets_lose_no_link(spark, distance, segments):
     chance = random.Random(distance)

@@ -22,7 +22,7 @@ from tillbook.llm.components import connected_components
 from tillbook.llm.corpus import ids_and_texts, whole_row
 from tillbook.llm.tasks import text_function
 from tillbook.operators.dedupe import first_per_key
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import broadcast_if_small, lookup, stack
 from tillbook.session import checkpoint
 
 BITS = 64
@@ -69,11 +69,21 @@ def group_near_copies(documents: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each component: the one with the smallest `doc_id`."""
-    leaders = _with_leaders(documents, similarity).where(F.col("rank") == F.col("leader"))
+    """Exactly one unchanged row of each component: the one with the smallest `doc_id`.
+
+    Only the rows that lose or are repeated are listed. While that list is measured to be small, it
+    is broadcast and no other text moves; beyond that, the texts are shuffled once to meet it.
+    """
+    leads = (F.col("rank") == F.col("leader")).alias("leads")
+    counted = _with_leaders(documents, similarity).groupBy("rank", leads).count()
+    contested = checkpoint(counted.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
     rows = ids_and_texts(documents, whole_row()).select(_rank().alias("rank"), "document")
-    unrepeated = first_per_key(rows, "rank", F.lit(0))
-    return unrepeated.join(leaders.select("rank").distinct(), "rank").select("document.*")
+    kept = lookup(rows, broadcast_if_small(contested.select("rank")), "rank", "left_anti")
+    repeated_leaders = contested.where("leads").select("rank")
+    if not repeated_leaders.isEmpty():
+        repeats = lookup(rows, broadcast_if_small(repeated_leaders), "rank", "left_semi")
+        kept = kept.unionByName(first_per_key(repeats, "rank", F.lit(0)))
+    return kept.select("document.*")
 
 
 def near_fingerprints(fingerprints: DataFrame, similarity: Similarity) -> DataFrame:
