@@ -74,18 +74,24 @@ def train_toxicity(
     usable = known.join(rows.select("doc_id").distinct(), "doc_id")
     chosen = checkpoint(bounded_sample(usable, max_examples, "doc_id"))
     count, toxic = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    examples = rows.join(F.broadcast(chosen), "doc_id").select("text", "label")
-
     weights = np.zeros(2**HASH_BITS, np.float32)
-    hashes, ratios = log_count_ratios(examples, features)
-    if not len(hashes):
-        return ToxicityModel(weights, math.log((toxic + 0.5) / (count - toxic + 1)))
-    vectors = _vectors(examples, hashes, ratios).repartition(math.ceil(count / EXAMPLES_PER_TASK))
+
+    # The examples are read twice, and finding them takes a scan of the whole corpus.
+    examples = rows.join(F.broadcast(chosen), "doc_id").select("text", "label").persist()
+    try:
+        hashes, ratios = log_count_ratios(examples, features)
+        if not len(hashes):
+            return ToxicityModel(weights, math.log((toxic + 0.5) / (count - toxic + 1)))
+        tasks = math.ceil(count / EXAMPLES_PER_TASK)
+        vectors = checkpoint(_vectors(examples, hashes, ratios).repartition(tasks))
+    finally:
+        examples.unpersist()
+
     balance = F.when(F.col("label") == 1, (count - toxic) / toxic).otherwise(1.0)
     regression = LogisticRegression(
         regParam=penalty / count, standardization=False, maxIter=60, weightCol="balance"
     )
-    fitted = regression.fit(checkpoint(vectors.withColumn("balance", balance)))
+    fitted = regression.fit(vectors.withColumn("balance", balance))
     weights[hashes] = fitted.coefficients.toArray() * ratios
     return ToxicityModel(weights, fitted.intercept)
 
