@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, in_any_order, prose
 from tests.shops import values
+from tests.stages import watch_stages
 from tillbook.llm.identifiers import PATTERN_KINDS, find_identifiers
 from tillbook.llm.personal_data import Policy, find_personal_data, sanitise
 from tillbook.llm.queries import personal_data_spans
@@ -142,5 +143,23 @@ def test_sanitising_keeps_odd_rows_and_other_columns(spark):
     assert in_any_order(result) == in_any_order(after)
 
 
+def test_all_terms_of_a_long_directory_are_generalised(spark):
+    filler = " ba" * 25
+    directory = "".join(f"Émil{n} ba mail{n}@example.test{filler}\n" for n in range(1500))
+    (row,) = sanitise(corpus(spark, [directory])).collect()
+    assert row.text.splitlines() == [f"É. ba [EMAIL]{filler}"] * 1500
+
+
+def test_texts_without_an_identifier_are_never_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = F.when(F.col("id") == 7, "Quillby ada@example.test").otherwise("ba de fi")
+    documents = spark.range(20_000, numPartitions=2).select(F.col("id").alias("doc_id"), text)
+    with watch_stages(spark) as stages:
+        texts = Counter(row.text for row in sanitise(documents.toDF("doc_id", "text")).collect())
+    assert texts == {"ba de fi": 19_999, "[REMOVED] [EMAIL]": 1}
+    assert sum(stage.shuffled_rows for stage in stages) < 1000
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(corpus(spark, [])).collect() == []
+    assert sanitise(corpus(spark, [])).collect() == []

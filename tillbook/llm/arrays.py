@@ -33,6 +33,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array has `value`, by binary search; `array_contains` would read it all."""
+
+    def search(wanted: Column) -> Column:
+        def advance(below: Column, power: Column) -> Column:
+            further = below + F.pow(F.lit(2), power).cast("int")
+            return F.when(F.get(ordered, further - 1) < wanted, further).otherwise(below)
+
+        powers = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(wanted)
+
+    return let(value, search)
+
+
 def locate_all(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as (`start`, `end`, `value`), in code points from 0."""
 
