@@ -125,3 +125,10 @@ def test_extreme_lines_that_cleaning_drops_change_nothing(spark, tmp_path):
             stream_customer_rollup,
         ],
     )
+
+
+def test_only_the_last_two_sales_decide_who_is_declining(spark, tmp_path):
+    sales = [(1, "2024-01-01", 90), (1, "2024-02-01", 10), (1, "2024-03-01", 20)]
+    sales += [(2, "2024-01-01", 10), (2, "2024-02-01", 50), (2, "2024-03-01", 30)]
+    found = reports.declining_customers(spark, write_exports(tmp_path, simple_exports(sales)))
+    assert values(found, "customer_id", "prev_order_revenue") == {2: 50}

@@ -10,7 +10,7 @@ from tillbook.functions.dates import month_number, year_month
 from tillbook.functions.numbers import as_doubles, fraction, mean, percent, percent_of_rows
 from tillbook.operators.dedupe import first_per_key
 from tillbook.operators.quantiles import MEDIAN, quantiles
-from tillbook.operators.ranking import top, top_with_ties
+from tillbook.operators.ranking import top, top_per_group, top_with_ties
 from tillbook.operators.slices import set_and_open
 from tillbook.session import checkpoint
 
