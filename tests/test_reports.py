@@ -70,6 +70,12 @@ def test_a_customer_counts_once_in_a_range_of_months(spark, shop):
     ]
 
 
+def test_a_third_sale_plays_no_part_in_the_second_purchase_curve(spark, tmp_path):
+    sales = [(1, "2024-01-01", 10), (1, "2024-01-06", 10), (1, "2024-03-01", 10)]
+    curve = reports.second_purchase_curve(spark, write_exports(tmp_path, simple_exports(sales)))
+    assert curve.collect() == [(5, 1, 1, 0, 1)]
+
+
 def test_a_customer_who_is_still_waiting_leaves_the_curve_without_moving_it(spark, shop):
     assert sorted(reports.second_purchase_curve(spark, shop).collect()) == [
         (0, 3, 1, 0, pytest.approx(1 / 3)),
