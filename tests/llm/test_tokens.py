@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, prose
 from tillbook.llm import tokens
-from tillbook.llm.tasks import text_slices
+from tillbook.llm.tasks import returning_memory, text_slices
 
 AWKWARD = [*"aZ'.,!~ \n\x0b\x1c\x85İΣÉßÿ×9", "'ll", "\N{COMBINING CARON}", "<|endoftext|>", "J"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30).map("".join)
@@ -32,6 +32,26 @@ def test_a_full_memo_changes_nothing(encoding, library_ids, monkeypatch):
         assert encoded(encoding, [text]) == [library_ids(text)]
 
 
+def test_the_memo_is_never_copied_into_a_hash_table(encoding, library_ids, monkeypatch):
+    encoded(encoding, [prose(1, 400)])
+    index_in, hashed = tokens.pc.index_in, []
+
+    def record_and_look_up(values, table):
+        hashed.append(len(table))
+        return index_in(values, table)
+
+    monkeypatch.setattr(tokens.pc, "index_in", record_and_look_up)
+    assert encoded(encoding, ["two words"]) == [library_ids("two words")]
+    assert hashed == [2]
+
+
+def test_a_task_borrows_the_system_allocator_and_restores_the_earlier_one():
+    earlier = pa.default_memory_pool().backend_name
+    with returning_memory():
+        assert pa.default_memory_pool().backend_name == "system"
+    assert pa.default_memory_pool().backend_name == earlier
+
+
 def test_a_tokenizer_that_encodes_spaces_gets_whole_texts(spark):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     texts = [text or "" for _, text in ODD_ROWS]
