@@ -69,11 +69,14 @@ def assign_clusters(points: DataFrame, centres: Centres) -> DataFrame:
 
 def _seed(points: DataFrame, clusters: int, seeds: Sequence[int]) -> list[Centres]:
     """Greedy k-means++: of a few points drawn by squared distance, the most useful is kept."""
-    first = points.agg(*(_draw(F.col("weight"), F.lit(seed)) for seed in seeds)).first()
-    starts = [[centre] for centre in first]
+    tickets = (_ticket(F.col("weight"), F.lit(seed)) for seed in seeds)
+    first = points.agg(*(F.max_by("point", ticket) for ticket in tickets)).first()
+    starts, axes = [[centre] for centre in first], range(len(first[0]))
     for step in range(1, clusters):
         trials = [centres for centres in starts for _ in range(DRAWS_PER_CENTRE)]
-        draw = _draw(F.col("weight") * F.col("distance"), F.lit([*seeds, step]), F.col("start"))
+        ticket = _ticket(F.col("weight") * F.col("distance"), F.lit([*seeds, step]), F.col("start"))
+        # Axis by axis: to keep a whole array per trial, Spark would sort every point once for each.
+        draw = F.array(*(F.max_by(F.col("point")[axis], ticket) for axis in axes))
         uncovered = _nearest(points, trials).where(F.col("distance") > 0)
         drawn = dict(uncovered.groupBy("start").agg(draw).collect())
         if not drawn:
@@ -87,11 +90,11 @@ def _seed(points: DataFrame, clusters: int, seeds: Sequence[int]) -> list[Centre
     return starts
 
 
-def _draw(odds: Column, *seed: Column) -> Column:
-    """Aggregate: one point, with a chance in proportion to `odds`, however rows are partitioned."""
+def _ticket(odds: Column, *seed: Column) -> Column:
+    """A point's is the highest with a chance in proportion to `odds`, under any partitioning."""
     hashed = F.xxhash64(F.col("point").cast("array<float>"), *seed)
     uniform = (F.shiftrightunsigned(hashed, 11) + 1) / float(2**53)
-    return F.max_by("point", F.log(uniform) / odds)
+    return F.log(uniform) / odds
 
 
 def _iterate(points: DataFrame, starts: list[Centres]) -> list[Fit]:
