@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillbook import schemas
-from tillbook.operators.ranking import number_rows
+from tillbook.operators.ranking import number_records
 from tillbook.quality.profiles import table_shapes
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv
@@ -21,10 +21,11 @@ def read_dump(spark: SparkSession, path: str, export: str) -> DataFrame:
     schema = schemas.EXPORTS[export]
     fields = [field for field in schema if field.name != "export_row"]
     as_text = schemas.schema_of(**{field.name: schemas.TEXT for field in fields})
-    texts = read_csv(spark, path, as_text, with_position=True)
-    records = texts.select(*map(_typed, fields), "position")
-    if "export_row" in schema.names:
-        records, _ = number_rows(records, ["position"], "export_row")
+    is_numbered = "export_row" in schema.names
+    texts = read_csv(spark, path, as_text, with_position=is_numbered)
+    records = texts.withColumns({field.name: _typed(field) for field in fields})
+    if is_numbered:
+        records = number_records(records, "position", "export_row")
     return records.select(*schema.names)
 
 
@@ -45,4 +46,4 @@ def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType in (schemas.INT, schemas.LONG):
         text = F.regexp_replace(text, r"\.0+\z", "")
-    return text.cast(field.dataType).alias(field.name)
+    return text.cast(field.dataType)
