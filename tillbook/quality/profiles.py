@@ -28,15 +28,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, rows beyond the first per key, and null cells in all columns."""
-    return stack(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count_distinct(rows.columns[0])).alias("duplicate_keys"),
-            sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("total_nulls"),
-        )
-        for name, rows in tables.items()
-    )
+    return stack(_profile_table(name, rows) for name, rows in tables.items())
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,6 +69,17 @@ def value_distributions(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _profile_table(table: str, rows: DataFrame) -> DataFrame:
+    """Nulls are added up per row, as a counter per column would be shuffled with every key."""
+    nulls = sum(F.isnull(column).cast("int") for column in rows.columns)
+    return rows.agg(
+        F.lit(table).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct(rows.columns[0])).alias("duplicate_keys"),
+        total(nulls).alias("total_nulls"),
+    )
+
+
 def _profile_columns(table: str, rows: DataFrame) -> DataFrame:
     profiles = [
         F.struct(

@@ -43,7 +43,7 @@ def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How do rows, repeated keys and null cells change between the exports and the results?"""
     exports = Exports(spark, data_dir)
-    shop = DerivedShop(exports)
+    shop = DerivedShop(exports, in_place=True)
     layers = {
         "raw": {table: exports.read(f"raw_{table}") for table in ANALYSED_TABLES},
         "processed": {table: getattr(shop, name) for table, name in ANALYSED_TABLES.items()},
