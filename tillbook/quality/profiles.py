@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import percent, ratio, total
 from tillbook.operators.joins import stack
+from tillbook.operators.spread import aggregate_many_keys
 from tillbook.schemas import TEXT
 
 # Each key of the raw exports: the export that owns it, followed by those that refer to it.
@@ -110,9 +111,7 @@ def _audit_key(raw: Mapping[str, DataFrame], key: str, owner: str, *referrers: s
         (owned == 0) & (F.col("occurrences") > 0), "orphan"
     )
     return (
-        uses.where(F.isnotnull("key_value"))
-        .groupBy("key_value")
-        .agg(*counts)
+        aggregate_many_keys(uses, "key_value", *counts)
         .withColumn("owned", F.col(owner))
         .where(owned != 1)
         .unpivot(["key_value", "owned"], exports, "table_name", "occurrences")
