@@ -7,7 +7,7 @@ from tillbook.features.customers import active
 from tillbook.features.orders import LATE_AFTER_DAYS
 from tillbook.functions.bands import DASHBOARD_SPEND_BANDS
 from tillbook.functions.numbers import as_doubles, fraction, sum_amounts, total_if
-from tillbook.operators.joins import lookup, side_by_side
+from tillbook.operators.joins import side_by_side
 from tillbook.operators.slices import add_up, every_setting, set_and_open
 from tillbook.reports.payments import FAILED
 from tillbook.segments.rfm import CHAMPIONS
@@ -50,14 +50,18 @@ def dashboard_slices(sold: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("order_id", "customer_id", "state", "year_month", "category")
         .agg(*amounts)
     )
+    per_month = per_order.groupBy("customer_id", "state", "year_month", "category").agg(
+        *amounts, F.count("*").alias("orders")
+    )
+    # No customer has many rows by now, so the join and the next level can share their shuffle.
+    profiled = per_month.join(segments.select("customer_id", "segment"), "customer_id", "left")
     per_customer = (
-        set_and_open(per_order, "year_month")
-        .groupBy("customer_id", "state", "year_month", "category")
-        .agg(*amounts, F.count("*").alias("orders"))
+        set_and_open(profiled, "year_month")
+        .groupBy("customer_id", *GLOBAL_FILTERS)
+        .agg(*amounts, F.sum("orders").alias("orders"))
+        .drop("customer_id")
     )
-    profiles = segments.select("customer_id", "segment")
-    profiled = lookup(per_customer, profiles, "customer_id", "left").drop("customer_id")
-    finest = add_up(profiled.withColumn("customers", F.lit(1)), *GLOBAL_FILTERS)
+    finest = add_up(per_customer.withColumn("customers", F.lit(1)), *GLOBAL_FILTERS)
     return with_sales_ratios(add_up(set_and_open(finest, "state", "segment"), *GLOBAL_FILTERS))
 
 
