@@ -4,6 +4,7 @@ import pytest
 
 from tests.stages import watch_stages
 from tillbook.reports.dashboard import dashboard_slices
+from tillbook.reports.date_ranges import Selection, range_measures
 
 CUSTOMERS = 2000
 
@@ -30,3 +31,11 @@ def test_the_month_filter_is_opened_after_the_last_large_shuffle(spark, sold_and
         found = dashboard_slices(*sold_and_segments).select("revenue", "customers").collect()
     assert found == [(3 * CUSTOMERS, CUSTOMERS)] * 16
     assert max(stage.shuffled_rows for stage in stages) == 2 * CUSTOMERS
+
+
+def test_segments_and_previous_months_share_a_shuffle(spark, sold_and_segments):
+    measures = range_measures(*sold_and_segments, [("2024-01", "2024-01")], {"all": Selection()})
+    with watch_stages(spark) as stages:
+        (found,) = measures.collect()
+    assert (found.orders, found.customers) == (CUSTOMERS, CUSTOMERS)
+    assert sum(stage.shuffled_rows == CUSTOMERS for stage in stages) == 4

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import sum_amounts, total, total_if
-from tillbook.operators.joins import lookup
 from tillbook.operators.slices import MISSING
 from tillbook.reports.dashboard import with_sales_ratios
 from tillbook.segments.rfm import BEST_SEGMENTS
@@ -94,8 +93,9 @@ def _visits(sold: DataFrame, segments: DataFrame, selections: Mapping[str, Selec
         .agg(*amounts, F.count_distinct("order_id").alias("orders"))
     )
     in_time = Window.partitionBy("selection", "customer_id").orderBy("year_month")
+    # No customer has many rows by now, so the join and the window can share their shuffle.
     return (
-        lookup(months, segments.select("customer_id", "segment"), "customer_id", "left")
+        months.join(segments.select("customer_id", "segment"), "customer_id", "left")
         .where(F.col("selection").isin(by_customer))
         .withColumn("previous_month", F.lag("year_month").over(in_time))
         .groupBy("selection", "year_month", "previous_month")
