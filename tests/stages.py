@@ -20,5 +20,8 @@ def watch_stages(spark):
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     for number in sorted({number for job in jobs if job for number in job.stageIds}):
+        # Once its store is full, Spark forgets the stages that it skipped before any that ran.
+        if tracker.getStageInfo(number) is None:
+            continue
         ran = context.statusStore().lastStageAttempt(number)
         stages.append(Stage(ran.numCompleteTasks(), ran.inputRecords(), ran.shuffleWriteRecords()))
