@@ -14,6 +14,9 @@ from tillbook.segments.rfm import CHAMPIONS
 
 GLOBAL_FILTERS = ("year_month", "category", "state", "segment")
 
+# A task holds a total for each of its customers' months and categories.
+CUSTOMERS_PER_TASK = 20_000
+
 
 def dashboard_measures(kpis: DataFrame, segments: DataFrame, shipping: DataFrame) -> DataFrame:
     """The card measures, unrounded, from the KPI, segment and shipping extracts.
@@ -54,7 +57,9 @@ def dashboard_slices(sold: DataFrame, segments: DataFrame) -> DataFrame:
         *amounts, F.count("*").alias("orders")
     )
     # No customer has many rows by now, so the join and the next level can share their shuffle.
-    profiled = per_month.join(segments.select("customer_id", "segment"), "customer_id", "left")
+    tasks = 2 + segments.count() // CUSTOMERS_PER_TASK
+    profiles = segments.select("customer_id", "segment").repartition(tasks, "customer_id")
+    profiled = per_month.repartition(tasks, "customer_id").join(profiles, "customer_id", "left")
     per_customer = (
         set_and_open(profiled, "year_month")
         .groupBy("customer_id", *GLOBAL_FILTERS)
