@@ -76,3 +76,18 @@ def refreshed(spark, tmp_path_factory):
         return done[data_dir]
 
     return refresh
+
+
+@pytest.fixture(scope="session")
+def bucketed(spark, odd_dir, tmp_path_factory):
+    """The full refresh of the odd shop, stored in buckets as a large one would be."""
+    folder = tmp_path_factory.mktemp("bucketed")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillbook.jobs.cleaning.choose_buckets", lambda *_: 5)
+        return Refresh.of(spark, odd_dir, str(folder), folder.name).run(*STAGES)
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    """Treat every table as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -1,10 +1,11 @@
 -- Every buyer's scores as NTILE(5) by each measure and then by id would give them.
--- NTILE itself would sort all customers in one task. Here a customer's place is added up from the
--- lower bands of values, the lower cells of their band, and the lower ids of their cell.
+-- NTILE itself would sort all customers in one task. Here values are counted in a few thousand
+-- bands at most. Only where a tile ends inside a band does a customer's place in it matter. It is
+-- added up from the lower cells of the band and the lower ids of their cell.
 WITH buyers AS (
     SELECT * FROM customer_sales WHERE last_order_date IS NOT NULL
 ),
-entries AS (
+measures AS (
     SELECT
         customer_id,
         zeroifnull(width_bucket(
@@ -20,47 +21,64 @@ entries AS (
         )) AS (measure, value)
     FROM buyers
 ),
-cells AS (
+entries AS (
+    SELECT *, floor(signum(value) * log1p(abs(value)) * 64) AS band FROM measures
+),
+counts AS (
     SELECT
         measure,
-        floor(signum(value) * log1p(abs(value)) * 64) AS band,
-        value,
-        id_range,
-        count(*) AS size
+        band,
+        count(*) AS in_band,
+        sum(count(*)) OVER (PARTITION BY measure) AS everyone,
+        sum(count(*)) OVER (PARTITION BY measure ORDER BY band) - count(*) AS in_lower_bands
     FROM entries
-    GROUP BY ALL
+    GROUP BY measure, band
 ),
 bands AS (
     SELECT
         measure,
         band,
-        sum(sum(size)) OVER (PARTITION BY measure) AS everyone,
-        sum(sum(size)) OVER (PARTITION BY measure ORDER BY band) - sum(size) AS in_lower_bands
-    FROM cells
-    GROUP BY measure, band
+        transform(
+            sequence(0, 4),
+            tile -> tile * (everyone DIV 5) + least(tile, everyone % 5) - in_lower_bands
+        ) AS cuts,
+        in_band
+    FROM counts
+),
+marked AS (
+    SELECT measure, band, cuts, exists(cuts, cut -> cut > 0 AND cut < in_band) AS is_cut FROM bands
+),
+banded AS (
+    SELECT /*+ BROADCAST(marked) */ * FROM entries JOIN marked USING (measure, band)
 ),
 starts AS (
     SELECT
-        *,
-        sum(size) OVER (PARTITION BY measure, band ORDER BY value, id_range) - size
+        measure,
+        value,
+        id_range,
+        sum(count(*)) OVER (PARTITION BY measure, band ORDER BY value, id_range) - count(*)
             AS in_lower_cells
-    FROM cells JOIN bands USING (measure, band)
+    FROM banded
+    WHERE is_cut
+    GROUP BY measure, band, value, id_range
 ),
 places AS (
     SELECT
-        *,
-        in_lower_bands + in_lower_cells
+        customer_id,
+        measure,
+        value,
+        band,
+        in_lower_cells
             + row_number() OVER (PARTITION BY measure, value, id_range ORDER BY customer_id)
             AS place
-    FROM entries JOIN starts USING (measure, value, id_range)
+    FROM banded JOIN starts USING (measure, value, id_range)
+    WHERE is_cut
+    UNION ALL
+    SELECT customer_id, measure, value, band, 1 FROM banded WHERE NOT is_cut
 ),
 tiles AS (
-    SELECT
-        *,
-        size(filter(
-            sequence(0, 4), tile -> place > tile * (everyone DIV 5) + least(tile, everyone % 5)
-        )) AS tile
-    FROM places
+    SELECT /*+ BROADCAST(marked) */ *, size(filter(cuts, cut -> place > cut)) AS tile
+    FROM places JOIN marked USING (measure, band)
 )
 SELECT
     customer_id,
