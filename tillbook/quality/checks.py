@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.tables import AGE_RANGE, RATING_RANGE
 from tillbook.functions.numbers import cents, total
-from tillbook.operators.joins import flag_known, lookup, stack
+from tillbook.operators.joins import flag_known_in_place, lookup, stack
 from tillbook.segments import rfm
 
 # A stored amount may differ from its recomputation by this much.
@@ -33,7 +33,7 @@ def count_violations(
     checked_orders = lookup(
         _with_parent(orders, customers, "customer"), line_sums, "order_id", "left"
     )
-    checked_lines = _with_parent(_with_parent(lines, orders, "order"), products, "product")
+    checked_lines = _with_parent(_with_parent(lines, orders, "order"), products, "product", lines)
     revenue = F.col("revenue")
     recomputed_revenue = cents(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount")))
     r_fits, f_fits, m_fits = (F.col(f"{name}_score").between(1, rfm.TILES) for name in "rfm")
@@ -116,10 +116,15 @@ def failing_records(
     return stack(findings).distinct()
 
 
-def _with_parent(rows: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Add `has_<parent>`, without trusting the parents' keys to be unique."""
-    key = f"{parent}_id"
-    return flag_known(rows, parents.select(key).distinct(), key, f"has_{parent}")
+def _with_parent(
+    rows: DataFrame, parents: DataFrame, parent: str, source: DataFrame | None = None
+) -> DataFrame:
+    """Add `has_<parent>`, without trusting the parents' keys to be unique.
+
+    Unknown keys are looked for in the key column alone, of `source` if the rows come from one.
+    """
+    key, source = f"{parent}_id", rows if source is None else source
+    return flag_known_in_place(rows, parents.select(key).distinct(), key, f"has_{parent}", source)
 
 
 def _close(stored: Column, recomputed: Column) -> Column:
