@@ -1,5 +1,6 @@
 """A pass of k-means holds a few sums per start, however many points there are."""
 
+from tests.stages import watch_stages
 from tests.test_scale import plan_of
 from tillbook.operators.kmeans import fit_kmeans
 
@@ -16,3 +17,11 @@ def test_no_pass_sorts_the_points(spark, monkeypatch):
     fit = fit_kmeans(points, 4, [1, 2])
     assert sorted(x for x, _ in fit.centres) == [0, 9, 18, 27]
     assert plans and not any("Sort [" in plan for plan in plans)
+
+
+def test_passes_shuffle_sums_and_no_points(spark):
+    points = spark.range(40_000, numPartitions=4)
+    points = points.selectExpr("array(id % 4 * 9D, id / 40000) AS point", "1L AS weight")
+    with watch_stages(spark) as stages:
+        fit_kmeans(points, 4, [1, 2])
+    assert sum(stage.shuffled_rows for stage in stages) < 2000
