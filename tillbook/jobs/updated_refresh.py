@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import cents
 from tillbook.jobs.refresh import STAGES, Refresh
 from tillbook.plans.shop import DerivedShop, Shop, StoredShop
+from tillbook.sources.exports import Exports
 
 
 def refresh_with_updates_job(
@@ -16,7 +17,18 @@ def refresh_with_updates_job(
 ) -> DataFrame:
     """Run every stage on the merged orders; compare each buyer with what the exports alone say."""
     refresh = Refresh.of(spark, input_dir, output_dir, namespace, with_updates=True).run(*STAGES)
-    return customer_changes(DerivedShop(refresh.exports), StoredShop(refresh.warehouse))
+    after = StoredShop(refresh.warehouse)
+    return customer_changes(without_updates(refresh.exports, after), after)
+
+
+def without_updates(exports: Exports, updated: Shop) -> Shop:
+    """The shop as exported, drawing on the tables that it shares with its `updated` state.
+
+    Updates change only orders and remove none, so every line of an exported order is priced there.
+    """
+    shop = DerivedShop(exports)
+    shop.clean_customers, shop.lines = updated.clean_customers, updated.lines
+    return shop
 
 
 def customer_changes(before: Shop, after: Shop) -> DataFrame:
