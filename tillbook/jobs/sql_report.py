@@ -99,13 +99,19 @@ def publish_sql_views(
 
 def view_totals(session: SparkSession) -> DataFrame:
     """What `sales` and `sold_lines` hold per month, as an analyst's session sees them."""
-    return stack(
-        session.table(view)
+    return stack(_monthly_totals(session.table(view), view) for view in ("sales", "sold_lines"))
+
+
+def _monthly_totals(rows: DataFrame, view: str) -> DataFrame:
+    """Customers are counted apart: next to a distinct count, every sum is shuffled per customer."""
+    amounts = ("revenue", "profit")
+    sums = rows.groupBy("year_month").agg(
+        F.count("*").alias("row_count"),
+        *(total(name).cast("double").alias(name) for name in amounts),
+    )
+    buyers = rows.groupBy("year_month").agg(F.count_distinct("customer_id").alias("customers"))
+    return (
+        sums.unionByName(buyers, allowMissingColumns=True)
         .groupBy(F.lit(view).alias("view_name"), "year_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            *(total(name).cast("double").alias(name) for name in ("revenue", "profit")),
-        )
-        for view in ("sales", "sold_lines")
+        .agg(*(F.max(name).alias(name) for name in ("row_count", "customers", *amounts)))
     )
