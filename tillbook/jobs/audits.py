@@ -19,9 +19,9 @@ VALIDATED_TABLES = (
 
 def validate_warehouse(warehouse: Warehouse) -> DataFrame:
     """Count the violations of every check. Fails only if a table or a column is missing."""
-    return count_violations(
-        *run_together(warehouse.spark, warehouse.read_checked, VALIDATED_TABLES)
-    )
+    tables = run_together(warehouse.spark, warehouse.read_checked, VALIDATED_TABLES)
+    bucketed = all(map(warehouse.buckets, ("orders_enriched", "order_items_enriched")))
+    return count_violations(*tables, bucketed=bucketed)
 
 
 def check_published_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

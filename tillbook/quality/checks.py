@@ -24,15 +24,19 @@ def count_violations(
     lines: DataFrame,
     segments: DataFrame,
     order_dates: tuple[date, date] = PLAUSIBLE_ORDER_DATES,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Per check of keys, ranges, references and formulas, the number of rows that fail it.
 
-    A null in a checked value fails the check. Each table's checks share one pass over it.
+    A null in a checked value fails the check. Each table's checks share one pass over it. If orders
+    and lines are `bucketed` by order, they have no hot key and meet where they lie.
     """
     line_sums = lines.groupBy("order_id").agg(total("revenue").alias("line_sum"))
-    checked_orders = lookup(
-        _with_parent(orders, customers, "customer"), line_sums, "order_id", "left"
-    )
+    placed = _with_parent(orders, customers, "customer")
+    if bucketed:
+        checked_orders = placed.join(line_sums, "order_id", "left")
+    else:
+        checked_orders = lookup(placed, line_sums, "order_id", "left")
     checked_lines = _with_parent(_with_parent(lines, orders, "order"), products, "product", lines)
     revenue = F.col("revenue")
     recomputed_revenue = cents(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount")))
