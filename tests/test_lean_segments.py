@@ -1,8 +1,11 @@
 """Scores move to the stored customers, whose names and places stay where they are."""
 
 from tests.compare import assert_same_rows
+from tests.plans import checkpointed_plans
 from tests.test_scale import plan_of
+from tillbook.jobs.segments import store_segments
 from tillbook.segments.rfm import segment_customers
+from tillbook.sources.warehouse import Warehouse
 
 
 def test_only_the_scores_are_shuffled(bucketed, refreshed, odd_dir, no_broadcast):
@@ -11,3 +14,13 @@ def test_only_the_scores_are_shuffled(bucketed, refreshed, odd_dir, no_broadcast
     segments = segment_customers(scores, bucketed.warehouse.read("clean_customers"))
     assert plan_of(segments).count("Exchange") == 1
     assert_same_rows(segments, wanted)
+
+
+def test_only_what_is_scored_is_gathered_per_customer(spark, refreshed, odd_dir, tmp_path):
+    wanted, warehouse = refreshed(odd_dir).warehouse, Warehouse(spark, str(tmp_path))
+    for table in ("clean_customers", "orders_enriched"):
+        warehouse.write(table, wanted.read(table))
+    with checkpointed_plans(spark) as plans:
+        store_segments(warehouse)
+    assert "max(order_date" in plans[0] and "min(order_date" not in plans[0]
+    assert_same_rows(warehouse.read("rfm_segments"), wanted.read("rfm_segments"))
